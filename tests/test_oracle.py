@@ -17,6 +17,7 @@ MODULES = [
     "tiffin.plans.insights",
     "tiffin.plans.quality",
     "tiffin.plans.activity",
+    "tiffin.plans.batch",
 ]
 
 

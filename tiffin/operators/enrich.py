@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Columns of the detail table, in order.
 DETAIL_COLUMNS = [
@@ -22,6 +23,22 @@ DETAIL_COLUMNS = [
     "rating", "rating_count", "cuisine", "address", "order_year", "order_month", "order_hour",
 ]
 
+# Declared schema of the detail table, used to read an exported copy back.
+DETAIL_SCHEMA = T.StructType(
+    [
+        T.StructField(name, dtype, True)
+        for name, dtype in [
+            ("restaurant_id", T.StringType()), ("order_id", T.StringType()), ("customer_id", T.StringType()),
+            ("driver_id", T.StringType()), ("quantity", T.DoubleType()), ("payment_method", T.StringType()),
+            ("order_status", T.StringType()), ("order_time", T.TimestampType()),
+            ("delivery_duration_minutes", T.DoubleType()), ("restaurant_name", T.StringType()),
+            ("city", T.StringType()), ("rating", T.DoubleType()), ("rating_count", T.DoubleType()),
+            ("cuisine", T.StringType()), ("address", T.StringType()), ("order_year", T.IntegerType()),
+            ("order_month", T.IntegerType()), ("order_hour", T.IntegerType()),
+        ]
+    ]
+)
+
 
 def enrich_orders(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Left-join cleaned orders to the cleaned dimension by restaurant_id.

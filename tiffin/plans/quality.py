@@ -292,16 +292,21 @@ def reconcile(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     return out.withColumn("expected", expected).withColumn("matches", F.col("report_total") == F.col("expected"))
 
 
-def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check every count report against the headline total; raise if any differs."""
-    inputs = cleaned_inputs(spark, tables_dir)
-    result = reconcile(inputs.orders, inputs.restaurants).persist(StorageLevel.MEMORY_AND_DISK)
+def assert_reconciled(result: DataFrame) -> DataFrame:
+    """Raise ``ReconciliationError`` naming every report that does not match; else return ``result``."""
+    result = result.persist(StorageLevel.MEMORY_AND_DISK)
     bad = [r["report"] for r in result.where(~F.col("matches")).select("report").collect()]
     if bad:
         raise ReconciliationError(f"reports do not add up to the order total: {bad}")
     return result
 
 
+def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every count report against the headline total; raise if any differs."""
+    inputs = cleaned_inputs(spark, tables_dir)
+    return assert_reconciled(reconcile(inputs.orders, inputs.restaurants))
+
+
 REPORT_RECONCILIATION_SQL = with_clean(
     "SELECT report, report_total, expected, report_total = expected AS matches FROM ("
     + " UNION ALL ".join(

@@ -2,10 +2,8 @@
 
 from tiffin.functions.parsing import (
     NUMBER_PATTERN,
-    TIME_FORMAT,
     TIME_LAYOUT_PATTERN,
     is_blank,
-    normalized_time_text,
     parse_number,
     parse_order_time,
     strip_text,
@@ -13,10 +11,8 @@ from tiffin.functions.parsing import (
 
 __all__ = [
     "NUMBER_PATTERN",
-    "TIME_FORMAT",
     "TIME_LAYOUT_PATTERN",
     "is_blank",
-    "normalized_time_text",
     "parse_number",
     "parse_order_time",
     "strip_text",

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 # optional exponent.  'NaN', '4,2', '--', 'n/a' and bucket texts do not match.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# A calendar time 'yyyy-MM-dd HH:mm:ss' with an optional fraction of a second,
-# after a 'T' separator has been turned into a space.
-TIME_LAYOUT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+# A calendar time 'yyyy-MM-dd HH:mm:ss', with a space or 'T' between date and
+# time and an optional fraction of a second.
+TIME_LAYOUT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 
-# Spark datetime pattern for the layout above; '[...]' marks the optional fraction.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS]"
+# Characters counted as outer white space: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove outer white space (spaces, tabs, line breaks) from a text column."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -45,17 +45,13 @@ def parse_number(c: Column | str) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
-def normalized_time_text(c: Column | str) -> Column:
-    """Stripped time text with a 'T' date/time separator replaced by a space."""
-    return F.regexp_replace(strip_text(c), r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T", "$1 ")
-
-
 def parse_order_time(c: Column | str) -> Column:
     """Text to TIMESTAMP when it is a real calendar time in the order layout.
 
-    The fields are read as written in the session time zone (UTC in every job
-    this package builds); impossible dates such as 2025-02-30, other layouts
-    and empty text give NULL.
+    The layout is checked first, so only 'yyyy-MM-dd HH:mm:ss' (space or 'T',
+    optional fraction) reaches the cast; the cast then rejects impossible
+    dates such as 2025-02-30 or hour 24.  Fields are read as written in the
+    session time zone (UTC in every job this package builds).
     """
-    s = normalized_time_text(c)
-    return F.when(s.rlike(TIME_LAYOUT_PATTERN), F.try_to_timestamp(s, F.lit(TIME_FORMAT)))
+    s = strip_text(c)
+    return F.when(s.rlike(TIME_LAYOUT_PATTERN), s.try_cast("timestamp"))

@@ -11,6 +11,7 @@ on every run.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,26 @@ def run_batch(spark: SparkSession, restaurants_raw: DataFrame, orders_raw: DataF
     detail.write.mode("overwrite").parquet(table)
     detail = spark.read.parquet(table)
 
-    write_csv_folder(detail, f"{output_dir.rstrip('/')}/{DETAIL_FOLDER}")
+    writes = [lambda: write_csv_folder(detail, f"{output_dir.rstrip('/')}/{DETAIL_FOLDER}")]
     for name in BATCH_REPORTS:
         report, order_by = batch_report_from_detail(name, detail)
-        write_report(report, f"{output_dir.rstrip('/')}/{name}", order_by)
+        writes.append(lambda r=report, o=order_by, n=name: write_report(r, f"{output_dir.rstrip('/')}/{n}", o))
+    run_concurrently(writes)
     return detail
 
 
+def run_concurrently(actions: list, max_workers: int = 9) -> None:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure.
+
+    The nine outputs only read the written detail table, so they can share
+    the executors instead of queueing: small report jobs fill the slots the
+    large export leaves free.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 def run_batch_from_csv(spark: SparkSession, restaurants_path: str, orders_path: str, output_dir: str) -> DataFrame:
     """``run_batch`` over the raw CSV exports themselves."""
     return run_batch(

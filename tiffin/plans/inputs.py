@@ -53,8 +53,8 @@ def number_sql(x: str) -> str:
 
 def time_sql(x: str) -> str:
     """SQL for the strict text-to-timestamp rule."""
-    t = f"regexp_replace({_trim(x)}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})T', '\\1 ')"
-    layout = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?$"
+    t = _trim(x)
+    layout = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,9})?$"
     return f"CASE WHEN regexp_matches({t}, '{layout}') THEN TRY_CAST({t} AS TIMESTAMP) END"
 
 

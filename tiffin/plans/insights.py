@@ -73,13 +73,19 @@ def kpi_cuisine_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three headline figures in one row (two of them as scalar subqueries)."""
+    """The three headline figures in one row, from a single pass.
+
+    All three derive from the top_restaurants tuples: their order counts sum
+    to the total, their ratings give the unweighted mean, and their distinct
+    cuisine texts (NULL counted once) are the cuisine variants.
+    """
     inputs = cleaned_inputs(spark, tables_dir)
-    return _total_orders(inputs).select(
-        "total_orders",
-        _avg_rating(inputs).scalar().alias("avg_rating"),
-        _cuisine_count(inputs).scalar().alias("total_cuisines"),
-    )
+    tuples = R.count_report(inputs.orders, inputs.restaurants, TUPLE_KEYS)
+    return tuples.agg(
+        F.coalesce(F.sum(R.TOTAL), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.avg("rating").alias("avg_rating"),
+        (F.count_distinct("cuisine") + F.max(F.col("cuisine").isNull().cast("int"))).cast("bigint").alias("total_cuisines"),
+    ).select("total_orders", "avg_rating", F.coalesce("total_cuisines", F.lit(0)).cast("bigint").alias("total_cuisines"))
 
 
 KPI_TOTAL_ORDERS_SQL = with_clean("SELECT count(order_id) AS total_orders FROM detail")

@@ -63,7 +63,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if isinstance(v, datetime.datetime):
@@ -73,11 +73,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    return tuple(
+        (x is None, str(type(x)), float(f"{x:.6g}") if isinstance(x, float) else (x if x is not None else 0))
+        for x in row
+    )
+
+
+def _same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of(df: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in df.itertuples(index=False, name=None):
         out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and pd.isna(v)) else v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -100,5 +113,5 @@ def assert_same(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> int:
     assert s_cols == d_cols
     assert len(s_rows) == len(d_rows)
     for a, b in zip(s_rows, d_rows):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b)), (a, b)
     return len(s_rows)

@@ -96,3 +96,13 @@ def clean_restaurants(raw: DataFrame) -> DataFrame:
 def clean_orders(raw: DataFrame) -> DataFrame:
     """Raw orders to the typed fact, one row per order_id."""
     return cast_orders(dedup_orders(select_orders(raw)))
+
+
+def clean_orders_with(raw: DataFrame, extra: list[str]) -> DataFrame:
+    """``clean_orders`` plus raw ``extra`` columns taken from the same winning row.
+
+    The winner is still decided by the nine fact columns alone; the extra
+    columns only break ties between rows equal on those.
+    """
+    kept = raw.select(*ORDER_COLUMNS, *extra)
+    return cast_orders(dedup_by_key(kept, "order_id", ORDER_COLUMNS[1:]))

@@ -68,8 +68,15 @@ _O_TUPLE = [
     "order_time", "delivery_duration_minutes",
 ]
 
-# WITH clause defining clean_restaurants, clean_orders and detail over the raw tables.
-CLEAN_SQL = f"""
+def clean_sql(order_extra: tuple[str, ...] = ()) -> str:
+    """WITH clause defining clean_restaurants, clean_orders and detail over the raw tables.
+
+    ``order_extra`` raw order columns are carried on clean_orders from the
+    winning row, breaking ties after the nine fact columns.
+    """
+    carried = "".join(f"{c}, " for c in order_extra)
+    tie_break = _desc(list(_O_TUPLE) + list(order_extra))
+    return f"""
 WITH r_ranked AS (
   SELECT restaurant_id, {", ".join(_R_TUPLE)},
          row_number() OVER (PARTITION BY restaurant_id ORDER BY {_desc(_R_TUPLE)}) AS rn
@@ -79,13 +86,13 @@ WITH r_ranked AS (
          {number_sql("rating_count")} AS rating_count, cuisine, address
   FROM r_ranked WHERE rn = 1
 ), o_ranked AS (
-  SELECT order_id, {", ".join(_O_TUPLE)},
-         row_number() OVER (PARTITION BY order_id ORDER BY {_desc(_O_TUPLE)}) AS rn
+  SELECT order_id, {carried}{", ".join(_O_TUPLE)},
+         row_number() OVER (PARTITION BY order_id ORDER BY {tie_break}) AS rn
   FROM food_orders
 ), clean_orders AS (
   SELECT order_id, customer_id, driver_id, restaurant_id, {number_sql("quantity")} AS quantity,
          payment_method, order_status, {time_sql("order_time")} AS order_time,
-         {number_sql("delivery_duration_minutes")} AS delivery_duration_minutes
+         {number_sql("delivery_duration_minutes")} AS delivery_duration_minutes{"".join(f", {c}" for c in order_extra)}
   FROM o_ranked WHERE rn = 1
 ), detail AS (
   SELECT o.restaurant_id, o.order_id, o.customer_id, o.driver_id, o.quantity, o.payment_method,
@@ -98,6 +105,9 @@ WITH r_ranked AS (
 )"""
 
 
+CLEAN_SQL = clean_sql()
+
+
 def with_clean(select_sql: str, more_ctes: str = "") -> str:
     """Prefix a SELECT with ``CLEAN_SQL`` (and optional extra CTEs starting with a comma)."""
     return f"{CLEAN_SQL}{more_ctes}\n{select_sql}"

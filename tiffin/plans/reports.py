@@ -13,9 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.parsing import strip_text
+from tiffin.functions.parsing import parse_number, strip_text
 from tiffin.operators import reports as R
-from tiffin.plans.inputs import cleaned_inputs, with_clean
+from tiffin.plans.inputs import clean_sql, cleaned_inputs, number_sql, with_clean
 from tiffin.session import work_dir
 from tiffin.sources.csv import write_report
 
@@ -367,3 +367,77 @@ APPROX_TOP_RESTAURANTS_SQL = with_clean(
     """SELECT restaurant_id, count(order_id) AS approx_orders FROM detail GROUP BY restaurant_id
        HAVING count(order_id) >= 0.01 * (SELECT count(order_id) FROM detail)"""
 )
+
+
+# --- money and distance ----------------------------------------------------------
+
+
+def _orders_with(spark: SparkSession, tables_dir: str, extra: list[str]):
+    from tiffin.operators.clean import clean_orders_with, clean_restaurants
+    from tiffin.operators.enrich import add_time_parts
+    from tiffin.sources.tables import FOOD_ORDERS, RESTAURANT_MASTER, load_table
+
+    orders = add_time_parts(clean_orders_with(load_table(spark, tables_dir, FOOD_ORDERS), extra))
+    return orders, clean_restaurants(load_table(spark, tables_dir, RESTAURANT_MASTER))
+
+
+def revenue_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order value per restaurant city: orders that were not cancelled, their summed and mean total_amount.
+
+    total_amount follows the strict number rule; orders with an unparsable
+    amount count as orders but add no value.  Orders are summed per restaurant
+    before the city lookup, like every other city report.
+    """
+    orders, restaurants = _orders_with(spark, tables_dir, ["total_amount"])
+    valued = orders.where(F.col("order_id").isNotNull() & ~F.col("order_status").eqNullSafe("Cancelled")).withColumn(
+        "amount", parse_number("total_amount")
+    )
+    per_restaurant = valued.groupBy("restaurant_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("amount").alias("n_valued"), F.sum("amount").alias("revenue")
+    )
+    joined = per_restaurant.join(restaurants.select("restaurant_id", "city"), "restaurant_id", "left")
+    per_city = joined.groupBy("city").agg(
+        F.sum("n").alias("paid_orders"), F.sum("n_valued").alias("n_valued"), F.sum("revenue").alias("revenue")
+    )
+    return per_city.select(
+        "city", "paid_orders", "revenue",
+        F.when(F.col("n_valued") > 0, F.col("revenue") / F.col("n_valued")).alias("avg_order_value"),
+    )
+
+
+def delivery_speed_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean delivery minutes and minutes per km per 1-km distance band (NULL band for unparsable distance)."""
+    orders, _ = _orders_with(spark, tables_dir, ["distance_km"])
+    km = parse_number("distance_km")
+    banded = orders.where(F.col("order_id").isNotNull()).select(
+        F.floor(km).cast("double").alias("distance_band"),
+        "delivery_duration_minutes",
+        F.when(km > 0, F.col("delivery_duration_minutes") / km).alias("_per_km"),
+    )
+    return banded.groupBy("distance_band").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count("delivery_duration_minutes").alias("n_timed"),
+        F.avg("delivery_duration_minutes").alias("avg_delivery_duration"),
+        F.avg("_per_km").alias("avg_minutes_per_km"),
+    )
+
+
+REVENUE_BY_CITY_SQL = (
+    clean_sql(("total_amount",))
+    + f"""
+SELECT r.city, count(*) AS paid_orders, sum({number_sql("o.total_amount")}) AS revenue,
+       avg({number_sql("o.total_amount")}) AS avg_order_value
+FROM clean_orders o LEFT JOIN clean_restaurants r ON o.restaurant_id = r.restaurant_id
+WHERE o.order_id IS NOT NULL AND o.order_status IS DISTINCT FROM 'Cancelled'
+GROUP BY r.city"""
+)
+
+DELIVERY_SPEED_BY_DISTANCE_SQL = (
+    clean_sql(("distance_km",))
+    + f"""
+SELECT CAST(floor({number_sql("distance_km")}) AS DOUBLE) AS distance_band, count(*) AS total_orders,
+       count(delivery_duration_minutes) AS n_timed, avg(delivery_duration_minutes) AS avg_delivery_duration,
+       avg(CASE WHEN {number_sql("distance_km")} > 0
+                THEN delivery_duration_minutes / {number_sql("distance_km")} END) AS avg_minutes_per_km
+FROM clean_orders WHERE order_id IS NOT NULL GROUP BY 1"""
+)

@@ -112,7 +112,7 @@ def test_latest_record_survives_restart(spark, run):
 
 def test_live_status_counts(spark, run):
     _write_feed(run.feed, FILES)
-    got = {r["order_status"]: r["total_orders"] for r in S.ingest_latest(spark, run, report=S.status_counts).collect()}
+    got = {r["order_status"]: r["total_orders"] for r in S.ingest_latest(spark, run, report=S.status_counts()).collect()}
     assert got == {"Completed": 2, "Cancelled": 1, "Preparing": 0}
 
 

@@ -32,7 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tiffin.functions.parsing import parse_order_time
 from tiffin.sources.csv import READ_OPTIONS, DuplicateColumnError
 from tiffin.sources.tables import FEED_COLUMNS, FEED_SCHEMA
-from tiffin.sources.versioned import read_version, upsert_rows, write_version
+from tiffin.sources.versioned import read_buckets, read_version, upsert_bucketed, upsert_rows, write_version
 
 # How far behind the newest arrival a repeated delivery may still show up.
 DEFAULT_DEDUP_DELAY = "30 minutes"
@@ -167,17 +167,61 @@ def stamped_order_files(spark: SparkSession, run: StreamRun, clock: Column | Non
     return _append_to_files(spark, stream.select("source_file", "emit_seq", "order_id", "order_time"), run)
 
 
+@dataclass
+class LiveCount:
+    """A live report that counts current order records per ``keys``.
+
+    ``prepare`` turns latest records into rows carrying ``keys`` (a lookup, a
+    parsed hour, a filter); ``finish`` turns the counts into the report.  The
+    counts are kept by deltas: each micro-batch adds its orders' new records
+    and subtracts the records they replaced, so a batch costs its own size.
+    """
+
+    keys: list[str]
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+    finish: Callable[[DataFrame], DataFrame] | None = None
+
+    def counts(self, rows: DataFrame, sign: int) -> DataFrame:
+        prepared = self.prepare(rows) if self.prepare is not None else rows
+        return prepared.groupBy(*self.keys).agg(
+            (F.count("order_id") * sign).alias("total_orders"), (F.count(F.lit(1)) * sign).alias("n_rows")
+        )
+
+    def apply(self, previous: DataFrame | None, new_rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
+        parts = [self.counts(new_rows, 1)]
+        if replaced is not None:
+            parts.append(self.counts(replaced, -1))
+        if previous is not None:
+            parts.append(previous)
+        delta = parts[0]
+        for p in parts[1:]:
+            delta = delta.unionByName(p)
+        summed = delta.groupBy(*self.keys).agg(
+            F.sum("total_orders").alias("total_orders"), F.sum("n_rows").alias("n_rows")
+        )
+        return summed.where(F.col("n_rows") > 0)
+
+    def report(self, counts: DataFrame) -> DataFrame:
+        out = counts.select(*self.keys, "total_orders")
+        return self.finish(out) if self.finish is not None else out
+
+
+DEFAULT_BUCKETS = 64
+
+
 def ingest_latest(
     spark: SparkSession,
     run: StreamRun,
-    report: Callable[[DataFrame], DataFrame] | None = None,
+    report: LiveCount | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep, in a versioned table under ``run.output``/latest, the latest record of each order.
+    """Keep, in a bucketed table under ``run.output``/latest, the latest record of each order.
 
     Each micro-batch's updated orders are upserted by order_id (NULL ids are
-    one order).  Upserting full records is idempotent, so a replayed batch
-    changes nothing.  With ``report``, the complete report over the latest
-    table is also written after every micro-batch (``run.output``/report) and
+    one order) into the buckets they hash to; other buckets are untouched.
+    Upserting full records is idempotent, so a replayed batch changes
+    nothing.  With ``report``, its counts are updated from the same batch
+    (new records in, replaced records out) and the finished report is
     returned instead of the table.
     """
     latest_path = f"{run.output.rstrip('/')}/latest"
@@ -186,44 +230,52 @@ def ingest_latest(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         updates = _stage_batch(spark, batch, run.output, batch_id)
-        table = write_version(spark, latest_path, batch_id, lambda prev: upsert_rows(prev, updates, "order_id"))
+        replaced = upsert_bucketed(spark, latest_path, batch_id, updates, "order_id", buckets)
         if report is not None:
-            write_version(spark, report_path, batch_id, lambda _prev: report(table))
+            write_version(spark, report_path, batch_id, lambda prev: report.apply(prev, updates, replaced))
 
     _run(stream.writeStream.outputMode("update").foreachBatch(upsert), run.checkpoint)
-    table = read_version(spark, latest_path)
+    if report is not None:
+        counts = read_version(spark, report_path)
+        if counts is None:
+            empty = spark.createDataFrame([], T.StructType(FEED_SCHEMA.fields + [T.StructField("n_files", T.LongType())]))
+            counts = report.apply(None, empty, None)
+        return report.report(counts)
+    table = read_buckets(spark, latest_path)
     if table is None:
-        table = spark.createDataFrame([], T.StructType(FEED_SCHEMA.fields + [T.StructField("n_files", T.LongType())]))
-    if report is None:
-        return table
-    done = read_version(spark, report_path)
-    return done if done is not None else report(table)
+        return spark.createDataFrame([], T.StructType(FEED_SCHEMA.fields + [T.StructField("n_files", T.LongType())]))
+    return table
 
 
 # --- live reports over the latest records -------------------------------------
 
 
-def status_counts(latest: DataFrame) -> DataFrame:
+def status_counts() -> LiveCount:
     """Current orders per status text (NULL its own row); NULL-id records add 0."""
-    return latest.groupBy("order_status").agg(F.count("order_id").alias("total_orders"))
+    return LiveCount(["order_status"])
 
 
-def city_counts(restaurants: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def city_counts(restaurants: DataFrame) -> LiveCount:
     """Current orders per master city: the feed's own city column is ignored."""
 
-    def build(latest: DataFrame) -> DataFrame:
-        joined = latest.select("order_id", "restaurant_id").join(
+    def lookup(rows: DataFrame) -> DataFrame:
+        return rows.select("order_id", "restaurant_id").join(
             restaurants.select("restaurant_id", "city"), "restaurant_id", "left"
         )
-        return joined.groupBy("city").agg(F.count("order_id").alias("total_orders"))
 
-    return build
+    return LiveCount(["city"], prepare=lookup)
+
+
+def _hours(rows: DataFrame) -> DataFrame:
+    hours = rows.where(F.col("order_id").isNotNull()).select(
+        "order_id", F.hour(parse_order_time("order_time")).alias("order_hour")
+    )
+    return hours.where(F.col("order_hour").isNotNull())
 
 
-def hourly_counts(latest: DataFrame) -> DataFrame:
+def hourly_counts(finish: Callable[[DataFrame], DataFrame] | None = None) -> LiveCount:
     """Current orders (non-NULL id, parsable time) per hour of order time."""
-    hours = latest.where(F.col("order_id").isNotNull()).select(F.hour(parse_order_time("order_time")).alias("order_hour"))
-    return hours.where(F.col("order_hour").isNotNull()).groupBy("order_hour").agg(F.count(F.lit(1)).alias("total_orders"))
+    return LiveCount(["order_hour"], prepare=_hours, finish=finish)
 
 
 # --- windows with late files ----------------------------------------------------

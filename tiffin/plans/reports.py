@@ -9,7 +9,6 @@ tests as an independent statement of what the job computes.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +20,17 @@ from tiffin.sources.csv import write_report
 
 
 def _written(spark: SparkSession, name: str, tables_dir: str) -> DataFrame:
+    """Compute a batch report once, keep it as a Parquet table, write its sorted CSV file from that.
+
+    The Parquet copy in the shared folder is what the caller gets back: it is
+    lossless (CSV cannot tell empty text from NULL) and it cuts the lineage,
+    so reading the result never reruns the cleaning.
+    """
     inputs = cleaned_inputs(spark, tables_dir)
     report, order_by = R.batch_report(name, inputs.orders, inputs.restaurants)
-    report = report.persist(StorageLevel.MEMORY_AND_DISK)
+    table = work_dir(spark, "report_tables", name)
+    report.write.mode("overwrite").parquet(table)
+    report = spark.read.parquet(table)
     write_report(report, work_dir(spark, "reports", name), order_by)
     return report
 

@@ -206,7 +206,8 @@ class LiveCount:
         return self.finish(out) if self.finish is not None else out
 
 
-DEFAULT_BUCKETS = 64
+# Buckets of the latest-record table: size them so one bucket holds a few hundred MB.
+DEFAULT_BUCKETS = 16
 
 
 def ingest_latest(

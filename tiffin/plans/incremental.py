@@ -23,7 +23,7 @@ from tiffin.operators.clean import clean_restaurants as clean_restaurant_rows
 from tiffin.plans.inputs import with_clean
 from tiffin.session import work_dir
 from tiffin.sources.tables import FOOD_ORDERS, ORDER_EVENTS, RESTAURANT_MASTER, load_table
-from tiffin.sources.versioned import read_version, upsert_rows, write_version
+from tiffin.sources.versioned import bucket_of, read_buckets, read_version, upsert_bucketed, upsert_rows, write_version
 
 WINNERS = "order_winners"
 COUNTS = "city_counts"
@@ -47,16 +47,22 @@ def process_order_batch(
     batch_number: int,
     raw_orders: DataFrame,
     restaurants: DataFrame,
+    buckets: int = 16,
 ) -> DataFrame:
     """Fold one batch of raw orders into the state; returns orders_by_city after it.
 
     ``restaurants`` is the cleaned dimension.  ``batch_number`` must grow from
-    batch to batch; reusing a number replaces that batch's result.
+    batch to batch; reusing a number replaces that batch's result.  The
+    winners table is bucketed by order_id (``buckets`` fixed for the state's
+    life), so a batch reads and rewrites only the buckets its orders fall in.
     """
     winners_path = f"{state_dir.rstrip('/')}/{WINNERS}"
     counts_path = f"{state_dir.rstrip('/')}/{COUNTS}"
     batch_winners = dedup_orders(select_orders(raw_orders))
-    previous = read_version(spark, winners_path, below=batch_number)
+    touched = [
+        r[0] for r in batch_winners.select(bucket_of("order_id", buckets)).distinct().collect()
+    ]
+    previous = read_buckets(spark, winners_path, touched, below=batch_number)
 
     if previous is None:
         old = None
@@ -86,11 +92,11 @@ def process_order_batch(
             "order_id", "_old_city", F.col("_oid").isNotNull().alias("_had_old"), F.col("_city").alias("_new_city")
         )
     counted = F.col("order_id").isNotNull().cast("long")
-    delta = changes.select(F.col("_new_city").alias("city"), counted.alias("total_orders"), F.lit(1).cast("long").alias("n_rows")).unionByName(
-        changes.where("_had_old").select(
-            F.col("_old_city").alias("city"), (-counted).alias("total_orders"), F.lit(-1).cast("long").alias("n_rows")
-        )
+    added = changes.select(F.col("_new_city").alias("city"), counted.alias("total_orders"), F.lit(1).cast("long").alias("n_rows"))
+    removed = changes.where("_had_old").select(
+        F.col("_old_city").alias("city"), (-counted).alias("total_orders"), F.lit(-1).cast("long").alias("n_rows")
     )
+    delta = added.unionByName(removed)
 
     def next_counts(prev_counts: DataFrame | None) -> DataFrame:
         base = delta if prev_counts is None else prev_counts.unionByName(delta)
@@ -98,10 +104,7 @@ def process_order_batch(
         return summed.where(F.col("n_rows") > 0)
 
     counts = write_version(spark, counts_path, batch_number, next_counts)
-    write_version(
-        spark, winners_path, batch_number,
-        lambda prev: upsert_rows(prev, new, "order_id") if prev is not None else new,
-    )
+    upsert_bucketed(spark, winners_path, batch_number, new, "order_id", buckets)
     return counts.select("city", "total_orders")
 
 

@@ -63,13 +63,15 @@ def test_hot_restaurant_is_split_in_the_detail_join(spark):
     assert joined.count() == 300000
 
 
-def test_reports_join_pre_aggregated_orders(spark):
+def test_reports_pick_the_lookup_by_dimension_size(spark):
     inputs = cleaned_inputs(spark, tables_dir("sf0.01"))
-    plan = _plan(R.count_report(inputs.orders, inputs.restaurants, ["city"]))
-    join_line = next(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
-    below = "\n".join(plan.splitlines()[join_line + 1: join_line + 3])
+    small = _plan(R.count_report(inputs.orders, inputs.restaurants, ["city"]))
+    assert "BroadcastHashJoin" in small and "Python" not in small
+    with conf(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        large = _plan(R.count_report(inputs.orders, inputs.restaurants, ["city"]))
+    join_line = next(i for i, line in enumerate(large.splitlines()) if "Join" in line)
+    below = "\n".join(large.splitlines()[join_line + 1: join_line + 3])
     assert "HashAggregate(keys=[restaurant_id" in below
-    assert "Python" not in plan
 
 
 def test_top_k_is_bounded(spark):

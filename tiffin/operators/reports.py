@@ -7,12 +7,17 @@ delivery minutes.
 ``rollup`` is the one generic aggregate behind them.  Keys that live on the
 order (status, payment method, calendar parts, restaurant_id, customer_id ...)
 are grouped directly.  When a key lives on the restaurant (city, cuisine, name,
-rating), orders are first pre-aggregated per ``restaurant_id`` and order-side
-keys, and only those partial rows are joined to the dimension and
-re-aggregated.  The partial aggregate runs map-side, so the fact table is never
-shuffled for the join and a restaurant taking a third of all orders arrives at
-the join as one row per map task.  The result equals grouping the joined
-detail rows.
+rating), the dimension is looked up in one of two ways, chosen by its size:
+
+* within the broadcast threshold, it is broadcast and the orders are
+  aggregated once after the lookup (no shuffle for the join at all);
+* beyond it, orders are first pre-aggregated per ``restaurant_id`` and
+  order-side keys, and only those partial rows are joined to the dimension
+  and re-aggregated.  The partial aggregate runs map-side, so the fact table
+  is never shuffled for the join and a restaurant taking a third of all
+  orders arrives at the join as one row per map task.
+
+Either way the result equals grouping the joined detail rows.
 """
 
 from __future__ import annotations
@@ -87,13 +92,32 @@ def rollup(
         return _with_mean(orders.groupBy(*order_keys).agg(*partial), delivery)
     if restaurants is None:
         raise ValueError(f"keys {dim_keys} need the restaurant dimension")
+    lookup = restaurants.select("restaurant_id", *dim_keys)
+    if fits_broadcast(lookup):
+        # Small dimension: broadcast it and aggregate the joined orders once.
+        joined = orders.join(F.broadcast(lookup), "restaurant_id", "left")
+        return _with_mean(joined.groupBy(*keys).agg(*partial), delivery)
     by_restaurant_keys = ["restaurant_id"] + [k for k in order_keys if k != "restaurant_id"]
     per_restaurant = orders.groupBy(*by_restaurant_keys).agg(*partial)
-    joined = per_restaurant.join(restaurants.select("restaurant_id", *dim_keys), "restaurant_id", "left")
+    joined = per_restaurant.join(lookup, "restaurant_id", "left")
     final = joined.groupBy(*keys).agg(*_final_measures(delivery, statuses))
     return _with_mean(final, delivery)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when the optimizer's size estimate of ``df`` is within the broadcast threshold.
+
+    The estimate is an upper bound for an aggregated dimension (it is sized
+    from the files it reads), so a True answer is safe; with the threshold
+    set to -1 broadcasting is off and this is always False.
+    """
+    threshold = int(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("b"))
+    if threshold < 0:
+        return False
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= threshold
+
+
 def count_report(orders: DataFrame, restaurants: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """keys + total_orders: orders per group, NULL keys forming their own group."""
     return rollup(orders, restaurants, keys).select(*keys, TOTAL)

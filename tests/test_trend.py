@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from tiffin.operators.trend import peak_per_group, polynomial_trend
@@ -90,4 +89,3 @@ def test_peak_hour_by_city_is_argmax_of_trend(spark):
 def test_trend_plan_has_no_python(spark):
     plan = insights.hourly_trend_by_city(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

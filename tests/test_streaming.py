@@ -152,3 +152,9 @@ def test_enriched_events_use_master_attributes(spark, run):
     assert len(got) == len(_all_rows()) - 1
     by_seq = {r["emit_seq"]: r for r in got}
     assert by_seq[0]["city"] == "Master City" and by_seq[3]["city"] is None
+
+
+def test_stale_arrivals_with_retention_keep_recent_state(spark, run):
+    _write_feed(run.feed, FILES)
+    got = [(r["order_id"], r["emit_seq"]) for r in S.stale_arrivals(spark, run, retention="6 hours").collect()]
+    assert got == [("B", 4)]

@@ -370,6 +370,9 @@ SEEN_SCHEMA = T.StructType(
 
 def _stale_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Flag this order's new files that arrived after a newer update had already arrived."""
+    if state.hasTimedOut:
+        state.remove()
+        return
     rows = pd.concat(list(batches), ignore_index=True)
     seqs, arrivals = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
     seqs += rows["emit_seq"].tolist()
@@ -380,18 +383,32 @@ def _stale_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         for s, a in zip(rows["emit_seq"], rows["_arrived_us"])
     ]
     state.update((seen["seq"].tolist(), seen["arr"].tolist()))
+    retention_us = int(rows["_retention_us"].iloc[0])
+    if retention_us > 0:
+        state.setTimeoutTimestamp(int(seen["arr"].max()) // 1000 + retention_us // 1000)
     out = rows[stale]
     yield out[["source_file", "emit_seq", "order_id", "arrived_at", "delay_seconds"]]
 
 
-def stale_arrivals_stream(stream: DataFrame) -> DataFrame:
+def stale_arrivals_stream(stream: DataFrame, retention: str | None = None) -> DataFrame:
     """Feed files (non-NULL order id) that arrived after a file with a greater emit_seq.
 
     Per order, the state keeps the (emit_seq, arrival) pairs seen so far, a
     handful per order; the comparison covers earlier micro-batches and the
     current one, so the answer does not depend on how files are batched.
+    With ``retention`` (say "24 hours"), an order's state is dropped once
+    arrival time has moved that far past its last file, bounding state for
+    a feed that never ends; a file arriving later than that is no longer
+    compared.  Without it every order is kept.
     """
-    prepared = stream.where(F.col("order_id").isNotNull()).select(
+    retention_us = 0
+    prepared = stream.where(F.col("order_id").isNotNull())
+    timeout = GroupStateTimeout.NoTimeout
+    if retention is not None:
+        prepared = prepared.withWatermark("arrived_at", retention)
+        retention_us = int(interval_micros(retention))
+        timeout = GroupStateTimeout.EventTimeTimeout
+    prepared = prepared.select(
         "source_file",
         "emit_seq",
         "order_id",
@@ -400,12 +417,21 @@ def stale_arrivals_stream(stream: DataFrame) -> DataFrame:
         ((F.unix_micros("arrived_at") - F.unix_micros(parse_order_time("order_time"))) / F.lit(1e6)).alias(
             "delay_seconds"
         ),
+        F.lit(retention_us).cast("long").alias("_retention_us"),
     )
     return prepared.groupBy("order_id").applyInPandasWithState(
-        _stale_rows, STALE_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _stale_rows, STALE_SCHEMA, SEEN_SCHEMA, "append", timeout
     )
 
 
-def stale_arrivals(spark: SparkSession, run: StreamRun) -> DataFrame:
+def interval_micros(text: str) -> int:
+    """Microseconds in a simple interval text such as '24 hours' or '30 minutes'."""
+    amount, unit = text.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s").lower()]
+    return int(float(amount) * scale * 1_000_000)
+
+
+def stale_arrivals(spark: SparkSession, run: StreamRun, retention: str | None = None) -> DataFrame:
+    """Write the stale-arrival side output as a Parquet table and return it."""
     stream = stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
-    return _append_to_files(spark, stale_arrivals_stream(stream), run)
+    return _append_to_files(spark, stale_arrivals_stream(stream, retention), run)

@@ -23,7 +23,16 @@ from tiffin.operators.clean import clean_restaurants as clean_restaurant_rows
 from tiffin.plans.inputs import with_clean
 from tiffin.session import work_dir
 from tiffin.sources.tables import FOOD_ORDERS, ORDER_EVENTS, RESTAURANT_MASTER, load_table
-from tiffin.sources.versioned import bucket_of, read_buckets, read_version, upsert_bucketed, upsert_rows, write_version
+from tiffin.sources.versioned import (
+    BUCKET,
+    bucket_of,
+    read_buckets,
+    read_version,
+    upsert_bucketed,
+    upsert_rows,
+    version_path,
+    write_version,
+)
 
 WINNERS = "order_winners"
 COUNTS = "city_counts"
@@ -131,17 +140,22 @@ def merge_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert_rows(base.withColumn("source", F.lit("batch")), updates.withColumn("source", F.lit("feed")), "order_id")
 
 
-def merge_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the cleaned batch orders, then the merge of the latest feed records in its place.
+def merge_order_updates(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """Write the cleaned batch orders, then merge the latest feed records into it in place.
 
-    The merged table is a new version of the same table; merging the same
+    The table is bucketed by order_id: the base is version 0, and the merge
+    writes version 1 holding only the buckets the updates fall in, so a small
+    set of updates never rewrites the whole order table.  Merging the same
     updates again yields identical rows.
     """
     table = work_dir(spark, "merged_orders")
-    base = clean_orders(load_table(spark, tables_dir, FOOD_ORDERS))
-    write_version(spark, table, 0, lambda _prev: base.withColumn("source", F.lit("batch")))
-    updates = latest_feed_records(load_table(spark, tables_dir, ORDER_EVENTS))
-    return write_version(spark, table, 1, lambda prev: merge_updates(prev.drop("source"), updates))
+    base = clean_orders(load_table(spark, tables_dir, FOOD_ORDERS)).withColumn("source", F.lit("batch"))
+    base.withColumn(BUCKET, bucket_of("order_id", buckets)).repartition(BUCKET).write.mode("overwrite").partitionBy(
+        BUCKET
+    ).parquet(version_path(table, 0))
+    updates = latest_feed_records(load_table(spark, tables_dir, ORDER_EVENTS)).withColumn("source", F.lit("feed"))
+    upsert_bucketed(spark, table, 1, updates, "order_id", buckets)
+    return read_buckets(spark, table)
 
 
 def restaurants_for(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,12 +68,20 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     long = df.select(F.explode(pairs).alias("p")).select("p.*")
     per_value = long.groupBy("column_name", "position", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("is_text") & F.col("value").isNotNull() & is_blank("value")
-    return per_value.groupBy("column_name", "position").agg(
+    stats = per_value.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
-        F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).cast("bigint").alias("n_blank"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+        F.sum(F.when(blank, F.col("n"))).alias("n_blank"),
         F.count("value").alias("n_distinct"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "n_rows", "n_null", "n_blank", "n_distinct")
+    )
+    # Every column gets a row, also when the table is empty.
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    zero = F.lit(0).cast("bigint")
+    return columns.join(stats, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        *[F.coalesce(F.col(c), zero).cast("bigint").alias(c) for c in ["n_rows", "n_null", "n_blank", "n_distinct"]],
+    )
 
 
 def data_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

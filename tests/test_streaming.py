@@ -158,3 +158,16 @@ def test_stale_arrivals_with_retention_keep_recent_state(spark, run):
     _write_feed(run.feed, FILES)
     got = [(r["order_id"], r["emit_seq"]) for r in S.stale_arrivals(spark, run, retention="6 hours").collect()]
     assert got == [("B", 4)]
+
+
+def test_empty_feed_gives_empty_results(spark, run):
+    os.makedirs(run.feed, exist_ok=True)
+    assert S.read_order_files(spark, run).count() == 0
+    run2 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o2"), fresh_dir(spark, "test", "c2"))
+    assert S.ingest_latest(spark, run2).count() == 0
+    run3 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o3"), fresh_dir(spark, "test", "c3"))
+    assert S.ingest_latest(spark, run3, report=S.status_counts()).count() == 0
+    run4 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o4"), fresh_dir(spark, "test", "c4"))
+    assert S.stale_arrivals(spark, run4).count() == 0
+    run5 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o5"), fresh_dir(spark, "test", "c5"))
+    assert S.orders_per_window(spark, run5).count() == 0

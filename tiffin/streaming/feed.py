@@ -153,7 +153,16 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, output: str, batch_id: i
 
 def _append_to_files(spark: SparkSession, stream: DataFrame, run: StreamRun) -> DataFrame:
     _run(stream.writeStream.format("parquet").option("path", run.output).outputMode("append"), run.checkpoint)
-    return spark.read.parquet(run.output)
+    return _read_sink(spark, run.output, stream.schema)
+
+
+def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a file sink's output through its commit log; empty (with ``schema``) if nothing was written."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_order_files(spark: SparkSession, run: StreamRun) -> DataFrame:

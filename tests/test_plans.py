@@ -100,3 +100,9 @@ def test_no_python_in_batch_reports(spark):
         report, _ = R.batch_report(name, inputs.orders, inputs.restaurants)
         plan = _plan(report)
         assert "Python" not in plan and "ArrowEval" not in plan, name
+
+
+def test_byte_size_settings():
+    assert [R.byte_size(x) for x in ["10485760", "10485760b", "10m", "10MB", "-1", "1g"]] == [
+        10485760, 10485760, 10485760, 10485760, -1, 1 << 30,
+    ]

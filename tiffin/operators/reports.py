@@ -104,6 +104,17 @@ def rollup(
     return _with_mean(final, delivery)
 
 
+def byte_size(text: str) -> int:
+    """Bytes in a Spark size setting such as '10485760', '10485760b', '10m' or '10MB' (negative stays negative)."""
+    t = text.strip().lower()
+    units = {"tb": 1 << 40, "t": 1 << 40, "gb": 1 << 30, "g": 1 << 30, "mb": 1 << 20, "m": 1 << 20,
+             "kb": 1 << 10, "k": 1 << 10, "b": 1}
+    for suffix, factor in units.items():
+        if t.endswith(suffix):
+            return int(float(t[: -len(suffix)]) * factor)
+    return int(t)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """True when the optimizer's size estimate of ``df`` is within the broadcast threshold.
 
@@ -111,7 +122,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     from the files it reads), so a True answer is safe; with the threshold
     set to -1 broadcasting is off and this is always False.
     """
-    threshold = int(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").rstrip("b"))
+    threshold = byte_size(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
     if threshold < 0:
         return False
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

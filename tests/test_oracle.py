@@ -37,3 +37,31 @@ def test_job_matches_sql(spark, scale, modname, job, sql_name):
     con = duck_for(folder)
     n = assert_same(getattr(mod, job)(spark, folder), con, getattr(mod, sql_name))
     assert n >= 0
+
+
+LOOKUP_JOBS = [
+    ("tiffin.plans.reports", "orders_by_city"),
+    ("tiffin.plans.reports", "top_restaurants"),
+    ("tiffin.plans.reports", "avg_delivery_by_city"),
+    ("tiffin.plans.reports", "cancellation_rate_by_city"),
+    ("tiffin.plans.reports", "orders_by_city_month"),
+    ("tiffin.plans.reports", "orders_by_rating_band"),
+    ("tiffin.plans.reports", "orders_by_restaurant"),
+    ("tiffin.plans.reports", "repeat_customer_rate_by_city"),
+    ("tiffin.plans.insights", "kpi_summary"),
+    ("tiffin.plans.insights", "restaurant_leaderboard_by_city"),
+    ("tiffin.plans.activity", "orders_7day_rolling_by_city"),
+]
+
+
+@pytest.mark.parametrize("modname,job", LOOKUP_JOBS, ids=[j for _, j in LOOKUP_JOBS])
+def test_pre_aggregated_lookup_matches_sql(spark, modname, job):
+    """The path taken when the dimension is too large to broadcast gives the same rows."""
+    mod = importlib.import_module(modname)
+    folder = tables_dir("odd")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same(getattr(mod, job)(spark, folder), duck_for(folder), getattr(mod, f"{job.upper()}_SQL"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -154,12 +154,6 @@ def test_enriched_events_use_master_attributes(spark, run):
     assert by_seq[0]["city"] == "Master City" and by_seq[3]["city"] is None
 
 
-def test_stale_arrivals_with_retention_keep_recent_state(spark, run):
-    _write_feed(run.feed, FILES)
-    got = [(r["order_id"], r["emit_seq"]) for r in S.stale_arrivals(spark, run, retention="6 hours").collect()]
-    assert got == [("B", 4)]
-
-
 def test_empty_feed_gives_empty_results(spark, run):
     os.makedirs(run.feed, exist_ok=True)
     assert S.read_order_files(spark, run).count() == 0
@@ -171,3 +165,34 @@ def test_empty_feed_gives_empty_results(spark, run):
     assert S.stale_arrivals(spark, run4).count() == 0
     run5 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o5"), fresh_dir(spark, "test", "c5"))
     assert S.orders_per_window(spark, run5).count() == 0
+
+
+def test_stale_rows_split_a_hot_order(spark):
+    # made-up batch: one order holds most rows, emitted out of order; brute force decides staleness
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        rows.append(("f", rng.randrange(10_000), "HOT", 1_000_000 + rng.randrange(50_000)))
+    for i in range(500):
+        rows.append(("f", rng.randrange(100), f"o{i % 50}", 1_000_000 + rng.randrange(50_000)))
+    df = spark.createDataFrame(rows, "source_file string, emit_seq long, order_id string, _arr long")
+    df = df.withColumns({"arrived_at": F.timestamp_micros("_arr"), "delay_seconds": F.lit(None).cast("double")})
+    ranged = df.repartitionByRange(16, "order_id", "_arr").withColumn("_p", F.spark_partition_id())
+    ranged = spark.createDataFrame(ranged.collect(), ranged.schema)
+    assert ranged.where("order_id = 'HOT'").select("_p").distinct().count() > 4
+    seen = spark.createDataFrame([("o1", 99), ("HOT", 5)], "order_id string, max_seq long")
+    stale, new_max = S.stale_rows(ranged, seen, 16)
+    got = sorted((r["order_id"], r["emit_seq"], r["arrived_at"]) for r in stale.collect())
+    pdf = pd.DataFrame(rows, columns=["source_file", "emit_seq", "order_id", "arr"])
+    prior = {"o1": 99, "HOT": 5}
+    expected = []
+    for r in pdf.itertuples():
+        same = pdf[(pdf.order_id == r.order_id) & (pdf.arr < r.arr)]
+        best = max([prior.get(r.order_id, -1)] + same.emit_seq.tolist())
+        if best > r.emit_seq:
+            expected.append((r.order_id, r.emit_seq, datetime.fromtimestamp(r.arr / 1e6, timezone.utc).replace(tzinfo=None)))
+    assert [(o, s, a.replace(tzinfo=None)) for o, s, a in got] == sorted(expected)
+    maxes = {r["order_id"]: r["max_seq"] for r in new_max.collect()}
+    assert maxes["o1"] == 99 and maxes["HOT"] == int(pdf[pdf.order_id == "HOT"].emit_seq.max())

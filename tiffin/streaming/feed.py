@@ -20,19 +20,17 @@ trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tiffin.functions.parsing import parse_order_time
 from tiffin.sources.csv import READ_OPTIONS, DuplicateColumnError
 from tiffin.sources.tables import FEED_COLUMNS, FEED_SCHEMA
-from tiffin.sources.versioned import read_buckets, read_version, upsert_bucketed, upsert_rows, write_version
+from tiffin.sources.versioned import bucket_of, read_buckets, read_version, upsert_bucketed, upsert_rows, write_version
 
 # How far behind the newest arrival a repeated delivery may still show up.
 DEFAULT_DEDUP_DELAY = "30 minutes"
@@ -363,84 +361,99 @@ def enriched_events(spark: SparkSession, run: StreamRun, restaurants: DataFrame)
 
 # --- stale arrivals ----------------------------------------------------------------
 
-STALE_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("emit_seq", T.LongType()),
-        T.StructField("order_id", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("delay_seconds", T.DoubleType()),
-    ]
-)
-SEEN_SCHEMA = T.StructType(
-    [T.StructField("seqs", T.ArrayType(T.LongType())), T.StructField("arrivals", T.ArrayType(T.LongType()))]
-)
-
-
-def _stale_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag this order's new files that arrived after a newer update had already arrived."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    seqs, arrivals = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-    seqs += rows["emit_seq"].tolist()
-    arrivals += rows["_arrived_us"].tolist()
-    seen = pd.DataFrame({"seq": seqs, "arr": arrivals}).drop_duplicates()
-    stale = [
-        bool(((seen["seq"] > s) & (seen["arr"] < a)).any())
-        for s, a in zip(rows["emit_seq"], rows["_arrived_us"])
-    ]
-    state.update((seen["seq"].tolist(), seen["arr"].tolist()))
-    retention_us = int(rows["_retention_us"].iloc[0])
-    if retention_us > 0:
-        state.setTimeoutTimestamp(int(seen["arr"].max()) // 1000 + retention_us // 1000)
-    out = rows[stale]
-    yield out[["source_file", "emit_seq", "order_id", "arrived_at", "delay_seconds"]]
-
-
-def stale_arrivals_stream(stream: DataFrame, retention: str | None = None) -> DataFrame:
-    """Feed files (non-NULL order id) that arrived after a file with a greater emit_seq.
-
-    Per order, the state keeps the (emit_seq, arrival) pairs seen so far, a
-    handful per order; the comparison covers earlier micro-batches and the
-    current one, so the answer does not depend on how files are batched.
-    With ``retention`` (say "24 hours"), an order's state is dropped once
-    arrival time has moved that far past its last file, bounding state for
-    a feed that never ends; a file arriving later than that is no longer
-    compared.  Without it every order is kept.
+STALE_COLUMNS = ["source_file", "emit_seq", "order_id", "arrived_at", "delay_seconds"]
+
+
+def stale_rows(rows: DataFrame, seen_max: DataFrame | None, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Stale rows of one micro-batch and the new highest emit_seq per order.
+
+    A row is stale when a row of the same order with a greater emit_seq
+    arrived strictly earlier, i.e. when the greatest emit_seq among the
+    order's earlier arrivals exceeds its own.  Earlier micro-batches are
+    summarised by ``seen_max`` (order_id, max_seq); within the batch the
+    running maximum is a parallel prefix scan: ``rows`` must carry ``_p``,
+    the index of a range partition by (order_id, arrival), so one order's
+    rows spread over many partitions however many there are.  The carry into
+    each partition is a window over at most ``partitions`` rows per order and
+    the running maximum inside a partition a window over that partition's
+    slice, so no order is ever gathered into one task.
     """
-    retention_us = 0
-    prepared = stream.where(F.col("order_id").isNotNull())
-    timeout = GroupStateTimeout.NoTimeout
-    if retention is not None:
-        prepared = prepared.withWatermark("arrived_at", retention)
-        retention_us = int(interval_micros(retention))
-        timeout = GroupStateTimeout.EventTimeTimeout
-    prepared = prepared.select(
+    w_local = Window.partitionBy("order_id", "_p").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("_local_max", F.max("emit_seq").over(w_local))
+    chunks = rows.groupBy("order_id", "_p").agg(F.max("emit_seq").alias("_chunk_max"))
+    w_carry = Window.partitionBy("order_id").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.withColumn("_carry", F.max("_chunk_max").over(w_carry))
+    if seen_max is not None:
+        carry = carry.join(seen_max.withColumnRenamed("max_seq", "_seen"), "order_id", "left").withColumn(
+            "_carry", F.greatest("_carry", "_seen")
+        )
+    joined = local.join(carry.select("order_id", "_p", "_carry"), ["order_id", "_p"], "left")
+    earlier = F.greatest(F.col("_local_max"), F.col("_carry"))
+    stale = joined.where(earlier > F.col("emit_seq")).select(*STALE_COLUMNS)
+    batch_max = rows.groupBy("order_id").agg(F.max("emit_seq").alias("max_seq"))
+    if seen_max is not None:
+        batch_max = batch_max.join(seen_max.withColumnRenamed("max_seq", "_seen"), "order_id", "left").select(
+            "order_id", F.greatest("max_seq", "_seen").alias("max_seq")
+        )
+    return stale, batch_max
+
+
+def stale_arrivals(spark: SparkSession, run: StreamRun, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Side output of feed files that arrived after a newer update of the same order.
+
+    Files are consumed in arrival order, so everything an earlier micro-batch
+    saw arrived before the current batch; its highest emit_seq per order is
+    kept in a bucketed table (one row per order).  Each batch's stale rows go
+    to their own committed folder, rewritten if the batch is replayed.
+    """
+    state_path = f"{run.output.rstrip('/')}/max_seq"
+    out_path = f"{run.output.rstrip('/')}/stale"
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    stream = stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
+    prepared = stream.where(F.col("order_id").isNotNull()).select(
         "source_file",
         "emit_seq",
         "order_id",
         "arrived_at",
-        F.unix_micros("arrived_at").alias("_arrived_us"),
+        F.unix_micros("arrived_at").alias("_arr"),
         ((F.unix_micros("arrived_at") - F.unix_micros(parse_order_time("order_time"))) / F.lit(1e6)).alias(
             "delay_seconds"
         ),
-        F.lit(retention_us).cast("long").alias("_retention_us"),
     )
-    return prepared.groupBy("order_id").applyInPandasWithState(
-        _stale_rows, STALE_SCHEMA, SEEN_SCHEMA, "append", timeout
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ranged = batch.repartitionByRange(partitions, "order_id", "_arr").withColumn("_p", F.spark_partition_id())
+        rows = _stage_batch(spark, ranged, run.output, batch_id)
+        touched = [r[0] for r in rows.select(bucket_of("order_id", buckets)).distinct().collect()]
+        seen = read_buckets(spark, state_path, touched, below=batch_id)
+        stale, new_max = stale_rows(rows, seen, partitions)
+        stale.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        upsert_bucketed(spark, state_path, batch_id, new_max, "order_id", buckets)
+
+    _run(prepared.writeStream.outputMode("append").foreachBatch(process), run.checkpoint)
+    return _read_committed_batches(spark, out_path, stale_schema())
+
+
+def stale_schema() -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("source_file", T.StringType()),
+            T.StructField("emit_seq", T.LongType()),
+            T.StructField("order_id", T.StringType()),
+            T.StructField("arrived_at", T.TimestampType()),
+            T.StructField("delay_seconds", T.DoubleType()),
+        ]
     )
 
 
-def interval_micros(text: str) -> int:
-    """Microseconds in a simple interval text such as '24 hours' or '30 minutes'."""
-    amount, unit = text.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s").lower()]
-    return int(float(amount) * scale * 1_000_000)
+def _read_committed_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    pattern, fs = _hadoop_fs(spark, f"{path.rstrip('/')}/batch=*/_SUCCESS")
+    folders = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(pattern) or []))
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
-def stale_arrivals(spark: SparkSession, run: StreamRun, retention: str | None = None) -> DataFrame:
-    """Write the stale-arrival side output as a Parquet table and return it."""
-    stream = stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
-    return _append_to_files(spark, stale_arrivals_stream(stream, retention), run)
+def _hadoop_fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

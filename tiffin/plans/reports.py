@@ -335,18 +335,21 @@ def approx_distinct_customers_by_city(spark: SparkSession, tables_dir: str, lg_c
 def approx_delivery_quantiles_by_city(spark: SparkSession, tables_dir: str, k: int = 4096) -> DataFrame:
     """Approximate median and 90th percentile of delivery minutes per city from KLL sketches.
 
-    As with distinct customers, one KLL sketch per restaurant is merged per
-    city after the dimension lookup.  With ``k`` = 4096 the rank error stays
-    well under 1% of each city's timed orders, and cities with fewer timed
-    orders than ``k`` are exact.
+    A KLL sketch reserves room for ``k`` values up front, so sketches are
+    built per city, never per restaurant: the timed orders are narrowed to
+    (restaurant_id, minutes), the city is looked up (broadcast when the
+    dimension is small, otherwise a sort-merge join that splits hot
+    restaurants), and each task merges one sketch per city before the
+    shuffle.  With ``k`` = 4096 the rank error stays well under 1% of a city's
+    timed orders, and cities with fewer than ``k`` timed orders are exact.
     """
     inputs = cleaned_inputs(spark, tables_dir)
-    timed = inputs.orders.where(F.col("delivery_duration_minutes").isNotNull())
-    per_restaurant = timed.groupBy("restaurant_id").agg(
-        F.kll_sketch_agg_double("delivery_duration_minutes", k).alias("_sketch")
+    timed = inputs.orders.where(F.col("delivery_duration_minutes").isNotNull()).select(
+        "restaurant_id", "delivery_duration_minutes"
     )
-    joined = per_restaurant.join(inputs.restaurants.select("restaurant_id", "city"), "restaurant_id", "left")
-    per_city = joined.groupBy("city").agg(F.kll_merge_agg_double("_sketch", k).alias("_sketch"))
+    lookup = inputs.restaurants.select("restaurant_id", "city")
+    joined = timed.join(F.broadcast(lookup) if R.fits_broadcast(lookup) else lookup, "restaurant_id", "left")
+    per_city = joined.groupBy("city").agg(F.kll_sketch_agg_double("delivery_duration_minutes", k).alias("_sketch"))
     return per_city.select(
         "city",
         F.kll_sketch_get_n_double("_sketch").alias("n_timed"),

@@ -125,16 +125,38 @@ def dedup_deliveries(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> Dat
 
 @dataclass
 class StreamRun:
-    """Where a streaming job keeps its progress and writes its result."""
+    """Where a streaming job keeps its progress and writes its result.
+
+    ``state_partitions`` is the number of state-store partitions of the
+    query's stateful operators (default: the cluster's parallelism).  Spark
+    fixes it in the checkpoint when the query first starts.
+    """
 
     feed: str
     output: str
     checkpoint: str
     max_files_per_trigger: int | None = None
+    state_partitions: int | None = None
+
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def _run(spark: SparkSession, writer, checkpoint: str, run: StreamRun | None = None) -> None:
+    """Start the query to the end of the available input and wait for it.
+
+    Stateful operators take their partition count from the session when a
+    query first starts; the runner sets it for that moment only (the query
+    keeps its own copy of the session settings), so state is split over the
+    cluster's cores instead of a batch-sized shuffle default.
+    """
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    wanted = (run.state_partitions if run is not None else None) or spark.sparkContext.defaultParallelism
+    spark.conf.set(SHUFFLE_PARTITIONS, str(wanted))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
     query.awaitTermination()
 
 
@@ -150,7 +172,7 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, output: str, batch_id: i
 
 
 def _append_to_files(spark: SparkSession, stream: DataFrame, run: StreamRun) -> DataFrame:
-    _run(stream.writeStream.format("parquet").option("path", run.output).outputMode("append"), run.checkpoint)
+    _run(spark, stream.writeStream.format("parquet").option("path", run.output).outputMode("append"), run.checkpoint, run)
     return _read_sink(spark, run.output, stream.schema)
 
 
@@ -242,7 +264,7 @@ def ingest_latest(
         if report is not None:
             write_version(spark, report_path, batch_id, lambda prev: report.apply(prev, updates, replaced))
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(upsert), run.checkpoint)
+    _run(spark, stream.writeStream.outputMode("update").foreachBatch(upsert), run.checkpoint, run)
     if report is not None:
         counts = read_version(spark, report_path)
         if counts is None:
@@ -327,10 +349,10 @@ def orders_per_window(spark: SparkSession, run: StreamRun, width: str = "15 minu
     def source() -> DataFrame:
         return stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
 
-    _run(window_counts_stream(source(), width, lateness).writeStream.outputMode("update").foreachBatch(upsert),
-         f"{run.checkpoint.rstrip('/')}/windows")
-    _run(late_files_stream(source(), width, lateness).writeStream.format("parquet").option("path", late_path)
-         .outputMode("append"), f"{run.checkpoint.rstrip('/')}/late_files")
+    _run(spark, window_counts_stream(source(), width, lateness).writeStream.outputMode("update").foreachBatch(upsert),
+         f"{run.checkpoint.rstrip('/')}/windows", run)
+    _run(spark, late_files_stream(source(), width, lateness).writeStream.format("parquet").option("path", late_path)
+         .outputMode("append"), f"{run.checkpoint.rstrip('/')}/late_files", run)
     counts = read_version(spark, counts_path)
     if counts is None:
         schema = "window_start timestamp, window_end timestamp, n_files bigint, n_late bigint"
@@ -408,7 +430,7 @@ def stale_arrivals(spark: SparkSession, run: StreamRun, buckets: int = DEFAULT_B
     """
     state_path = f"{run.output.rstrip('/')}/max_seq"
     out_path = f"{run.output.rstrip('/')}/stale"
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    partitions = run.state_partitions or spark.sparkContext.defaultParallelism
     stream = stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
     prepared = stream.where(F.col("order_id").isNotNull()).select(
         "source_file",
@@ -430,7 +452,7 @@ def stale_arrivals(spark: SparkSession, run: StreamRun, buckets: int = DEFAULT_B
         stale.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         upsert_bucketed(spark, state_path, batch_id, new_max, "order_id", buckets)
 
-    _run(prepared.writeStream.outputMode("append").foreachBatch(process), run.checkpoint)
+    _run(spark, prepared.writeStream.outputMode("append").foreachBatch(process), run.checkpoint, run)
     return _read_committed_batches(spark, out_path, stale_schema())
 
 

@@ -43,6 +43,12 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return df.join(k, df[key].eqNullSafe(k["_k"]), "left_semi")
 
 
+def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once under the state folder and read it back, so later steps reuse it."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _cities(winners: DataFrame, restaurants: DataFrame) -> DataFrame:
     """order_id and the city of the winner's restaurant (NULL if unmatched)."""
     return winners.select("order_id", "restaurant_id").join(
@@ -67,7 +73,8 @@ def process_order_batch(
     """
     winners_path = f"{state_dir.rstrip('/')}/{WINNERS}"
     counts_path = f"{state_dir.rstrip('/')}/{COUNTS}"
-    batch_winners = dedup_orders(select_orders(raw_orders))
+    staging = f"{state_dir.rstrip('/')}/_batches/batch={batch_number}"
+    batch_winners = _staged(spark, dedup_orders(select_orders(raw_orders)), f"{staging}/batch_winners")
     touched = [
         r[0] for r in batch_winners.select(bucket_of("order_id", buckets)).distinct().collect()
     ]
@@ -77,8 +84,8 @@ def process_order_batch(
         old = None
         new = batch_winners
     else:
-        old = _null_safe_semi(previous, batch_winners, "order_id")
-        new = dedup_orders(old.unionByName(batch_winners))
+        old = _staged(spark, _null_safe_semi(previous, batch_winners, "order_id"), f"{staging}/old_winners")
+        new = _staged(spark, dedup_orders(old.unionByName(batch_winners)), f"{staging}/new_winners")
 
     # Orders whose winning record changed (or is new), with the old and new city.
     new_rec = new.select("order_id", F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"]).alias("_rec"))

@@ -296,6 +296,17 @@ def city_counts(restaurants: DataFrame) -> LiveCount:
     return LiveCount(["city"], prepare=lookup)
 
 
+def live_city_counts(spark: SparkSession, run: StreamRun, restaurants: DataFrame) -> DataFrame:
+    """Live orders per master city, against a snapshot of ``restaurants`` taken when the run starts.
+
+    The counts move by deltas, which is only consistent with one fixed
+    master, and a snapshot also spares every micro-batch from re-cleaning it.
+    """
+    path = f"{run.output.rstrip('/')}/restaurants_snapshot"
+    restaurants.select("restaurant_id", "city").write.mode("overwrite").parquet(path)
+    return ingest_latest(spark, run, report=city_counts(spark.read.parquet(path)))
+
+
 def _hours(rows: DataFrame) -> DataFrame:
     hours = rows.where(F.col("order_id").isNotNull()).select(
         "order_id", F.hour(parse_order_time("order_time")).alias("order_hour")

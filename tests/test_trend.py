@@ -58,6 +58,7 @@ def test_hourly_trend_jobs_match_numpy(spark, scale):
         (insights.hourly_trend, None),
         (insights.hourly_trend_by_city, "city"),
         (insights.hourly_trend_by_restaurant, "restaurant_id"),
+        (insights.hourly_trend_by_cuisine, "cuisine"),
     ]:
         got = job(spark, folder).toPandas()
         assert got["order_hour"].notna().all()

@@ -451,3 +451,37 @@ SELECT CAST(floor({number_sql("distance_km")}) AS DOUBLE) AS distance_band, coun
                 THEN delivery_duration_minutes / {number_sql("distance_km")} END) AS avg_minutes_per_km
 FROM clean_orders WHERE order_id IS NOT NULL GROUP BY 1"""
 )
+
+
+def customer_rating_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per restaurant_id of the orders: rated orders, their mean customer_rating, and the gap to the master rating.
+
+    customer_rating follows the strict number rule and comes from each
+    order's winning row.  Ratings are averaged per restaurant on the order
+    side before the master lookup, so orders never shuffle for the join.
+    A positive gap means customers rate the restaurant above its listing.
+    """
+    orders, restaurants = _orders_with(spark, tables_dir, ["customer_rating"])
+    rated = orders.where(F.col("order_id").isNotNull()).withColumn("_stars", parse_number("customer_rating"))
+    per_restaurant = rated.groupBy("restaurant_id").agg(
+        F.count("_stars").alias("n_rated"), F.avg("_stars").alias("avg_customer_rating")
+    )
+    master = restaurants.select("restaurant_id", "restaurant_name", F.col("rating").alias("master_rating"))
+    joined = per_restaurant.join(master, "restaurant_id", "left")
+    return joined.select(
+        "restaurant_id", "restaurant_name", "master_rating", "n_rated", "avg_customer_rating",
+        (F.col("avg_customer_rating") - F.col("master_rating")).alias("rating_gap"),
+    )
+
+
+CUSTOMER_RATING_BY_RESTAURANT_SQL = (
+    clean_sql(("customer_rating",))
+    + f"""
+SELECT o.restaurant_id, r.restaurant_name, r.rating AS master_rating,
+       count({number_sql("o.customer_rating")}) AS n_rated,
+       avg({number_sql("o.customer_rating")}) AS avg_customer_rating,
+       avg({number_sql("o.customer_rating")}) - r.rating AS rating_gap
+FROM clean_orders o LEFT JOIN clean_restaurants r ON o.restaurant_id = r.restaurant_id
+WHERE o.order_id IS NOT NULL
+GROUP BY o.restaurant_id, r.restaurant_name, r.rating"""
+)

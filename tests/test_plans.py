@@ -106,3 +106,16 @@ def test_byte_size_settings():
     assert [R.byte_size(x) for x in ["10485760", "10485760b", "10m", "10MB", "-1", "1g"]] == [
         10485760, 10485760, 10485760, 10485760, -1, 1 << 30,
     ]
+
+
+def test_quarantine_broadcasts_the_written_unknown_ids(spark):
+    from tiffin.plans import quality
+    from tiffin.session import fresh_dir
+
+    folder = tables_dir("sf0.01")
+    orders = load_table(spark, folder, "food_orders")
+    path = fresh_dir(spark, "test", "unknown_ids")
+    quality.unknown_restaurant_ids(orders, load_table(spark, folder, "restaurant_master")).write.parquet(path)
+    plan = _plan(quality.bad_order_rows(orders, spark.read.parquet(path)))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning(restaurant_id" not in plan

@@ -78,7 +78,9 @@ def test_quarantine_reasons(spark):
     ]
     orders = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], ", ".join(f"{c} string" for c in cols))
     restaurants = spark.createDataFrame([("r1",)], "restaurant_id string")
-    got = sorted(((r["order_id"], r["reason"], r["raw_value"]) for r in quality.bad_order_rows(orders, restaurants).collect()), key=str)
+    unknown = quality.unknown_restaurant_ids(orders, restaurants)
+    assert sorted(r["restaurant_id"] for r in unknown.collect()) == [" r1", "r9"]
+    got = sorted(((r["order_id"], r["reason"], r["raw_value"]) for r in quality.bad_order_rows(orders, unknown).collect()), key=str)
     assert got == sorted([
         (None, "null_order_id", None),
         (None, "bad_order_time", "2025-02-30 10:00:00"),

@@ -175,15 +175,26 @@ def _write_quarantine(spark: SparkSession, rejects: DataFrame, name: str) -> Dat
     return spark.read.parquet(path)
 
 
-def bad_order_rows(raw_orders: DataFrame, raw_restaurants: DataFrame) -> DataFrame:
+def unknown_restaurant_ids(raw_orders: DataFrame, raw_restaurants: DataFrame) -> DataFrame:
+    """Restaurant id texts that orders use and no master row has (blank ids excluded).
+
+    Both sides are reduced to distinct ids map-side first, so this compares
+    two id sets, never the order rows themselves.
+    """
+    used = raw_orders.select("restaurant_id").where(~is_blank("restaurant_id")).distinct()
+    listed = raw_restaurants.select("restaurant_id").distinct()
+    return used.join(listed, "restaurant_id", "left_anti")
+
+
+def bad_order_rows(raw_orders: DataFrame, unknown_ids: DataFrame) -> DataFrame:
     """One row per raw order row and failed check: order_id, reason, raw_value.
 
-    NULL or blank text is missing, not bad.  The restaurant check joins the
-    distinct master ids; the optimizer broadcasts them only when they are
-    small enough, and otherwise splits hot restaurant partitions.
+    NULL or blank text is missing, not bad.  ``unknown_ids`` (from
+    ``unknown_restaurant_ids``) is joined to the order rows; written out first,
+    its real size lets the planner broadcast it when small, and otherwise the
+    join splits hot restaurant partitions.
     """
-    master_ids = raw_restaurants.select("restaurant_id").distinct().withColumn("_known", F.lit(True))
-    rows = raw_orders.join(master_ids, "restaurant_id", "left")
+    rows = raw_orders.join(unknown_ids.withColumn("_unknown", F.lit(True)), "restaurant_id", "left")
     flags = [
         _flag("null_order_id", F.col("order_id").isNull(), F.lit(None)),
         _flag("bad_order_time", _present("order_time") & parse_order_time("order_time").isNull(), F.col("order_time")),
@@ -193,7 +204,7 @@ def bad_order_rows(raw_orders: DataFrame, raw_restaurants: DataFrame) -> DataFra
             _present("delivery_duration_minutes") & parse_number("delivery_duration_minutes").isNull(),
             F.col("delivery_duration_minutes"),
         ),
-        _flag("unknown_restaurant", _present("restaurant_id") & F.col("_known").isNull(), F.col("restaurant_id")),
+        _flag("unknown_restaurant", _present("restaurant_id") & F.col("_unknown").isNotNull(), F.col("restaurant_id")),
     ]
     return _explode_flags(rows, "order_id", flags)
 
@@ -213,8 +224,11 @@ def bad_restaurant_rows(raw: DataFrame) -> DataFrame:
 
 def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected order checks to the quarantine table and return it."""
-    rejects = bad_order_rows(load_table(spark, tables_dir, FOOD_ORDERS), load_table(spark, tables_dir, RESTAURANT_MASTER))
-    return _write_quarantine(spark, rejects, "orders")
+    orders = load_table(spark, tables_dir, FOOD_ORDERS)
+    unknown = unknown_restaurant_ids(orders, load_table(spark, tables_dir, RESTAURANT_MASTER))
+    unknown_path = work_dir(spark, "quarantine", "unknown_restaurant_ids")
+    unknown.write.mode("overwrite").parquet(unknown_path)
+    return _write_quarantine(spark, bad_order_rows(orders, spark.read.parquet(unknown_path)), "orders")
 
 
 def quarantine_bad_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:

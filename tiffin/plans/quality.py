@@ -53,21 +53,13 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     pair first; that partial aggregate is what shuffles, so a value repeated
     in a third of the rows costs one row per task.
     """
-    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     pairs = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(i).alias("position"),
-                F.col(f"`{c}`").cast("string").alias("value"),
-                F.lit(c in text).alias("is_text"),
-            )
-            for i, c in enumerate(df.columns)
-        ]
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns]
     )
     long = df.select(F.explode(pairs).alias("p")).select("p.*")
-    per_value = long.groupBy("column_name", "position", "value", "is_text").agg(F.count(F.lit(1)).alias("n"))
-    blank = F.col("is_text") & F.col("value").isNotNull() & is_blank("value")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    blank = F.col("column_name").isin(text) & F.col("value").isNotNull() & is_blank("value")
     stats = per_value.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, enrichment, rollups, ranking and trends."""

@@ -163,3 +163,55 @@ SELECT order_id, placed_at, completed_at, (epoch_us(completed_at) - epoch_us(pla
   FROM (SELECT order_id, order_status, {time_sql("order_time")} AS t FROM order_events WHERE order_id IS NOT NULL)
   WHERE t IS NOT NULL GROUP BY order_id)
 WHERE placed_at IS NOT NULL AND completed_at IS NOT NULL"""
+
+
+def status_transitions(records: DataFrame, slices: DataFrame | None = None) -> DataFrame:
+    """Counts of consecutive status pairs (from_status, to_status) per order, by emit_seq.
+
+    ``slices`` is ``records`` range-partitioned by (order_id, emit_seq) with
+    the partition index in ``_p``, written out so the index is fixed.  The
+    previous record of a row is found inside its slice (a window over that
+    slice only) or, for a slice's first row, as the last record of the
+    order's previous slice, so an order with a great many records is spread
+    over many tasks.  An order's first record pairs with a NULL from_status.
+    """
+    rows = slices if slices is not None else records.withColumn("_p", F.lit(0))
+    w_local = Window.partitionBy("order_id", "_p").orderBy("emit_seq")
+    local = rows.withColumn("_prev", F.lag("order_status").over(w_local)).withColumn(
+        "_first", F.row_number().over(w_local) == 1
+    )
+    chunks = rows.groupBy("order_id", "_p").agg(F.max_by("order_status", "emit_seq").alias("_last"))
+    carry = chunks.withColumn(
+        "_carry", F.lag("_last").over(Window.partitionBy("order_id").orderBy("_p"))
+    ).select("order_id", "_p", "_carry")
+    joined = local.join(carry, ["order_id", "_p"], "left")
+    previous = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    pairs = joined.select(previous.alias("from_status"), F.col("order_status").alias("to_status"))
+    return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def feed_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How feed orders move through statuses: consecutive status pairs by emit_seq, counted.
+
+    Repeated deliveries (same emit_seq) count once; records without an order
+    id are left out.
+    """
+    from tiffin.session import work_dir
+
+    events = load_table(spark, tables_dir, ORDER_EVENTS)
+    records = events.where(F.col("order_id").isNotNull()).select("order_id", "emit_seq", "order_status").dropDuplicates(
+        ["emit_seq"]
+    )
+    partitions = spark.sparkContext.defaultParallelism
+    path = work_dir(spark, "feed_status_transitions", "slices")
+    records.repartitionByRange(partitions, "order_id", "emit_seq").withColumn(
+        "_p", F.spark_partition_id()
+    ).write.mode("overwrite").parquet(path)
+    return status_transitions(records, spark.read.parquet(path))
+
+
+FEED_STATUS_TRANSITIONS_SQL = """
+SELECT from_status, to_status, count(*) AS transitions FROM (
+  SELECT lag(order_status) OVER (PARTITION BY order_id ORDER BY emit_seq) AS from_status, order_status AS to_status
+  FROM (SELECT DISTINCT order_id, emit_seq, order_status FROM order_events WHERE order_id IS NOT NULL))
+GROUP BY from_status, to_status"""

@@ -92,7 +92,14 @@ def test_batch_job_writes_nine_outputs(spark):
     out = fresh_dir(spark, "test", "batch")
     from tiffin.sources.tables import load_table
 
-    detail = batch.run_batch(spark, load_table(spark, folder, "restaurant_master"), load_table(spark, folder, "food_orders"), out)
+    counts: dict = {}
+    detail = batch.run_batch(
+        spark, load_table(spark, folder, "restaurant_master"), load_table(spark, folder, "food_orders"), out, counts
+    )
+    assert counts == {
+        "restaurant_master": load_table(spark, folder, "restaurant_master").count(),
+        "food_orders": load_table(spark, folder, "food_orders").count(),
+    }
     names = sorted(os.listdir(_local(out)))
     for name in list(batch.REPORT_SCHEMAS) + [batch.DETAIL_FOLDER]:
         assert name in names

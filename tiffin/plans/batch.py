@@ -13,7 +13,8 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,20 +60,36 @@ REPORT_SCHEMAS = {
 }
 
 
-def run_batch(spark: SparkSession, restaurants_raw: DataFrame, orders_raw: DataFrame, output_dir: str) -> DataFrame:
+def run_batch(
+    spark: SparkSession,
+    restaurants_raw: DataFrame,
+    orders_raw: DataFrame,
+    output_dir: str,
+    raw_counts: dict | None = None,
+) -> DataFrame:
     """Clean, join, export and report; returns the detail rows (backed by the written table).
 
     Columns are bound by name, so extra or reordered input columns are fine.
     Writes ``output_dir``/joined_food_orders (CSV parts with a header) and one
-    folder per report holding a single sorted CSV file.
+    folder per report holding a single sorted CSV file.  The raw row counts of
+    both inputs are observed while the detail table is written (no extra pass
+    over the inputs), logged, and stored in ``raw_counts`` if given.
     """
-    n_restaurants = restaurants_raw.count()
-    n_orders = orders_raw.count()
-    log.info("raw rows: restaurants=%d orders=%d", n_restaurants, n_orders)
+    seen_restaurants = Observation("raw_restaurants")
+    seen_orders = Observation("raw_orders")
+    restaurants_raw = restaurants_raw.observe(seen_restaurants, F.count(F.lit(1)).alias("rows"))
+    orders_raw = orders_raw.observe(seen_orders, F.count(F.lit(1)).alias("rows"))
 
     detail = build_detail(clean_orders(orders_raw), clean_restaurants(restaurants_raw))
     table = f"{output_dir.rstrip('/')}/{DETAIL_TABLE_FOLDER}"
     detail.write.mode("overwrite").parquet(table)
+    counts = {
+        "restaurant_master": _observed_rows(seen_restaurants, restaurants_raw),
+        "food_orders": _observed_rows(seen_orders, orders_raw),
+    }
+    log.info("raw rows: restaurants=%d orders=%d", counts["restaurant_master"], counts["food_orders"])
+    if raw_counts is not None:
+        raw_counts.update(counts)
     detail = spark.read.parquet(table)
 
     writes = [lambda: write_csv_folder(detail, f"{output_dir.rstrip('/')}/{DETAIL_FOLDER}")]
@@ -83,6 +100,18 @@ def run_batch(spark: SparkSession, restaurants_raw: DataFrame, orders_raw: DataF
     return detail
 
 
+def _observed_rows(observation: Observation, df: DataFrame) -> int:
+    """The observed row count; an explicit count if nothing was observed.
+
+    Adaptive execution removes a plan branch over an empty input, metrics
+    node included, so an empty input leaves no observation behind.
+    """
+    try:
+        return int(observation.get["rows"])
+    except Py4JJavaError:
+        return df.count()
+
+
 def run_concurrently(actions: list, max_workers: int = 9) -> None:
     """Run independent Spark actions as concurrent jobs; re-raise the first failure.
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tiffin.operators import reports as R
 from tiffin.operators.ranking import top_k, without_placeholder
 from tiffin.operators.trend import polynomial_trend
-from tiffin.plans.batch import load_saved_report, process_food_orders
+from tiffin.plans.batch import load_saved_report, run_batch
 from tiffin.session import work_dir
+from tiffin.sources.tables import FOOD_ORDERS, RESTAURANT_MASTER, load_table
 
 PANEL_COLUMNS = ["panel", "rank", "label", "total_orders", "value"]
 TUPLE_KEYS = ["restaurant_name", "city", "cuisine", "rating"]
@@ -69,9 +70,14 @@ def dashboard_panels(by_city: DataFrame, by_cuisine: DataFrame, top_restaurants:
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the batch job, then build every dashboard panel from its saved reports."""
-    process_food_orders(spark, tables_dir)
-    output_dir = work_dir(spark, "process_food_orders")
+    """Run the batch job into the dashboard's own folder, then build every panel from its saved reports."""
+    output_dir = work_dir(spark, "dashboard_refresh", "reports")
+    run_batch(
+        spark,
+        load_table(spark, tables_dir, RESTAURANT_MASTER),
+        load_table(spark, tables_dir, FOOD_ORDERS),
+        output_dir,
+    )
     return dashboard_panels(
         load_saved_report(spark, output_dir, "orders_by_city"),
         load_saved_report(spark, output_dir, "orders_by_cuisine"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.parsing import parse_number, strip_text
 from tiffin.operators import reports as R
 from tiffin.plans.inputs import clean_sql, cleaned_inputs, number_sql, with_clean
-from tiffin.session import work_dir
+from tiffin.session import fresh_dir, work_dir
 from tiffin.sources.csv import write_report
 
 
@@ -24,11 +24,13 @@ def _written(spark: SparkSession, name: str, tables_dir: str) -> DataFrame:
 
     The Parquet copy in the shared folder is what the caller gets back: it is
     lossless (CSV cannot tell empty text from NULL) and it cuts the lineage,
-    so reading the result never reruns the cleaning.
+    so reading the result never reruns the cleaning.  It goes to a new folder
+    per call, so a later run never pulls files from under an earlier result;
+    the CSV report itself is replaced in place.
     """
     inputs = cleaned_inputs(spark, tables_dir)
     report, order_by = R.batch_report(name, inputs.orders, inputs.restaurants)
-    table = work_dir(spark, "report_tables", name)
+    table = fresh_dir(spark, "report_tables", name)
     report.write.mode("overwrite").parquet(table)
     report = spark.read.parquet(table)
     write_report(report, work_dir(spark, "reports", name), order_by)

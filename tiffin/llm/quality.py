@@ -1,0 +1,218 @@
+"""Quality rules for texts: plain counts, and how unusual a text is for its language."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tiffin.llm.text_arrays import SPACE, Texts, gram_hash, mix, running_hash, slices, span_hash, words
+from tiffin.session import fresh_dir
+
+# Letters of the model: white space 0, a-z 1 to 26, A-Z 27, digits 28, other ASCII 29, and bytes of other characters 30 and 31.
+LETTERS = 32
+ORDER = 4
+_LETTER = np.full(256, 29, np.uint32)
+_LETTER[SPACE] = 0
+_LETTER[ord("a") : ord("z") + 1] = np.arange(1, 27)
+_LETTER[ord("A") : ord("Z") + 1] = 27
+_LETTER[ord("0") : ord("9") + 1] = 28
+_LETTER[128:] = 30 + np.arange(128) % 2
+
+_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+# How many spreads a text's mean surprise may lie from its language's median.
+WIDTH = 6.0
+
+
+def gram_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all runs of four letters within a text, and the text of each."""
+    letters = _LETTER[texts.data]
+    codes = letters[: max(0, len(letters) - ORDER + 1)].copy()
+    for n in range(1, ORDER):
+        codes = codes * np.uint32(LETTERS) + letters[n : n + len(codes)]
+    owners = np.repeat(np.arange(len(texts)), np.diff(texts.bounds))
+    inside = owners[: len(codes)] == owners[len(letters) - len(codes) :]
+    return codes[inside], owners[: len(codes)][inside]
+
+
+def count_grams(documents: DataFrame) -> DataFrame:
+    """(lang, gram, found) over all texts: at most 32**4 rows per language, added up in each task before they move."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            langs = batch.column("lang").fill_null("").to_pylist()
+            for texts in slices(batch.column("text")):
+                codes, owners = gram_codes(texts)
+                names, number = np.unique(langs[texts.first_row : texts.first_row + len(texts)], return_inverse=True)
+                for n, name in enumerate(names.tolist()):
+                    totals.setdefault(name, np.zeros(LETTERS**ORDER, np.int64))
+                    totals[name] += np.bincount(codes[number[owners] == n], minlength=LETTERS**ORDER)
+        for name, total in totals.items():
+            seen = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])], ["lang", "gram", "found"])
+
+    return documents.select("lang", "text").mapInArrow(count, "lang string, gram long, found long").groupBy("lang", "gram").agg(F.sum("found").alias("found"))
+
+
+@dataclass
+class KneserNey:
+    """Interpolated modified Kneser-Ney surprise (negative log probability) of the counted grams, in arrays sorted by gram.
+
+    A gram that was never counted takes the surprise of the lower orders, kept for its last three letters.
+    """
+
+    grams: np.ndarray
+    surprise: np.ndarray
+    unseen: np.ndarray
+
+    @classmethod
+    def fit(cls, grams: np.ndarray, found: np.ndarray) -> KneserNey:
+        order = np.argsort(grams)
+        grams, found = grams[order], found[order]
+        counts = np.zeros(LETTERS**ORDER)
+        counts[grams] = found
+        levels = [counts.reshape(-1, LETTERS)]
+        for n in range(1, ORDER):  # lower orders count the different letters seen before a gram
+            kinds = (levels[-1].reshape(LETTERS, -1) > 0).sum(0).astype(float)
+            levels.append(kinds.reshape(-1, LETTERS))
+        chance = np.full(LETTERS, 1 / LETTERS)
+        lower = chance
+        for level in reversed(levels):
+            lower, chance = chance, cls._interpolate(level, chance)
+        unseen = lower.reshape(-1)
+        back = cls._left_over(levels[0])
+        unknown = -np.log(np.maximum(back[:, None] * unseen.reshape(-1, LETTERS)[np.arange(len(back)) % (len(unseen) // LETTERS)], 1e-12)).ravel()
+        return cls(grams, -np.log(chance.ravel()[grams]).astype(np.float32), unknown.astype(np.float32))
+
+    @staticmethod
+    def _discounts(level: np.ndarray) -> np.ndarray:
+        """What is taken off counts of 0, 1, 2 and more, from the numbers of grams seen one to four times."""
+        once, twice, thrice, four = (max(1, int((level == n).sum())) for n in range(1, 5))
+        share = once / (once + 2 * twice)
+        return np.clip([0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
+
+    @classmethod
+    def _left_over(cls, level: np.ndarray) -> np.ndarray:
+        """The share of each context that discounting leaves to the lower order; all of it for a new context."""
+        off = cls._discounts(level)[np.minimum(level, 3).astype(int)]
+        total = level.sum(1)
+        return np.where(total > 0, off.sum(1) / np.maximum(total, 1), 1.0)
+
+    @classmethod
+    def _interpolate(cls, level: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        off = cls._discounts(level)[np.minimum(level, 3).astype(int)]
+        lower = lower.reshape(-1, LETTERS)
+        below = lower[np.arange(len(level)) % len(lower)]
+        return (level - off) / np.maximum(level.sum(1), 1)[:, None] + cls._left_over(level)[:, None] * below
+
+    def table(self) -> np.ndarray:
+        """The surprise of every possible gram, for a task that looks up very many."""
+        values = self.unseen.copy()
+        values[self.grams] = self.surprise
+        return values
+
+
+def _repeats(owners: np.ndarray, hashes: np.ndarray, later_only: bool) -> np.ndarray:
+    """Which items equal another item of the same text; of equal ones, the first doesn't count if ``later_only``."""
+    keys = mix(hashes + mix(owners.astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(keys, kind="stable")
+    same = keys[order[1:]] == keys[order[:-1]]
+    found = np.zeros(len(keys), bool)
+    found[order[1:][same]] = True
+    if not later_only:
+        found[order[:-1][same]] = True
+    return found
+
+
+def text_counts(texts: Texts) -> dict[str, np.ndarray]:
+    """Per text: words, characters in words, symbols, repeated lines, and words in repeated three-word windows."""
+    data, bounds, rows = texts.data, texts.bounds, len(texts)
+    within = lambda marked: np.diff(np.concatenate([[0], np.cumsum(marked)])[bounds])
+    found = words(texts)
+    owners = np.repeat(np.arange(rows), np.diff(found.bounds))
+    windows = gram_hash(found.hashes, 3)
+    inside = np.flatnonzero(owners[: len(windows)] == owners[len(owners) - len(windows) :])
+    again = inside[_repeats(owners[inside], windows[inside], later_only=False)]
+    covered = np.zeros(len(owners), bool)
+    for n in range(3):
+        covered[again + n] = True
+
+    starts = np.unique(np.concatenate([bounds[:-1], np.flatnonzero(data == 0x0A) + 1]))
+    starts = starts[starts < len(data)]
+    ends = np.append(starts[1:], len(data))
+    ends = ends - ((data[ends - 1] == 0x0A) if len(ends) else 0)
+    filled = np.searchsorted(found.starts, ends) > np.searchsorted(found.starts, starts)
+    starts, ends = starts[filled], ends[filled]
+    lines = np.searchsorted(bounds, starts, "right") - 1
+    repeated = _repeats(lines, span_hash(running_hash(data), starts, ends), later_only=True)
+    return {
+        "n_words": np.diff(found.bounds),
+        "word_chars": within(~SPACE[data] & ((data & 0xC0) != 0x80)),
+        "n_symbols": within(_SYMBOL[data]),
+        "n_dup_lines": np.bincount(lines[repeated], minlength=rows),
+        "n_repeat_words": np.bincount(owners[covered], minlength=rows),
+    }
+
+
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+
+
+def measure(documents: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
+    """(doc_id, lang, counts, surprise): the mean surprise of a text's letters in its language; null below four letters."""
+    shared = documents.sparkSession.sparkContext.broadcast(models)  # at most 12 MB per language
+    key = documents.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = {lang: model.table() for lang, model in shared.value.items()}
+        for batch in batches:
+            lang = batch.column("lang").fill_null("")
+            for texts in slices(batch.column("text")):
+                here = lang.slice(texts.first_row, len(texts))
+                codes, owners = gram_codes(texts)
+                values = np.zeros(len(codes))
+                names, number = np.unique(here.to_pylist(), return_inverse=True)
+                for n, name in enumerate(names.tolist()):
+                    own = number[owners] == n
+                    values[own] = tables[name][codes[own]] if name in tables else 0
+                size = np.bincount(owners, minlength=len(texts))
+                mean = np.bincount(owners, values, minlength=len(texts)) / np.maximum(size, 1)
+                counts = text_counts(texts)
+                columns = [batch.column("doc_id").slice(texts.first_row, len(texts)), here, *(pa.array(c.astype(np.int64)) for c in counts.values()), pa.array(mean, mask=size == 0)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *counts, "surprise"])
+
+    return documents.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {key}, lang string, {COUNTS}, surprise double")
+
+
+def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
+    """Per document: the counts, its perplexity, ``base_failed`` and ``kept``.
+
+    Fewer than 50 words, or more than half of them in repeated three-word windows, fail at once. Of the others, a text
+    is rejected if its perplexity lies outside its language's band: ``width`` spreads around the median of the log, where
+    a spread is the distance between the quartiles over 1.35. The model is counted over all texts, by language; a null
+    language is one of its own. Null and empty texts have no words. Repeated rows count each.
+    """
+    spark = documents.sparkSession
+    models = {lang: KneserNey.fit(rows["gram"].to_numpy(), rows["found"].to_numpy()) for lang, rows in count_grams(documents).toPandas().groupby("lang")}
+    path = fresh_dir(spark, "text-quality")
+    measured = measure(documents, models)
+    measured.write.parquet(path)
+    measured = spark.read.schema(measured.schema).parquet(path).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
+
+    quarters = F.percentile_approx("surprise", [0.25, 0.5, 0.75], 10_000)
+    bands = measured.filter("NOT base_failed").groupBy("lang").agg(quarters.alias("q"))
+    reach = F.lit(width) * F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.35, F.lit(0.02))
+    bands = bands.select("lang", (F.col("q")[1] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
+    usual = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
+    return measured.join(bands, "lang", "left").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & usual).alias("kept"), F.exp("surprise").alias("perplexity")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality verdict on each document."""
+    return judge_quality(spark.read.parquet(f"{tables_dir}/documents.parquet"))

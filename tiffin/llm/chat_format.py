@@ -33,6 +33,16 @@ def unescape(text: str) -> str:
     return re.sub(r"([<\[])\\(\\*)" + _CONTROL_REST, r"\1\2", text)
 
 
+# Conversations encoded at a time; an encoding takes some hundred bytes per token.
+AT_ONCE = 200
+
+
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), AT_ONCE):
+            yield batch.iloc[start : start + AT_ONCE].reset_index(drop=True)
+
+
 def chat_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer with the three turn marks as tokens of their own, so that no token spans a mark and a text."""
     tokenizer = Tokenizer.from_str(definition)
@@ -76,7 +86,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str) -> DataF
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = chat_tokenizer(definition.value)
-        for batch in batches:
+        for batch in _portions(batches):
             rendered = [render([(t["role"], t["text"]) for t in turns]) for turns in batch["turns"]]
             encoded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
             yield pd.DataFrame({
@@ -108,7 +118,7 @@ def example_digests(examples: DataFrame, tokenizer_file: str) -> DataFrame:
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = chat_tokenizer(definition.value)
         sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for batch in batches:
+        for batch in _portions(batches):
             turns = [read_turns(text) for text in batch["text"]]
             losses = [read_loss_text(tokenizer, ids, mask) for ids, mask in zip(batch["input_ids"], batch["loss_mask"])]
             yield pd.DataFrame({

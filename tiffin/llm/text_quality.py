@@ -208,7 +208,8 @@ def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
     reach = F.lit(width) * F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.35, F.lit(0.02))
     bands = bands.select("lang", (F.col("q")[1] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
     usual = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
-    return measured.join(bands, "lang", "left").select(
+    # One small row per language, of which each has a model on the driver already.
+    return measured.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & usual).alias("kept"), F.exp("surprise").alias("perplexity")
     )
 

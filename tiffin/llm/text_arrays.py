@@ -67,7 +67,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, kept for the worker's next batches."""
     global _powers
     if len(_powers[0]) <= n:
-        size, out = max(n + 1, SLICE_BYTES + 4096), []
+        size, out = max(n + 1, min(2 * n, SLICE_BYTES + 4096)), []
         for base in (_BASE, pow(_BASE, -1, 2**64)):
             values = np.full(size, base, np.uint64)
             values[0] = 1

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.text_arrays import Texts, Words, mix, ranges, slices, words
+from tiffin.llm.text_arrays import SLICE_BYTES, Texts, Words, mix, ranges, slices, words
 
 # Most labelled documents that a model is fitted on; more are sampled evenly.
 TRAINING_DOCUMENTS = 8000
@@ -24,9 +24,9 @@ _PATTERNS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 _PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() and chr(b) not in " \t\n\x0b\x0c\r" for b in range(256)])
 
 
-def plain_letters(column: pa.Array) -> Iterator[Texts]:
+def plain_letters(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
     """Texts in lower case, without punctuation, and with single spaced letters pushed together: ``i.d i o-t`` reads ``idiot``."""
-    for texts in slices(pc.utf8_lower(column.cast(pa.large_string()))):
+    for texts in slices(pc.utf8_lower(column.cast(pa.large_string())), limit):
         for _ in range(2):
             drop = _PUNCTUATION[texts.data]
             if not drop.any():
@@ -61,10 +61,10 @@ class SubsequenceFeatures:
         for a, b in _PATTERNS:
             at = np.flatnonzero(rest > b)
             code = (letters[at] * np.uint64(512) + letters[at + a]) * np.uint64(512) + letters[at + b]
-            parts.append((owner[at], (mix(code) % np.uint64(FEATURES)).astype(np.int64), np.full(len(at), DECAY ** (b - 2))))
+            parts.append((owner[at].astype(np.int32), (mix(code) % np.uint64(FEATURES)).astype(np.int32), np.full(len(at), DECAY ** (b - 2), np.float32)))
         word, feature, weight = (np.concatenate(p) for p in zip(*parts))
         norm = np.sqrt(np.bincount(word, weight**2, minlength=len(sizes)))
-        return cls(word, feature, weight / np.maximum(norm, 1e-9)[word], len(sizes))
+        return cls(word, feature, weight / np.maximum(norm, 1e-9).astype(np.float32)[word], len(sizes))
 
     def dot(self, table: np.ndarray) -> np.ndarray:
         """Each word's product with one vector of features."""
@@ -105,13 +105,16 @@ def _word_margins(data: np.ndarray, found: Words, table: np.ndarray, offset: flo
 
 
 def _svm(points: np.ndarray, sign: np.ndarray, weight: np.ndarray, rounds: int = 300) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton steps on the violating points."""
-    points = np.hstack([points, np.ones((len(points), 1))])
+    """A linear support vector machine with squared hinge loss, by Newton steps on the violating points. The last column is 1."""
     plane = np.zeros(points.shape[1])
     for _ in range(rounds):
-        active = sign * (points @ plane) < 1
-        near, pull = points[active], weight[active]
-        new = np.linalg.solve(near.T @ (near * pull[:, None]) + 1e-2 * np.eye(len(plane)), near.T @ (pull * sign[active]))
+        square, pulled = 1e-2 * np.eye(len(plane)), np.zeros(len(plane))
+        for at in range(0, len(points), 2000):
+            block, side, pull = points[at : at + 2000].astype(float), sign[at : at + 2000], weight[at : at + 2000]
+            pull = pull * (side * (block @ plane) < 1)
+            square += block.T @ (block * pull[:, None])
+            pulled += block.T @ (pull * side)
+        new = np.linalg.solve(square, pulled)
         if np.allclose(new, plane, atol=1e-6):
             break
         plane = new
@@ -139,18 +142,26 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityM
     """
     label = np.array(toxic, np.int64)
     half = np.random.default_rng(seed).permutation(len(label)) % 2 == 0
-    everything = [t for t in plain_letters(pa.array(texts, pa.string()))]
-    data = np.concatenate([t.data for t in everything] or [np.zeros(0, np.uint8)])
-    bounds = np.concatenate([[0], *(t.bounds[1:] + shift for t, shift in zip(everything, np.cumsum([0, *(len(t.data) for t in everything)])))])
-    whole = Texts(0, data, bounds.astype(np.int64))
-    found = words(whole)
-    owner = np.repeat(np.arange(len(label)), np.diff(found.bounds))
-    codes, unique = pd.factorize(found.hashes)
-    pairs = np.unique(codes * len(label) + owner)  # a word counts once per text
-    word, text = pairs // max(1, len(label)), pairs % max(1, len(label))
-    learned = half[text]
-    bad = np.bincount(word[learned], label[text[learned]], minlength=len(unique))
-    good = np.bincount(word[learned], 1 - label[text[learned]], minlength=len(unique))
+    parts = []
+    for at in range(0, len(texts), 500):
+        parts += (Texts(part.first_row + at, part.data, part.bounds) for part in plain_letters(pa.array(texts[at : at + 500], pa.string()), SLICE_BYTES // 8))
+    data = np.concatenate([part.data for part in parts] or [np.zeros(0, np.uint8)])
+    tallies, shift = [np.zeros((5, 0), np.int64)], 0
+    for part in parts:
+        found = words(part)
+        owner = part.first_row + np.repeat(np.arange(len(part)), np.diff(found.bounds))
+        _, once = np.unique(mix(found.hashes + mix(owner.astype(np.uint64) + np.uint64(1))), return_index=True)  # a word counts once per text
+        codes, unique = pd.factorize(found.hashes[once])
+        first = np.zeros(len(unique), np.int64)
+        first[codes[::-1]] = once[::-1]
+        bad, good = (np.bincount(codes, half[owner[once]] & (label[owner[once]] == kind), minlength=len(unique)) for kind in (1, 0))
+        tallies.append(np.stack([unique.view(np.int64), bad.astype(np.int64), good.astype(np.int64), found.starts[first] + shift, found.ends[first] + shift]))
+        shift += len(part.data)
+    hashes, bad, good, starts, ends = np.concatenate(tallies, 1)
+    codes, unique = pd.factorize(hashes)
+    bad, good = (np.bincount(codes, found, minlength=len(unique)) for found in (bad, good))
+    first = np.zeros(len(unique), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
     insult = np.flatnonzero((bad >= 3) & (bad >= 4 * good))
     usual = np.flatnonzero((good > 0) & (bad < 2 * good))
     prior = np.array([np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)), 0, 0, 0])
@@ -159,24 +170,25 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityM
 
     rng = np.random.default_rng(seed)
     usual = rng.choice(usual, min(len(usual), 20_000), replace=False)
-    first = np.zeros(len(unique), np.int64)
-    first[codes[::-1]] = np.arange(len(codes))[::-1]
     marks = np.concatenate([insult[np.argsort(-bad[insult])][: LANDMARKS // 2], usual[: LANDMARKS // 2]])
     sample = np.concatenate([insult, usual])
-    span = lambda chosen: (found.starts[first[chosen]], found.ends[first[chosen]])
+    span = lambda chosen: (starts[first[chosen]], ends[first[chosen]])
     landmarks, points = SubsequenceFeatures.of(data, *span(marks)), SubsequenceFeatures.of(data, *span(sample))
-    vectors = [landmarks.vector(n) for n in range(len(marks))]
-    among = np.stack([landmarks.dot(v) for v in vectors], 1)
+    among, near = np.empty((len(marks), len(marks))), np.ones((len(sample), len(marks) + 1), np.float32)
+    for n in range(len(marks)):
+        vector = landmarks.vector(n)
+        among[:, n], near[:, n] = landmarks.dot(vector), points.dot(vector)
     values, basis = np.linalg.eigh(among)
     root = basis[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    near = np.stack([points.dot(v) for v in vectors], 1) @ root
+    root = np.block([[root, np.zeros((len(root), 1))], [np.zeros((1, root.shape[1])), np.ones((1, 1))]])
+    near = near @ root.astype(np.float32)
     sign = np.where(np.arange(len(sample)) < len(insult), 1.0, -1.0)
     plane = _svm(near, sign, np.where(sign > 0, len(usual) / len(insult) / 4, 1.0))
     table = np.zeros(FEATURES)
-    for share, vector in zip(root @ plane[:-1], vectors):
-        table += share * vector
+    for n, share in enumerate((root @ plane)[:-1]):
+        table += share * landmarks.vector(n)
     model = ToxicityModel(table.astype(np.float32), float(plane[-1]), prior)
-    model.decision = _logistic(model.evidence(whole)[~half], label[~half])
+    model.decision = _logistic(np.concatenate([model.evidence(part) for part in parts])[~half], label[~half])
     return model
 
 
@@ -191,14 +203,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with ``toxicity``: the chance from 0 to 1 that the text is toxic. Null texts are empty; a column of that name is replaced."""
     documents = documents.drop("toxicity")
     shared = documents.sparkSession.sparkContext.broadcast(model)  # 1 MB
-    schema = F.lit(0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [shared.value.scores(texts) for texts in plain_letters(batch.column("text"))]
             yield batch.append_column("toxicity", pa.array(np.concatenate([*scores, np.zeros(0)])))
 
-    return documents.mapInArrow(run, documents.withColumn("toxicity", schema).schema)
+    return documents.mapInArrow(run, documents.withColumn("toxicity", F.lit(0.0)).schema)
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

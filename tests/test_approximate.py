@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import duck_for, tables_dir
+from table_helpers import duck_for, tables_dir
 from tiffin.plans import reports
 from tiffin.plans.inputs import with_clean
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 from tiffin.__main__ import find_job, job_names, run
 from tiffin.plans import reports
 from tiffin.session import fresh_dir

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same, duck_for, tables_dir
+from table_helpers import assert_same, duck_for, tables_dir
 from pyspark.sql import functions as F
 
 from tiffin.plans import incremental as I

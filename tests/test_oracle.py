@@ -10,7 +10,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same, duck_for, tables_dir
+from table_helpers import assert_same, duck_for, tables_dir
 
 MODULES = [
     "tiffin.plans.reports",

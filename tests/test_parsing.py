@@ -98,3 +98,19 @@ def test_blank_rule(spark):
     rows = [(None,), ("",), ("  ",), ("\t\n",), (" a ",), ("0",)]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(is_blank("t")).collect()]
     assert got == [True, True, True, True, False, False]
+
+
+def test_order_times_are_utc_in_any_session(spark):
+    from pyspark.sql import functions as F
+
+    from tiffin.functions.parsing import parse_order_time
+    from tiffin.operators.enrich import add_time_parts
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([("2025-03-09 02:30:00",), ("2024-12-31T23:59:59.5",)], "t string")
+        parts = add_time_parts(rows.select(parse_order_time("t").alias("order_time"))).withColumn("s", F.unix_seconds("order_time")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.order_year, r.order_month, r.order_hour, r.s) for r in parts] == [(2025, 3, 2, 1741487400), (2024, 12, 23, 1735689599)]

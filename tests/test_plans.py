@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 from tiffin.operators import reports as R
 from tiffin.operators.enrich import enrich_orders
 from tiffin.operators.ranking import top_k, top_k_per_group

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 from tiffin.operators.clean import dedup_by_key
 from tiffin.plans import quality
 from tiffin.plans.inputs import cleaned_inputs

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 from tiffin.operators.reports import by_count_desc
 from tiffin.plans import batch
 from tiffin.session import fresh_dir

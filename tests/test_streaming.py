@@ -182,17 +182,28 @@ def test_stale_rows_split_a_hot_order(spark):
     ranged = df.repartitionByRange(16, "order_id", "_arr").withColumn("_p", F.spark_partition_id())
     ranged = spark.createDataFrame(ranged.collect(), ranged.schema)
     assert ranged.where("order_id = 'HOT'").select("_p").distinct().count() > 4
-    seen = spark.createDataFrame([("o1", 99), ("HOT", 5)], "order_id string, max_seq long")
-    stale, new_max = S.stale_rows(ranged, seen, 16)
+    stale = S.stale_rows(ranged)
     got = sorted((r["order_id"], r["emit_seq"], r["arrived_at"]) for r in stale.collect())
     pdf = pd.DataFrame(rows, columns=["source_file", "emit_seq", "order_id", "arr"])
-    prior = {"o1": 99, "HOT": 5}
     expected = []
     for r in pdf.itertuples():
         same = pdf[(pdf.order_id == r.order_id) & (pdf.arr < r.arr)]
-        best = max([prior.get(r.order_id, -1)] + same.emit_seq.tolist())
+        best = max([-1] + same.emit_seq.tolist())
         if best > r.emit_seq:
             expected.append((r.order_id, r.emit_seq, datetime.fromtimestamp(r.arr / 1e6, timezone.utc).replace(tzinfo=None)))
     assert [(o, s, a.replace(tzinfo=None)) for o, s, a in got] == sorted(expected)
-    maxes = {r["order_id"]: r["max_seq"] for r in new_max.collect()}
-    assert maxes["o1"] == 99 and maxes["HOT"] == int(pdf[pdf.order_id == "HOT"].emit_seq.max())
+
+
+def test_files_read_late_are_kept_in_any_order(spark):
+    # made-up feed events, one micro-batch each, the middle one hours behind the newest
+    from tiffin.session import fresh_dir
+
+    feed = fresh_dir(spark, "test", "feed")
+    schema = "emit_seq long, arrived_at timestamp"
+    for seq, hour in [(0, 12), (2, 18), (1, 9), (2, 18)]:
+        rows = [(seq, datetime(2026, 1, 5, hour))]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(feed)
+    run = S.StreamRun(feed, fresh_dir(spark, "test", "out"), fresh_dir(spark, "test", "check"))
+    found = S._append_to_files(spark, S.dedup_deliveries(stream), run)
+    assert sorted(r["emit_seq"] for r in found.collect()) == [0, 1, 2]

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 from tiffin.operators.trend import peak_per_group, polynomial_trend
 from tiffin.plans import insights
 

@@ -50,8 +50,8 @@ def parse_order_time(c: Column | str) -> Column:
 
     The layout is checked first, so only 'yyyy-MM-dd HH:mm:ss' (space or 'T',
     optional fraction) reaches the cast; the cast then rejects impossible
-    dates such as 2025-02-30 or hour 24.  Fields are read as written in the
-    session time zone (UTC in every job this package builds).
+    dates such as 2025-02-30 or hour 24.  Fields are read as UTC, whatever the
+    session's time zone is.
     """
     s = strip_text(c)
-    return F.when(s.rlike(TIME_LAYOUT_PATTERN), s.try_cast("timestamp"))
+    return F.when(s.rlike(TIME_LAYOUT_PATTERN), F.concat(s, F.lit("Z")).try_cast("timestamp"))

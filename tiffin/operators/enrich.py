@@ -51,12 +51,14 @@ def enrich_orders(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def add_time_parts(df: DataFrame, ts: str = "order_time") -> DataFrame:
-    """Append order_year, order_month (1-12) and order_hour (0-23) of ``ts``."""
+    """Append order_year, order_month (1-12) and order_hour (0-23) of ``ts`` in UTC, whatever the session's time zone is."""
+    seconds = F.unix_seconds(ts)
+    utc_date = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
     return df.withColumns(
         {
-            "order_year": F.year(ts),
-            "order_month": F.month(ts),
-            "order_hour": F.hour(ts),
+            "order_year": F.year(utc_date),
+            "order_month": F.month(utc_date),
+            "order_hour": F.pmod(F.floor(seconds / 3600), F.lit(24)).cast("int"),
         }
     )
 

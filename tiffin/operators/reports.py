@@ -93,10 +93,6 @@ def rollup(
     if restaurants is None:
         raise ValueError(f"keys {dim_keys} need the restaurant dimension")
     lookup = restaurants.select("restaurant_id", *dim_keys)
-    if fits_broadcast(lookup):
-        # Small dimension: broadcast it and aggregate the joined orders once.
-        joined = orders.join(F.broadcast(lookup), "restaurant_id", "left")
-        return _with_mean(joined.groupBy(*keys).agg(*partial), delivery)
     by_restaurant_keys = ["restaurant_id"] + [k for k in order_keys if k != "restaurant_id"]
     per_restaurant = orders.groupBy(*by_restaurant_keys).agg(*partial)
     joined = per_restaurant.join(lookup, "restaurant_id", "left")
@@ -104,31 +100,6 @@ def rollup(
     return _with_mean(final, delivery)
 
 
-def byte_size(text: str) -> int:
-    """Bytes in a Spark size setting such as '10485760', '10485760b', '10m' or '10MB' (negative stays negative)."""
-    t = text.strip().lower()
-    units = {"tb": 1 << 40, "t": 1 << 40, "gb": 1 << 30, "g": 1 << 30, "mb": 1 << 20, "m": 1 << 20,
-             "kb": 1 << 10, "k": 1 << 10, "b": 1}
-    for suffix, factor in units.items():
-        if t.endswith(suffix):
-            return int(float(t[: -len(suffix)]) * factor)
-    return int(t)
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """True when the optimizer's size estimate of ``df`` is within the broadcast threshold.
-
-    The estimate is an upper bound for an aggregated dimension (it is sized
-    from the files it reads), so a True answer is safe; with the threshold
-    set to -1 broadcasting is off and this is always False.
-    """
-    threshold = byte_size(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
-    if threshold < 0:
-        return False
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= threshold
-
-
 def count_report(orders: DataFrame, restaurants: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """keys + total_orders: orders per group, NULL keys forming their own group."""
     return rollup(orders, restaurants, keys).select(*keys, TOTAL)

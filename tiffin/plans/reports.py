@@ -339,9 +339,7 @@ def approx_delivery_quantiles_by_city(spark: SparkSession, tables_dir: str, k: i
 
     A KLL sketch reserves room for ``k`` values up front, so sketches are
     built per city, never per restaurant: the timed orders are narrowed to
-    (restaurant_id, minutes), the city is looked up (broadcast when the
-    dimension is small, otherwise a sort-merge join that splits hot
-    restaurants), and each task merges one sketch per city before the
+    (restaurant_id, minutes), the city is looked up, and each task merges one sketch per city before the
     shuffle.  With ``k`` = 4096 the rank error stays well under 1% of a city's
     timed orders, and cities with fewer than ``k`` timed orders are exact.
     """
@@ -350,7 +348,7 @@ def approx_delivery_quantiles_by_city(spark: SparkSession, tables_dir: str, k: i
         "restaurant_id", "delivery_duration_minutes"
     )
     lookup = inputs.restaurants.select("restaurant_id", "city")
-    joined = timed.join(F.broadcast(lookup) if R.fits_broadcast(lookup) else lookup, "restaurant_id", "left")
+    joined = timed.join(lookup, "restaurant_id", "left")
     per_city = joined.groupBy("city").agg(F.kll_sketch_agg_double("delivery_duration_minutes", k).alias("_sketch"))
     return per_city.select(
         "city",

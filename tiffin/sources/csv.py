@@ -62,12 +62,12 @@ def trim_headers(df: DataFrame) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True) -> DataFrame:
-    """Read every CSV file under ``path`` with all fields as text.
+    """Read every CSV file under ``path`` with all fields as text; files with another header order are an error.
 
     ``multi_line`` keeps quoted line breaks inside one record; it makes each
     file a single split, so land large exports as many files (or as Parquet).
     """
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).option("enforceSchema", "false")
     return reader.csv(path)
 
 

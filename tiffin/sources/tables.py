@@ -65,23 +65,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks if its scan yields fewer.
-
-    A table landed as one file with one row group is read by a single task,
-    which would then do all per-row parsing and map-side aggregation alone.
-    Large inputs already split into many more partitions than there are
-    cores and are returned unchanged, so this never adds a shuffle at scale.
-    The spread has no key, so later partial aggregates still combine hot keys
-    before their own shuffle.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table of the workload.
 
@@ -92,4 +75,4 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in RAW_SCHEMAS:
         reader = reader.schema(RAW_SCHEMAS[name])
-    return spread(reader.parquet(table_path(tables_dir, name)))
+    return reader.parquet(table_path(tables_dir, name))

@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.functions.parsing import parse_order_time
+from tiffin.session import fresh_dir
 from tiffin.sources.csv import READ_OPTIONS, DuplicateColumnError
 from tiffin.sources.tables import FEED_COLUMNS, FEED_SCHEMA
-from tiffin.sources.versioned import bucket_of, read_buckets, read_version, upsert_bucketed, upsert_rows, write_version
+from tiffin.sources.versioned import read_buckets, read_version, upsert_bucketed, upsert_rows, write_version
 
 # How far behind the newest arrival a repeated delivery may still show up.
-DEFAULT_DEDUP_DELAY = "30 minutes"
 
 
 # --- source ------------------------------------------------------------------
@@ -115,9 +115,12 @@ def latest_per_order(stream: DataFrame, key: str = "order_id", seq: str = "emit_
     return agg.select(*[F.col(f"_latest.{c}").alias(c) if c != key else F.col(key) for c in stream.columns], "n_files")
 
 
-def dedup_deliveries(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a file (same emit_seq); state is kept for ``delay`` of arrival time."""
-    return stream.withWatermark("arrived_at", delay).dropDuplicates(["emit_seq", "arrived_at"])
+def dedup_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a file (same emit_seq), however late a file is read.
+
+    The state store keeps one file number per file, without its record.
+    """
+    return stream.dropDuplicates(["emit_seq"])
 
 
 # --- running -----------------------------------------------------------------
@@ -397,53 +400,34 @@ def enriched_events(spark: SparkSession, run: StreamRun, restaurants: DataFrame)
 STALE_COLUMNS = ["source_file", "emit_seq", "order_id", "arrived_at", "delay_seconds"]
 
 
-def stale_rows(rows: DataFrame, seen_max: DataFrame | None, partitions: int) -> tuple[DataFrame, DataFrame]:
-    """Stale rows of one micro-batch and the new highest emit_seq per order.
+def stale_rows(rows: DataFrame) -> DataFrame:
+    """The rows whose order had a greater emit_seq in a file that arrived strictly earlier.
 
-    A row is stale when a row of the same order with a greater emit_seq
-    arrived strictly earlier, i.e. when the greatest emit_seq among the
-    order's earlier arrivals exceeds its own.  Earlier micro-batches are
-    summarised by ``seen_max`` (order_id, max_seq); within the batch the
-    running maximum is a parallel prefix scan: ``rows`` must carry ``_p``,
-    the index of a range partition by (order_id, arrival), so one order's
-    rows spread over many partitions however many there are.  The carry into
-    each partition is a window over at most ``partitions`` rows per order and
-    the running maximum inside a partition a window over that partition's
-    slice, so no order is ever gathered into one task.
+    ``rows`` must carry ``_p``, the index of a range partition by (order_id,
+    arrival), so one order's rows spread over many partitions however many
+    there are.  The running maximum is a parallel prefix scan: inside a
+    partition a window over that partition's slice, and between partitions a
+    window over one row each, so no order is ever gathered into one task.
     """
     w_local = Window.partitionBy("order_id", "_p").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("_local_max", F.max("emit_seq").over(w_local))
+    # Rows of one arrival instant share a partition, since they share the range key.
     chunks = rows.groupBy("order_id", "_p").agg(F.max("emit_seq").alias("_chunk_max"))
     w_carry = Window.partitionBy("order_id").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunks.withColumn("_carry", F.max("_chunk_max").over(w_carry))
-    if seen_max is not None:
-        carry = carry.join(seen_max.withColumnRenamed("max_seq", "_seen"), "order_id", "left").withColumn(
-            "_carry", F.greatest("_carry", "_seen")
-        )
-    joined = local.join(carry.select("order_id", "_p", "_carry"), ["order_id", "_p"], "left")
-    earlier = F.greatest(F.col("_local_max"), F.col("_carry"))
-    stale = joined.where(earlier > F.col("emit_seq")).select(*STALE_COLUMNS)
-    batch_max = rows.groupBy("order_id").agg(F.max("emit_seq").alias("max_seq"))
-    if seen_max is not None:
-        batch_max = batch_max.join(seen_max.withColumnRenamed("max_seq", "_seen"), "order_id", "left").select(
-            "order_id", F.greatest("max_seq", "_seen").alias("max_seq")
-        )
-    return stale, batch_max
+    carry = chunks.select("order_id", "_p", F.max("_chunk_max").over(w_carry).alias("_carry"))
+    joined = local.join(carry, ["order_id", "_p"], "left")
+    return joined.where(F.greatest("_local_max", "_carry") > F.col("emit_seq")).select(*STALE_COLUMNS)
 
 
-def stale_arrivals(spark: SparkSession, run: StreamRun, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Side output of feed files that arrived after a newer update of the same order.
+def stale_arrivals(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Feed files that arrived after a newer update of the same order.
 
-    Files are consumed in arrival order, so everything an earlier micro-batch
-    saw arrived before the current batch; its highest emit_seq per order is
-    kept in a bucketed table (one row per order).  Each batch's stale rows go
-    to their own committed folder, rewritten if the batch is replayed.
+    The stream appends each file's arrival to a table, at the cost of its own
+    rows.  Arrival times are compared over that whole table, so the order in
+    which files are read makes no difference.
     """
-    state_path = f"{run.output.rstrip('/')}/max_seq"
-    out_path = f"{run.output.rstrip('/')}/stale"
-    partitions = run.state_partitions or spark.sparkContext.defaultParallelism
     stream = stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
-    prepared = stream.where(F.col("order_id").isNotNull()).select(
+    arrivals = stream.where(F.col("order_id").isNotNull()).select(
         "source_file",
         "emit_seq",
         "order_id",
@@ -453,30 +437,13 @@ def stale_arrivals(spark: SparkSession, run: StreamRun, buckets: int = DEFAULT_B
             "delay_seconds"
         ),
     )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        ranged = batch.repartitionByRange(partitions, "order_id", "_arr").withColumn("_p", F.spark_partition_id())
-        rows = _stage_batch(spark, ranged, run.output, batch_id)
-        touched = [r[0] for r in rows.select(bucket_of("order_id", buckets)).distinct().collect()]
-        seen = read_buckets(spark, state_path, touched, below=batch_id)
-        stale, new_max = stale_rows(rows, seen, partitions)
-        stale.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-        upsert_bucketed(spark, state_path, batch_id, new_max, "order_id", buckets)
-
-    _run(spark, prepared.writeStream.outputMode("append").foreachBatch(process), run.checkpoint, run)
-    return _read_committed_batches(spark, out_path, stale_schema())
-
-
-def stale_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("source_file", T.StringType()),
-            T.StructField("emit_seq", T.LongType()),
-            T.StructField("order_id", T.StringType()),
-            T.StructField("arrived_at", T.TimestampType()),
-            T.StructField("delay_seconds", T.DoubleType()),
-        ]
-    )
+    found = _append_to_files(spark, arrivals, run)
+    partitions = run.state_partitions or spark.sparkContext.defaultParallelism
+    ranged = found.repartitionByRange(partitions, "order_id", "_arr").withColumn("_p", F.spark_partition_id())
+    # Written once, so that every later read sees the same partition numbers.
+    path = fresh_dir(spark, "arrivals")
+    ranged.write.parquet(path)
+    return stale_rows(spark.read.schema(ranged.schema).parquet(path))
 
 
 def _read_committed_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

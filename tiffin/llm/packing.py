@@ -19,6 +19,8 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 # Rows numbered by one task; a length that more pieces have is numbered in several parts.
 NUMBERED_ROWS = 200_000
+# Bytes of text encoded at a time; their ids and places take some hundred times as much.
+ENCODED_BYTES = 1 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -33,7 +35,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, most: int = SEQUENCE
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = CorpusEncoder(definition.value)
         for batch in batches:
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), ENCODED_BYTES):
                 ids, bounds = encoder.encode(texts)
                 ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 sizes = np.diff(bounds) + 1

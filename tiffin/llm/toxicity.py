@@ -12,11 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.text_arrays import SLICE_BYTES, Texts, Words, mix, ranges, slices, words
+from tiffin.llm.text_arrays import Texts, Words, mix, ranges, slices, words
 
 # Most labelled documents that a model is fitted on; more are sampled evenly.
 TRAINING_DOCUMENTS = 8000
 LANDMARKS = 400
+# Bytes of text looked at together; the letter subsequences of their words take some hundred times as much.
+SCORED_BYTES = 1 << 19
 FEATURES = 1 << 18
 DECAY = 0.6
 # Three letters of a word in order, spread over at most five places.
@@ -24,19 +26,20 @@ _PATTERNS = [(a, b) for b in range(2, 5) for a in range(1, b)]
 _PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() and chr(b) not in " \t\n\x0b\x0c\r" for b in range(256)])
 
 
-def plain_letters(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
+def plain_letters(column: pa.Array) -> Iterator[Texts]:
     """Texts in lower case, without punctuation, and with single spaced letters pushed together: ``i.d i o-t`` reads ``idiot``."""
-    for texts in slices(pc.utf8_lower(column.cast(pa.large_string())), limit):
-        for _ in range(2):
-            drop = _PUNCTUATION[texts.data]
-            if not drop.any():
-                found = words(texts)
-                single = found.ends - found.starts == 1
-                pairs = np.flatnonzero(single[:-1] & single[1:] & (found.starts[1:] == found.ends[:-1] + 1))
-                drop[found.ends[pairs]] = True
-            kept = np.append(0, np.cumsum(~drop))
-            texts = Texts(texts.first_row, texts.data[~drop], kept[texts.bounds])
-        yield texts
+    for at in range(0, len(column), 500):
+        for texts in slices(pc.utf8_lower(column.slice(at, 500).cast(pa.large_string())), SCORED_BYTES):
+            for _ in range(2):
+                drop = _PUNCTUATION[texts.data]
+                if not drop.any():
+                    found = words(texts)
+                    single = found.ends - found.starts == 1
+                    pairs = np.flatnonzero(single[:-1] & single[1:] & (found.starts[1:] == found.ends[:-1] + 1))
+                    drop[found.ends[pairs]] = True
+                kept = np.append(0, np.cumsum(~drop))
+                texts = Texts(texts.first_row, texts.data[~drop], kept[texts.bounds])
+            yield Texts(at + texts.first_row, texts.data, texts.bounds)
 
 
 @dataclass
@@ -142,9 +145,7 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityM
     """
     label = np.array(toxic, np.int64)
     half = np.random.default_rng(seed).permutation(len(label)) % 2 == 0
-    parts = []
-    for at in range(0, len(texts), 500):
-        parts += (Texts(part.first_row + at, part.data, part.bounds) for part in plain_letters(pa.array(texts[at : at + 500], pa.string()), SLICE_BYTES // 8))
+    parts = list(plain_letters(pa.array(texts, pa.string())))
     data = np.concatenate([part.data for part in parts] or [np.zeros(0, np.uint8)])
     tallies, shift = [np.zeros((5, 0), np.int64)], 0
     for part in parts:
@@ -187,6 +188,7 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityM
     table = np.zeros(FEATURES)
     for n, share in enumerate((root @ plane)[:-1]):
         table += share * landmarks.vector(n)
+    del near, points
     model = ToxicityModel(table.astype(np.float32), float(plane[-1]), prior)
     model.decision = _logistic(np.concatenate([model.evidence(part) for part in parts])[~half], label[~half])
     return model

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,23 +18,22 @@ from tiffin.session import fresh_dir
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-# Rows numbered by one task; a length that more pieces have is numbered in several parts.
-NUMBERED_ROWS = 200_000
 # Bytes of text encoded at a time; their ids and places take some hundred times as much.
 ENCODED_BYTES = 1 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
-    """Each document's token ids and an end mark, in pieces of at most ``most``: (doc_id, piece, start, length, ids).
+    """Each document's token ids and an end mark, in pieces of at most ``most``: (doc_id, piece, start, length, part, number, ids).
 
     Only documents with more tokens are cut; all pieces but the first have ``most`` tokens. ``ids`` holds little-endian
-    unsigned 32-bit numbers. A null text is empty and gives the end mark alone.
+    unsigned 32-bit numbers. A null text is empty and gives the end mark alone. ``number`` counts the pieces of the same
+    length before this one in its task, ``part``, so that packing needn't move the ids to number them.
     """
     definition = shared_definition(documents.sparkSession, tokenizer_file)
     key = documents.schema["doc_id"].dataType
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CorpusEncoder(definition.value)
+        encoder, part, seen = CorpusEncoder(definition.value), TaskContext.get().partitionId(), np.zeros(most + 1, np.int64)
         for batch in batches:
             for texts in slices(batch.column("text"), ENCODED_BYTES):
                 ids, bounds = encoder.encode(texts)
@@ -45,12 +45,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, most: int = SEQUENCE
                 head = (sizes - (pieces - 1) * most)[row]
                 start = np.where(piece == 0, 0, head + (piece - 1) * most)
                 length = np.where(piece == 0, head, most)
+                number = seen[length] + pd.Series(length).groupby(length).cumcount().to_numpy()
+                seen += np.bincount(length, minlength=most + 1)
                 offsets = np.append((firsts[row] + start) * 4, len(ids) * 4).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids.tobytes())])
                 doc_id = batch.column("doc_id").slice(texts.first_row, len(texts)).take(pa.array(row)).cast(to_arrow_type(key))
-                yield pa.RecordBatch.from_arrays([doc_id, pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), packed], ["doc_id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays([doc_id, pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(np.full(len(row), part)), pa.array(number), packed], ["doc_id", "piece", "start", "length", "part", "number", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {key.simpleString()}, piece int, start long, length long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {key.simpleString()}, piece int, start long, length long, part long, number long, ids binary")
 
 
 def best_two_fit(counts: np.ndarray) -> np.ndarray:
@@ -93,16 +95,17 @@ def best_two_fit(counts: np.ndarray) -> np.ndarray:
 
 
 def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a written table of pieces with lengths from 1 to ``most``.
+    """Replace ``part`` and ``number`` of a written table of pieces by their ``sequence_id`` and ``offset``.
 
-    Only the number of pieces of each length reaches the driver. Pieces of one length are numbered in doc_id and piece
-    order within hashed parts, and the number finds the place. Every other column is kept; repeated rows are packed
-    each; no rows give an empty table.
+    Only the number of pieces of each length reaches the driver. A table of how many pieces of each length every part has
+    makes the numbers run through all parts; a piece's number then finds its place. The pieces themselves stay where
+    they are while that table is small enough for Spark to send to all tasks. Every other column is kept; repeated
+    rows are packed each; no rows give an empty table.
     """
-    sizes = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    counts = _written(pieces.groupBy("length", "part").count(), "piece-counts")
+    sizes = {row["length"]: row["count"] for row in counts.groupBy("length").agg(F.sum("count").alias("count")).collect()}
     slots = best_two_fit(np.array([sizes.get(n, 0) for n in range(most + 1)], np.int64))
     keys, sequences, offsets = (slots[:, 0] << 44) + slots[:, 1], slots[:, 2], slots[:, 3]
-    parts = max(sizes.values(), default=0) // NUMBERED_ROWS + 1
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
@@ -110,12 +113,10 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
         slot = np.searchsorted(keys, key, "right") - 1
         return pd.DataFrame({"sequence_id": sequences[slot] + key - keys[slot], "offset": offsets[slot]})
 
-    part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts))
-    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = pieces.groupBy("length", part.alias("_part")).count().select("length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    numbered = pieces.withColumn("_part", part).withColumn("_number", F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "piece")) - 1)
-    placed = numbered.join(firsts, ["length", "_part"]).withColumn("_place", place("length", F.col("_first") + F.col("_number")))
-    return placed.select(*(F.col(f"`{c}`") for c in pieces.columns), "_place.sequence_id", "_place.offset")
+    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = _written(counts.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first")), "first-numbers")
+    placed = pieces.join(firsts, ["length", "part"]).withColumn("_place", place("length", F.col("_first") + F.col("number")))
+    return placed.select(*(F.col(f"`{c}`") for c in pieces.columns if c not in ("part", "number")), "_place.sequence_id", "_place.offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -126,15 +127,19 @@ def sequences(packed: DataFrame) -> DataFrame:
     return ordered.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def written_pieces(pieces: DataFrame) -> DataFrame:
     """The pieces as a table in the shared folder, so that texts are encoded once."""
-    path = fresh_dir(pieces.sparkSession, "token-pieces")
-    pieces.write.parquet(path)
-    return pieces.sparkSession.read.schema(pieces.schema).parquet(path)
+    return _written(pieces, "token-pieces")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document was packed, with a checksum of its token ids."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     pieces = token_pieces(documents, tokenizer_file or default_tokenizer())
-    return pack(written_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
+    return pack(written_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")))

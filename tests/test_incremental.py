@@ -5,6 +5,7 @@ from __future__ import annotations
 from table_helpers import assert_same, duck_for, tables_dir
 from pyspark.sql import functions as F
 
+from tiffin.operators.clean import ORDER_COLUMNS
 from tiffin.plans import incremental as I
 from tiffin.plans import reports
 from tiffin.session import fresh_dir
@@ -43,3 +44,13 @@ def test_merge_matches_sql(spark):
     once_rows = sorted(map(tuple, once.collect()), key=str)
     twice = I.merge_updates(once.drop("source"), I.latest_feed_records(load_table(spark, folder, "order_events")))
     assert sorted(map(tuple, twice.collect()), key=str) == once_rows
+
+
+def test_counts_follow_a_changed_master(spark):
+    # made-up orders and restaurants: restaurant 1 moves between two batches
+    rows = lambda ids: spark.createDataFrame([(i, "1") for i in ids], "order_id string, restaurant_id string")
+    whole = lambda df: df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in ORDER_COLUMNS])
+    master = lambda city: spark.createDataFrame([("1", city)], "restaurant_id string, city string")
+    state = fresh_dir(spark, "test", "moved")
+    I.process_order_batch(spark, state, 1, whole(rows(["a", "b"])), master("Old Town"))
+    assert _counts(I.process_order_batch(spark, state, 2, whole(rows(["b", "c"])), master("New Town"))) == {"New Town": 3}

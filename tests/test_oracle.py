@@ -18,6 +18,8 @@ MODULES = [
     "tiffin.plans.quality",
     "tiffin.plans.activity",
     "tiffin.plans.batch",
+    "tiffin.plans.settlement",
+    "tiffin.plans.staffing",
 ]
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tiffin.session import fresh_dir
 from tiffin.sources.tables import FEED_COLUMNS
 from tiffin.streaming import feed as S
+from tiffin.streaming import latest as L
 
 T0 = datetime(2026, 1, 5, 10, 0, 0, tzinfo=timezone.utc)
 
@@ -95,10 +96,10 @@ def test_files_are_read_whole_and_once(spark, run):
 
 def test_latest_record_survives_restart(spark, run):
     _write_feed(run.feed, FILES[:2])
-    first = {r["order_id"]: r["order_status"] for r in S.ingest_latest(spark, run).collect()}
+    first = {r["order_id"]: r["order_status"] for r in L.ingest_latest(spark, run).collect()}
     assert first == {"A": "On Delivery", "B": "Preparing", "C": "Preparing"}
     _write_feed(run.feed, FILES[2:], start=2)
-    got = {r["order_id"]: (r["emit_seq"], r["order_status"], r["n_files"]) for r in S.ingest_latest(spark, run).collect()}
+    got = {r["order_id"]: (r["emit_seq"], r["order_status"], r["n_files"]) for r in L.ingest_latest(spark, run).collect()}
     rows = _all_rows()
     expected = {}
     for oid, grp in rows.groupby(rows["order_id"].fillna("<null>")):
@@ -106,16 +107,32 @@ def test_latest_record_survives_restart(spark, run):
         expected[None if oid == "<null>" else oid] = (top["emit_seq"], top["order_status"], len(grp))
     assert got == expected
     # a rerun with nothing new changes nothing
-    again = {r["order_id"]: (r["emit_seq"], r["order_status"], r["n_files"]) for r in S.ingest_latest(spark, run).collect()}
+    again = {r["order_id"]: (r["emit_seq"], r["order_status"], r["n_files"]) for r in L.ingest_latest(spark, run).collect()}
     assert again == expected
 
 
 def test_live_status_counts(spark, run):
     _write_feed(run.feed, FILES)
-    got = {r["order_status"]: r["total_orders"] for r in S.ingest_latest(spark, run, report=S.status_counts()).collect()}
+    got = {r["order_status"]: r["total_orders"] for r in L.status_counts(L.ingest_latest(spark, run)).collect()}
     assert got == {"Completed": 2, "Cancelled": 1, "Preparing": 0}
 
 
+def test_small_batches_append_little_and_are_compacted(spark, run):
+    for start, files in [(0, FILES[:4]), (4, FILES[4:])]:
+        _write_feed(run.feed, files, start)
+        latest = L.keep_latest(spark, run, compact_every=2)
+    got = {r["order_id"]: (r["emit_seq"], r["n_files"]) for r in latest.collect()}
+    assert got == {"A": (7, 4), "B": (5, 3), "C": (8, 2), None: (6, 1)}
+    assert spark.read.parquet(f"{run.output}/latest/changes/since=start/v=0").count() == 2
+    assert len(os.listdir(f"{run.output}/latest/snapshots".removeprefix("file:"))) >= 1
+
+
+def test_open_orders_leave_out_finished_ones(spark, run):
+    _write_feed(run.feed, FILES[:3])
+    got = {r["order_id"]: (r["order_status"], r["minutes_waiting"]) for r in L.open_orders(L.keep_latest(spark, run)).collect()}
+    assert got == {"A": ("On Delivery", pytest.approx(37, abs=1e-4)), "C": ("Preparing", pytest.approx(36, abs=1e-4))}
+
+
 def test_stale_arrivals(spark, run):
     _write_feed(run.feed, FILES)
     got = [(r["order_id"], r["emit_seq"], r["delay_seconds"]) for r in S.stale_arrivals(spark, run).collect()]
@@ -158,9 +175,9 @@ def test_empty_feed_gives_empty_results(spark, run):
     os.makedirs(run.feed, exist_ok=True)
     assert S.read_order_files(spark, run).count() == 0
     run2 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o2"), fresh_dir(spark, "test", "c2"))
-    assert S.ingest_latest(spark, run2).count() == 0
+    assert L.ingest_latest(spark, run2).count() == 0
     run3 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o3"), fresh_dir(spark, "test", "c3"))
-    assert S.ingest_latest(spark, run3, report=S.status_counts()).count() == 0
+    assert L.status_counts(L.ingest_latest(spark, run3)).count() == 0
     run4 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o4"), fresh_dir(spark, "test", "c4"))
     assert S.stale_arrivals(spark, run4).count() == 0
     run5 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o5"), fresh_dir(spark, "test", "c5"))

@@ -7,6 +7,10 @@
         Run one job (for example orders_by_city, kpi_summary, hourly_trend_by_city) over a
         folder of landed Parquet tables and write its result to OUT_DIR as Parquet.
 
+    python -m tiffin feed --input FEED_DIR --output OUT_DIR --checkpoint CHECKPOINT_DIR [--every "1 minute"]
+        Keep the latest record of every order of the live feed under OUT_DIR. With --every the job
+        runs until it is stopped; without, it takes in the waiting files and ends.
+
     python -m tiffin list
         Print the job names.
 
@@ -23,11 +27,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans import activity, dashboard, incremental, insights, quality, reports
+from tiffin.plans import activity, dashboard, incremental, insights, quality, reports, settlement, staffing
 from tiffin.plans import batch as batch_plans
 from tiffin.session import build_session
+from tiffin.streaming.feed import StreamRun
+from tiffin.streaming.latest import keep_latest
 
-JOB_MODULES = [reports, insights, quality, activity, batch_plans, dashboard, incremental]
+JOB_MODULES = [reports, insights, quality, activity, batch_plans, dashboard, incremental, settlement, staffing]
 
 
 def _is_job(name: str, fn) -> bool:
@@ -71,6 +77,11 @@ def parser() -> argparse.ArgumentParser:
     j.add_argument("name")
     j.add_argument("--tables", required=True)
     j.add_argument("--output", required=True)
+    f = sub.add_parser("feed", help="keep the latest record of every order of the live feed")
+    f.add_argument("--input", required=True)
+    f.add_argument("--output", required=True)
+    f.add_argument("--checkpoint", required=True)
+    f.add_argument("--every", default=None, metavar="INTERVAL")
     sub.add_parser("list", help="print the job names")
     return p
 
@@ -87,6 +98,10 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         detail = batch_plans.run_batch_from_csv(spark, args.restaurants, args.orders, args.output)
         print(f"detail rows: {detail.count()}")
         return 0
+    if args.command == "feed":
+        latest = keep_latest(spark, StreamRun(args.input, args.output, args.checkpoint, every=args.every))
+        print(f"orders: {latest.count()}")
+        return 0
     result = find_job(args.name)(spark, args.tables)
     result.write.mode("overwrite").parquet(args.output)
     print(f"{args.name}: wrote {args.output}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.parsing import parse_order_time
 from tiffin.operators import reports as R
 from tiffin.plans.inputs import cleaned_inputs, time_sql, with_clean
+from tiffin.session import fresh_dir
 from tiffin.sources.tables import ORDER_EVENTS, load_table
 
 
@@ -196,17 +197,15 @@ def feed_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Repeated deliveries (same emit_seq) count once; records without an order
     id are left out.
     """
-    from tiffin.session import work_dir
-
     events = load_table(spark, tables_dir, ORDER_EVENTS)
     records = events.where(F.col("order_id").isNotNull()).select("order_id", "emit_seq", "order_status").dropDuplicates(
         ["emit_seq"]
     )
     partitions = spark.sparkContext.defaultParallelism
-    path = work_dir(spark, "feed_status_transitions", "slices")
+    path = fresh_dir(spark, "feed_status_transitions")
     records.repartitionByRange(partitions, "order_id", "emit_seq").withColumn(
         "_p", F.spark_partition_id()
-    ).write.mode("overwrite").parquet(path)
+    ).write.parquet(path)
     return status_transitions(records, spark.read.parquet(path))
 
 

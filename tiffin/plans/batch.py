@@ -1,11 +1,11 @@
 """The batch job: two raw inputs in, the detail table and eight reports out.
 
 Cleaning, deduplication and the join run once.  Their result is written as a
-Parquet table under the output folder and read back, which cuts the lineage:
+new Parquet table in the shared work folder and read back, which cuts the lineage:
 the CSV export and all eight reports then scan only the columns they need
 from that table, and a lost executor costs a re-read of files in the shared
-folder, never a rerun of the dedup shuffles.  Each output folder is replaced
-on every run.
+folder, never a rerun of the dedup shuffles.  The CSV folders are replaced on
+every run; the returned detail rows stay readable.
 """
 
 from __future__ import annotations
@@ -36,7 +36,6 @@ from tiffin.sources.tables import (
 log = logging.getLogger(__name__)
 
 DETAIL_FOLDER = "joined_food_orders"
-DETAIL_TABLE_FOLDER = "detail_table"
 
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 
@@ -81,8 +80,8 @@ def run_batch(
     orders_raw = orders_raw.observe(seen_orders, F.count(F.lit(1)).alias("rows"))
 
     detail = build_detail(clean_orders(orders_raw), clean_restaurants(restaurants_raw))
-    table = f"{output_dir.rstrip('/')}/{DETAIL_TABLE_FOLDER}"
-    detail.write.mode("overwrite").parquet(table)
+    table = fresh_dir(spark, "detail_table")
+    detail.write.parquet(table)
     counts = {
         "restaurant_master": _observed_rows(seen_restaurants, restaurants_raw),
         "food_orders": _observed_rows(seen_orders, orders_raw),
@@ -152,7 +151,7 @@ def load_saved_report(spark: SparkSession, output_dir: str, name: str) -> DataFr
 def export_detail_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the detail rows as CSV and read them back with the declared 18-column schema."""
     detail = cleaned_inputs(spark, tables_dir).detail
-    path = work_dir(spark, "export_detail_csv")
+    path = fresh_dir(spark, "export_detail_csv")
     write_csv_folder(detail, path)
     return read_report(spark, path, DETAIL_SCHEMA)
 
@@ -166,16 +165,6 @@ def read_saved_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report(spark, path, REPORT_SCHEMAS["orders_by_city"])
 
 
-def detail_summary(detail: DataFrame) -> DataFrame:
-    """Row counts of the detail table: all rows, NULL cities, times and durations."""
-    return detail.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("city").isNull()).alias("null_city"),
-        F.count_if(F.col("order_time").isNull()).alias("null_time"),
-        F.count_if(F.col("delivery_duration_minutes").isNull()).alias("null_duration"),
-    )
-
-
 PROCESS_FOOD_ORDERS_SQL = with_clean("SELECT * FROM detail")
 # CSV cannot tell empty text from NULL, so the exported copy reads empty text back as NULL.
 EXPORT_DETAIL_CSV_SQL = with_clean(

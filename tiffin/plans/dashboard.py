@@ -14,7 +14,7 @@ and ``value`` carries the non-count figure (rating, trend), where there is one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators import reports as R
@@ -24,7 +24,10 @@ from tiffin.plans.batch import load_saved_report, run_batch
 from tiffin.session import work_dir
 from tiffin.sources.tables import FOOD_ORDERS, RESTAURANT_MASTER, load_table
 
-PANEL_COLUMNS = ["panel", "rank", "label", "total_orders", "value"]
+SAVED_PANEL_SCHEMA = (
+    "panel string, position int, restaurant_name string, city string, cuisine string, rating double, "
+    "total_orders bigint, value double"
+)
 TUPLE_KEYS = ["restaurant_name", "city", "cuisine", "rating"]
 
 
@@ -69,6 +72,38 @@ def dashboard_panels(by_city: DataFrame, by_cuisine: DataFrame, top_restaurants:
     return out
 
 
+def saved_dashboard(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """Every panel from the report folders of an earlier batch run, with each panel's own columns.
+
+    Reads nothing but ``reports_dir``.  A missing or empty report leaves out the
+    panels that need it.  ``position`` is the rank, the hour, or 1.
+    """
+    by_city, by_cuisine, restaurants, by_hour = (
+        load_saved_report(spark, reports_dir, name)
+        for name in ("orders_by_city", "orders_by_cuisine", "top_restaurants", "orders_by_hour")
+    )
+
+    def figure(report: DataFrame, value: Column) -> DataFrame:
+        rows = report.agg(F.count(F.lit(1)).alias("n"), value.cast("double").alias("value")).where("n > 0")
+        return rows.select(F.lit(1).alias("position"), "value")
+
+    trend = polynomial_trend(by_hour.where(F.col("order_hour").isNotNull()), "order_hour", R.TOTAL, degree=4)
+    panels = {
+        "kpi_total_orders": figure(by_city, F.sum(R.TOTAL)),
+        "kpi_avg_rating": figure(restaurants, F.avg("rating")),
+        "kpi_cuisine_count": figure(by_cuisine, F.count(F.lit(1))),
+        "top_cities": top_k(by_city, R.by_count_desc(["city"]), 15),
+        "top_cuisines": top_k(by_cuisine, R.by_count_desc(["cuisine"]), 15),
+        "restaurant_leaderboard": top_k(without_placeholder(restaurants), R.by_count_desc(TUPLE_KEYS), 20),
+        "hourly_trend": trend.withColumnsRenamed({"order_hour": "position", "trend": "value"}),
+    }
+    out = spark.createDataFrame([], SAVED_PANEL_SCHEMA)
+    for name, rows in panels.items():
+        named = rows.withColumnRenamed("rank", "position").withColumn("panel", F.lit(name))
+        out = out.unionByName(named.withColumn("position", F.col("position").cast("int")), allowMissingColumns=True)
+    return out
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch job into the dashboard's own folder, then build every panel from its saved reports."""
     output_dir = work_dir(spark, "dashboard_refresh", "reports")

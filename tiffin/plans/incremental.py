@@ -1,13 +1,11 @@
 """Incremental jobs: keep results current as new order data arrives.
 
 ``process_order_batch`` keeps orders_by_city up to date batch by batch without
-recounting earlier batches.  Two versioned tables live in a state folder: the
-winning raw record of every order seen so far, and the per-city counts.  A
-batch only touches the orders it contains: their winners are recomputed from
-the old winner plus the new rows (the same greatest-tuple rule as the batch
-cleaning), and each order whose winner changed moves its count from the old
-winner's city to the new one.  Re-running a batch number rebuilds the same
-version; feeding the same rows again changes no winner, hence no count.
+recounting earlier batches.  Two change logs live in a state folder: the winning
+raw record of every order, and the number of orders per restaurant.  A batch
+appends the new winners of its own orders, and by how much they change the
+counts.  Cities are looked up when the report is read, so a changed restaurant
+master moves earlier orders too.
 
 ``merge_order_updates`` upserts the latest feed record of each order into the
 cleaned batch orders.
@@ -20,114 +18,55 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.clean import ORDER_COLUMNS, cast_orders, clean_orders, dedup_orders, select_orders
 from tiffin.operators.clean import clean_restaurants as clean_restaurant_rows
-from tiffin.plans.inputs import with_clean
+from tiffin.plans.inputs import number_sql, time_sql, with_clean
 from tiffin.session import work_dir
 from tiffin.sources.tables import FOOD_ORDERS, ORDER_EVENTS, RESTAURANT_MASTER, load_table
-from tiffin.sources.versioned import (
-    BUCKET,
-    bucket_of,
-    read_buckets,
-    read_version,
-    upsert_bucketed,
-    upsert_rows,
-    version_path,
-    write_version,
-)
-
-WINNERS = "order_winners"
-COUNTS = "city_counts"
-
-
-def _null_safe_semi(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    k = keys.select(F.col(key).alias("_k")).distinct()
-    return df.join(k, df[key].eqNullSafe(k["_k"]), "left_semi")
+from tiffin.sources.versioned import append_changes, committed_versions, read_log, upsert_rows, write_version
 
 
 def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once under the state folder and read it back, so later steps reuse it."""
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _restaurant_counts(winners: DataFrame, sign: int) -> DataFrame:
+    """Orders and rows per restaurant_id; only orders with an id count as orders."""
+    return winners.groupBy("restaurant_id").agg(
+        (F.count("order_id") * sign).alias("total_orders"), (F.count(F.lit(1)) * sign).alias("n_rows")
+    )
 
 
-def _cities(winners: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """order_id and the city of the winner's restaurant (NULL if unmatched)."""
-    return winners.select("order_id", "restaurant_id").join(
-        restaurants.select("restaurant_id", "city"), "restaurant_id", "left"
-    ).select("order_id", "city")
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("restaurant_id").agg(
+        F.sum("total_orders").alias("total_orders"), F.sum("n_rows").alias("n_rows")
+    )
 
 
 def process_order_batch(
-    spark: SparkSession,
-    state_dir: str,
-    batch_number: int,
-    raw_orders: DataFrame,
-    restaurants: DataFrame,
-    buckets: int = 16,
+    spark: SparkSession, state_dir: str, batch_number: int, raw_orders: DataFrame, restaurants: DataFrame
 ) -> DataFrame:
     """Fold one batch of raw orders into the state; returns orders_by_city after it.
 
     ``restaurants`` is the cleaned dimension.  ``batch_number`` must grow from
-    batch to batch; reusing a number replaces that batch's result.  The
-    winners table is bucketed by order_id (``buckets`` fixed for the state's
-    life), so a batch reads and rewrites only the buckets its orders fall in.
+    batch to batch; using the last number again replaces that batch.
     """
-    winners_path = f"{state_dir.rstrip('/')}/{WINNERS}"
-    counts_path = f"{state_dir.rstrip('/')}/{COUNTS}"
-    staging = f"{state_dir.rstrip('/')}/_batches/batch={batch_number}"
-    batch_winners = _staged(spark, dedup_orders(select_orders(raw_orders)), f"{staging}/batch_winners")
-    touched = [
-        r[0] for r in batch_winners.select(bucket_of("order_id", buckets)).distinct().collect()
-    ]
-    previous = read_buckets(spark, winners_path, touched, below=batch_number)
-
-    if previous is None:
-        old = None
-        new = batch_winners
-    else:
-        old = _staged(spark, _null_safe_semi(previous, batch_winners, "order_id"), f"{staging}/old_winners")
-        new = _staged(spark, dedup_orders(old.unionByName(batch_winners)), f"{staging}/new_winners")
-
-    # Orders whose winning record changed (or is new), with the old and new city.
-    new_rec = new.select("order_id", F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"]).alias("_rec"))
-    new_city = _cities(new, restaurants).withColumnRenamed("city", "_city")
-    new_side = new_rec.join(new_city, new_rec["order_id"].eqNullSafe(new_city["order_id"])).select(
-        new_rec["order_id"], "_rec", "_city"
-    )
-    if old is None:
-        changes = new_side.select("order_id", F.lit(None).cast("string").alias("_old_city"),
-                                  F.lit(False).alias("_had_old"), F.col("_city").alias("_new_city"))
-    else:
-        old_rec = old.select(F.col("order_id").alias("_oid"),
-                             F.struct(*[c for c in ORDER_COLUMNS if c != "order_id"]).alias("_old_rec"))
-        old_city = _cities(old, restaurants).select(F.col("order_id").alias("_oid2"), F.col("city").alias("_old_city"))
-        old_side = old_rec.join(old_city, old_rec["_oid"].eqNullSafe(old_city["_oid2"])).select(
-            "_oid", "_old_rec", "_old_city"
-        )
-        joined = new_side.join(old_side, new_side["order_id"].eqNullSafe(old_side["_oid"]), "left")
-        changes = joined.where(~F.col("_rec").eqNullSafe(F.col("_old_rec"))).select(
-            "order_id", "_old_city", F.col("_oid").isNotNull().alias("_had_old"), F.col("_city").alias("_new_city")
-        )
-    counted = F.col("order_id").isNotNull().cast("long")
-    added = changes.select(F.col("_new_city").alias("city"), counted.alias("total_orders"), F.lit(1).cast("long").alias("n_rows"))
-    removed = changes.where("_had_old").select(
-        F.col("_old_city").alias("city"), (-counted).alias("total_orders"), F.lit(-1).cast("long").alias("n_rows")
-    )
-    delta = added.unionByName(removed)
-
-    def next_counts(prev_counts: DataFrame | None) -> DataFrame:
-        base = delta if prev_counts is None else prev_counts.unionByName(delta)
-        summed = base.groupBy("city").agg(F.sum("total_orders").alias("total_orders"), F.sum("n_rows").alias("n_rows"))
-        return summed.where(F.col("n_rows") > 0)
-
-    counts = write_version(spark, counts_path, batch_number, next_counts)
-    upsert_bucketed(spark, winners_path, batch_number, new, "order_id", buckets)
-    return counts.select("city", "total_orders")
+    state = state_dir.rstrip("/")
+    winners_log, counts_log, staging = f"{state}/winners", f"{state}/restaurant_counts", f"{state}/batches/{batch_number}"
+    batch = _staged(spark, dedup_orders(select_orders(raw_orders)), f"{staging}/batch")
+    ids = batch.select(F.col("order_id").alias("_id"))
+    earlier = read_log(spark, winners_log, batch.schema, below=batch_number)
+    touched = earlier.join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+    old = _staged(spark, dedup_orders(touched), f"{staging}/old")
+    new = _staged(spark, dedup_orders(old.unionByName(batch)), f"{staging}/new")
 
+    change = _summed(_restaurant_counts(new, 1).unionByName(_restaurant_counts(old, -1)))
+    append_changes(spark, counts_log, batch_number, change, _summed)
+    append_changes(spark, winners_log, batch_number, new, dedup_orders)
 
-def current_city_counts(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """orders_by_city as of the newest processed batch, or None before the first."""
-    counts = read_version(spark, f"{state_dir.rstrip('/')}/{COUNTS}")
-    return None if counts is None else counts.select("city", "total_orders")
+    counts = _summed(read_log(spark, counts_log, change.schema, below=batch_number + 1)).where("n_rows > 0")
+    located = counts.join(restaurants.select("restaurant_id", "city"), "restaurant_id", "left")
+    return located.groupBy("city").agg(F.sum("total_orders").alias("total_orders"))
 
 
 # --- feed updates into the batch orders -------------------------------------------
@@ -147,22 +86,17 @@ def merge_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
     return upsert_rows(base.withColumn("source", F.lit("batch")), updates.withColumn("source", F.lit("feed")), "order_id")
 
 
-def merge_order_updates(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
-    """Write the cleaned batch orders, then merge the latest feed records into it in place.
+def merge_order_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the latest feed records into the cleaned batch orders and write them as the table's next version.
 
-    The table is bucketed by order_id: the base is version 0, and the merge
-    writes version 1 holding only the buckets the updates fall in, so a small
-    set of updates never rewrites the whole order table.  Merging the same
-    updates again yields identical rows.
+    The new version takes the place of the old one, which stays readable for
+    those who still use it.
     """
     table = work_dir(spark, "merged_orders")
-    base = clean_orders(load_table(spark, tables_dir, FOOD_ORDERS)).withColumn("source", F.lit("batch"))
-    base.withColumn(BUCKET, bucket_of("order_id", buckets)).repartition(BUCKET).write.mode("overwrite").partitionBy(
-        BUCKET
-    ).parquet(version_path(table, 0))
-    updates = latest_feed_records(load_table(spark, tables_dir, ORDER_EVENTS)).withColumn("source", F.lit("feed"))
-    upsert_bucketed(spark, table, 1, updates, "order_id", buckets)
-    return read_buckets(spark, table)
+    base = clean_orders(load_table(spark, tables_dir, FOOD_ORDERS))
+    updates = latest_feed_records(load_table(spark, tables_dir, ORDER_EVENTS))
+    number = max(committed_versions(spark, table), default=-1) + 1
+    return write_version(spark, table, number, lambda _: merge_updates(base, updates))
 
 
 def restaurants_for(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,21 +104,15 @@ def restaurants_for(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_restaurant_rows(load_table(spark, tables_dir, RESTAURANT_MASTER))
 
 
-def _latest_feed_sql() -> str:
-    from tiffin.plans.inputs import number_sql, time_sql
-
-    return f""", updates AS (
+MERGE_ORDER_UPDATES_SQL = with_clean(
+    """SELECT *, 'batch' AS source FROM clean_orders c
+       WHERE c.order_id IS NULL OR NOT EXISTS (SELECT 1 FROM updates u WHERE u.order_id = c.order_id)
+       UNION ALL SELECT *, 'feed' AS source FROM updates""",
+    f""", updates AS (
   SELECT order_id, customer_id, driver_id, restaurant_id, {number_sql("quantity")} AS quantity, payment_method,
          order_status, {time_sql("order_time")} AS order_time,
          {number_sql("delivery_duration_minutes")} AS delivery_duration_minutes
   FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY emit_seq DESC) AS rn
         FROM order_events WHERE order_id IS NOT NULL)
-  WHERE rn = 1)"""
-
-
-MERGE_ORDER_UPDATES_SQL = with_clean(
-    """SELECT *, 'batch' AS source FROM clean_orders c
-       WHERE c.order_id IS NULL OR NOT EXISTS (SELECT 1 FROM updates u WHERE u.order_id = c.order_id)
-       UNION ALL SELECT *, 'feed' AS source FROM updates""",
-    _latest_feed_sql(),
+  WHERE rn = 1)""",
 )

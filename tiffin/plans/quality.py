@@ -17,7 +17,7 @@ from tiffin.functions.parsing import is_blank, parse_number, parse_order_time
 from tiffin.operators import reports as R
 from tiffin.operators.clean import dedup_restaurants, select_restaurants
 from tiffin.plans.inputs import cleaned_inputs, number_sql, time_sql, with_clean
-from tiffin.session import work_dir
+from tiffin.session import fresh_dir
 from tiffin.sources.tables import FOOD_ORDERS, ORDER_EVENTS, RESTAURANT_MASTER, load_table
 
 PROFILED_TABLES = [RESTAURANT_MASTER, FOOD_ORDERS, ORDER_EVENTS]
@@ -162,8 +162,8 @@ def _explode_flags(df: DataFrame, key: str, flags: list) -> DataFrame:
 
 
 def _write_quarantine(spark: SparkSession, rejects: DataFrame, name: str) -> DataFrame:
-    path = work_dir(spark, "quarantine", name)
-    rejects.write.mode("overwrite").parquet(path)
+    path = fresh_dir(spark, "quarantine", name)
+    rejects.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -218,8 +218,8 @@ def quarantine_bad_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the rejected order checks to the quarantine table and return it."""
     orders = load_table(spark, tables_dir, FOOD_ORDERS)
     unknown = unknown_restaurant_ids(orders, load_table(spark, tables_dir, RESTAURANT_MASTER))
-    unknown_path = work_dir(spark, "quarantine", "unknown_restaurant_ids")
-    unknown.write.mode("overwrite").parquet(unknown_path)
+    unknown_path = fresh_dir(spark, "quarantine", "unknown_restaurant_ids")
+    unknown.write.parquet(unknown_path)
     return _write_quarantine(spark, bad_order_rows(orders, spark.read.parquet(unknown_path)), "orders")
 
 

@@ -11,16 +11,15 @@ record with the greatest ``emit_seq`` is the current one, whatever order the
 files arrive in.  Files delivered twice are identical rows.
 
 Runner functions take the feed folder, an output folder and a checkpoint
-folder, run the query to the end of the available input (``availableNow``,
-optionally in several micro-batches via ``max_files_per_trigger``) and return
-the result as a batch DataFrame read from the output.  The query-building
+folder, take in the waiting files (optionally in several micro-batches via
+``max_files_per_trigger``) and return the result as a batch DataFrame read from
+the output.  The query-building
 functions return streaming DataFrames for callers that want their own sink or
 trigger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,10 +30,7 @@ from tiffin.functions.parsing import parse_order_time
 from tiffin.session import fresh_dir
 from tiffin.sources.csv import READ_OPTIONS, DuplicateColumnError
 from tiffin.sources.tables import FEED_COLUMNS, FEED_SCHEMA
-from tiffin.sources.versioned import read_buckets, read_version, upsert_bucketed, upsert_rows, write_version
-
-# How far behind the newest arrival a repeated delivery may still show up.
-
+from tiffin.sources.versioned import read_version, upsert_rows, write_version
 
 # --- source ------------------------------------------------------------------
 
@@ -101,20 +97,6 @@ def stamp_arrival(stream: DataFrame, clock: Column | None = None) -> DataFrame:
     return stream.withColumn("order_time", F.date_trunc("second", now))
 
 
-def latest_per_order(stream: DataFrame, key: str = "order_id", seq: str = "emit_seq") -> DataFrame:
-    """Stateful aggregate: per ``key`` the record with the greatest ``seq``, plus n_files.
-
-    In update mode each micro-batch emits the full current record of every
-    order it touched; the state store keeps one row per order.
-    """
-    rest = [c for c in stream.columns if c not in (key, seq)]
-    agg = stream.groupBy(key).agg(
-        F.max(F.struct(F.col(seq), *[F.col(c) for c in rest])).alias("_latest"),
-        F.count(F.lit(1)).alias("n_files"),
-    )
-    return agg.select(*[F.col(f"_latest.{c}").alias(c) if c != key else F.col(key) for c in stream.columns], "n_files")
-
-
 def dedup_deliveries(stream: DataFrame) -> DataFrame:
     """Drop repeated deliveries of a file (same emit_seq), however late a file is read.
 
@@ -132,7 +114,9 @@ class StreamRun:
 
     ``state_partitions`` is the number of state-store partitions of the
     query's stateful operators (default: the cluster's parallelism).  Spark
-    fixes it in the checkpoint when the query first starts.
+    fixes it in the checkpoint when the query first starts.  ``every`` (such as
+    ``1 minute``) keeps the job running and looks for new files that often;
+    without it, the job takes in the waiting files and ends.
     """
 
     feed: str
@@ -140,13 +124,14 @@ class StreamRun:
     checkpoint: str
     max_files_per_trigger: int | None = None
     state_partitions: int | None = None
+    every: str | None = None
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _run(spark: SparkSession, writer, checkpoint: str, run: StreamRun | None = None) -> None:
-    """Start the query to the end of the available input and wait for it.
+def run_to_end(spark: SparkSession, writer, checkpoint: str, run: StreamRun) -> None:
+    """Start the query and wait until it has taken in the waiting files, or is stopped if ``run.every`` is given.
 
     Stateful operators take their partition count from the session when a
     query first starts; the runner sets it for that moment only (the query
@@ -154,10 +139,11 @@ def _run(spark: SparkSession, writer, checkpoint: str, run: StreamRun | None = N
     cluster's cores instead of a batch-sized shuffle default.
     """
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
-    wanted = (run.state_partitions if run is not None else None) or spark.sparkContext.defaultParallelism
+    wanted = run.state_partitions or spark.sparkContext.defaultParallelism
     spark.conf.set(SHUFFLE_PARTITIONS, str(wanted))
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         spark.conf.set(SHUFFLE_PARTITIONS, previous)
     query.awaitTermination()
@@ -175,7 +161,7 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, output: str, batch_id: i
 
 
 def _append_to_files(spark: SparkSession, stream: DataFrame, run: StreamRun) -> DataFrame:
-    _run(spark, stream.writeStream.format("parquet").option("path", run.output).outputMode("append"), run.checkpoint, run)
+    run_to_end(spark, stream.writeStream.format("parquet").option("path", run.output).outputMode("append"), run.checkpoint, run)
     return _read_sink(spark, run.output, stream.schema)
 
 
@@ -199,129 +185,6 @@ def stamped_order_files(spark: SparkSession, run: StreamRun, clock: Column | Non
     return _append_to_files(spark, stream.select("source_file", "emit_seq", "order_id", "order_time"), run)
 
 
-@dataclass
-class LiveCount:
-    """A live report that counts current order records per ``keys``.
-
-    ``prepare`` turns latest records into rows carrying ``keys`` (a lookup, a
-    parsed hour, a filter); ``finish`` turns the counts into the report.  The
-    counts are kept by deltas: each micro-batch adds its orders' new records
-    and subtracts the records they replaced, so a batch costs its own size.
-    """
-
-    keys: list[str]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
-    finish: Callable[[DataFrame], DataFrame] | None = None
-
-    def counts(self, rows: DataFrame, sign: int) -> DataFrame:
-        prepared = self.prepare(rows) if self.prepare is not None else rows
-        return prepared.groupBy(*self.keys).agg(
-            (F.count("order_id") * sign).alias("total_orders"), (F.count(F.lit(1)) * sign).alias("n_rows")
-        )
-
-    def apply(self, previous: DataFrame | None, new_rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
-        parts = [self.counts(new_rows, 1)]
-        if replaced is not None:
-            parts.append(self.counts(replaced, -1))
-        if previous is not None:
-            parts.append(previous)
-        delta = parts[0]
-        for p in parts[1:]:
-            delta = delta.unionByName(p)
-        summed = delta.groupBy(*self.keys).agg(
-            F.sum("total_orders").alias("total_orders"), F.sum("n_rows").alias("n_rows")
-        )
-        return summed.where(F.col("n_rows") > 0)
-
-    def report(self, counts: DataFrame) -> DataFrame:
-        out = counts.select(*self.keys, "total_orders")
-        return self.finish(out) if self.finish is not None else out
-
-
-# Buckets of the latest-record table: size them so one bucket holds a few hundred MB.
-DEFAULT_BUCKETS = 16
-
-
-def ingest_latest(
-    spark: SparkSession,
-    run: StreamRun,
-    report: LiveCount | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Keep, in a bucketed table under ``run.output``/latest, the latest record of each order.
-
-    Each micro-batch's updated orders are upserted by order_id (NULL ids are
-    one order) into the buckets they hash to; other buckets are untouched.
-    Upserting full records is idempotent, so a replayed batch changes
-    nothing.  With ``report``, its counts are updated from the same batch
-    (new records in, replaced records out) and the finished report is
-    returned instead of the table.
-    """
-    latest_path = f"{run.output.rstrip('/')}/latest"
-    report_path = f"{run.output.rstrip('/')}/report"
-    stream = latest_per_order(stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = _stage_batch(spark, batch, run.output, batch_id)
-        replaced = upsert_bucketed(spark, latest_path, batch_id, updates, "order_id", buckets)
-        if report is not None:
-            write_version(spark, report_path, batch_id, lambda prev: report.apply(prev, updates, replaced))
-
-    _run(spark, stream.writeStream.outputMode("update").foreachBatch(upsert), run.checkpoint, run)
-    if report is not None:
-        counts = read_version(spark, report_path)
-        if counts is None:
-            empty = spark.createDataFrame([], T.StructType(FEED_SCHEMA.fields + [T.StructField("n_files", T.LongType())]))
-            counts = report.apply(None, empty, None)
-        return report.report(counts)
-    table = read_buckets(spark, latest_path)
-    if table is None:
-        return spark.createDataFrame([], T.StructType(FEED_SCHEMA.fields + [T.StructField("n_files", T.LongType())]))
-    return table
-
-
-# --- live reports over the latest records -------------------------------------
-
-
-def status_counts() -> LiveCount:
-    """Current orders per status text (NULL its own row); NULL-id records add 0."""
-    return LiveCount(["order_status"])
-
-
-def city_counts(restaurants: DataFrame) -> LiveCount:
-    """Current orders per master city: the feed's own city column is ignored."""
-
-    def lookup(rows: DataFrame) -> DataFrame:
-        return rows.select("order_id", "restaurant_id").join(
-            restaurants.select("restaurant_id", "city"), "restaurant_id", "left"
-        )
-
-    return LiveCount(["city"], prepare=lookup)
-
-
-def live_city_counts(spark: SparkSession, run: StreamRun, restaurants: DataFrame) -> DataFrame:
-    """Live orders per master city, against a snapshot of ``restaurants`` taken when the run starts.
-
-    The counts move by deltas, which is only consistent with one fixed
-    master, and a snapshot also spares every micro-batch from re-cleaning it.
-    """
-    path = f"{run.output.rstrip('/')}/restaurants_snapshot"
-    restaurants.select("restaurant_id", "city").write.mode("overwrite").parquet(path)
-    return ingest_latest(spark, run, report=city_counts(spark.read.parquet(path)))
-
-
-def _hours(rows: DataFrame) -> DataFrame:
-    hours = rows.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.hour(parse_order_time("order_time")).alias("order_hour")
-    )
-    return hours.where(F.col("order_hour").isNotNull())
-
-
-def hourly_counts(finish: Callable[[DataFrame], DataFrame] | None = None) -> LiveCount:
-    """Current orders (non-NULL id, parsable time) per hour of order time."""
-    return LiveCount(["order_hour"], prepare=_hours, finish=finish)
-
-
 # --- windows with late files ----------------------------------------------------
 
 
@@ -363,9 +226,9 @@ def orders_per_window(spark: SparkSession, run: StreamRun, width: str = "15 minu
     def source() -> DataFrame:
         return stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
 
-    _run(spark, window_counts_stream(source(), width, lateness).writeStream.outputMode("update").foreachBatch(upsert),
+    run_to_end(spark, window_counts_stream(source(), width, lateness).writeStream.outputMode("update").foreachBatch(upsert),
          f"{run.checkpoint.rstrip('/')}/windows", run)
-    _run(spark, late_files_stream(source(), width, lateness).writeStream.format("parquet").option("path", late_path)
+    run_to_end(spark, late_files_stream(source(), width, lateness).writeStream.format("parquet").option("path", late_path)
          .outputMode("append"), f"{run.checkpoint.rstrip('/')}/late_files", run)
     counts = read_version(spark, counts_path)
     if counts is None:
@@ -444,16 +307,3 @@ def stale_arrivals(spark: SparkSession, run: StreamRun) -> DataFrame:
     path = fresh_dir(spark, "arrivals")
     ranged.write.parquet(path)
     return stale_rows(spark.read.schema(ranged.schema).parquet(path))
-
-
-def _read_committed_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    pattern, fs = _hadoop_fs(spark, f"{path.rstrip('/')}/batch=*/_SUCCESS")
-    folders = sorted(st.getPath().getParent().toString() for st in (fs.globStatus(pattern) or []))
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -135,7 +135,7 @@ def _logistic(points: np.ndarray, label: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityModel:
+def fit_toxicity(texts: list[str] | pa.Array, toxic: list[int] | pa.Array, seed: int = 0) -> ToxicityModel:
     """Fit the classifier on labelled texts.
 
     The sentences of half of the texts give the words that stand mostly in toxic ones; a support vector machine parts them
@@ -145,7 +145,7 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityM
     """
     label = np.array(toxic, np.int64)
     half = np.random.default_rng(seed).permutation(len(label)) % 2 == 0
-    parts = list(plain_letters(pa.array(texts, pa.string())))
+    parts = list(plain_letters(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())))
     data = np.concatenate([part.data for part in parts] or [np.zeros(0, np.uint8)])
     tallies, shift = [np.zeros((5, 0), np.int64)], 0
     for part in parts:
@@ -158,11 +158,14 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityM
         bad, good = (np.bincount(codes, half[owner[once]] & (label[owner[once]] == kind), minlength=len(unique)) for kind in (1, 0))
         tallies.append(np.stack([unique.view(np.int64), bad.astype(np.int64), good.astype(np.int64), found.starts[first] + shift, found.ends[first] + shift]))
         shift += len(part.data)
-    hashes, bad, good, starts, ends = np.concatenate(tallies, 1)
+    tallies = np.concatenate(tallies, 1)
+    hashes, bad, good, starts, ends = tallies
     codes, unique = pd.factorize(hashes)
     bad, good = (np.bincount(codes, found, minlength=len(unique)) for found in (bad, good))
     first = np.zeros(len(unique), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
+    starts, ends = starts[first], ends[first]
+    del tallies, hashes, codes, unique, first  # these have a row for each word of each text
     insult = np.flatnonzero((bad >= 3) & (bad >= 4 * good))
     usual = np.flatnonzero((good > 0) & (bad < 2 * good))
     prior = np.array([np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)), 0, 0, 0])
@@ -173,7 +176,7 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityM
     usual = rng.choice(usual, min(len(usual), 20_000), replace=False)
     marks = np.concatenate([insult[np.argsort(-bad[insult])][: LANDMARKS // 2], usual[: LANDMARKS // 2]])
     sample = np.concatenate([insult, usual])
-    span = lambda chosen: (starts[first[chosen]], ends[first[chosen]])
+    span = lambda chosen: (starts[chosen], ends[chosen])
     landmarks, points = SubsequenceFeatures.of(data, *span(marks)), SubsequenceFeatures.of(data, *span(sample))
     among, near = np.empty((len(marks), len(marks))), np.ones((len(sample), len(marks) + 1), np.float32)
     for n in range(len(marks)):
@@ -197,8 +200,9 @@ def fit_toxicity(texts: list[str], toxic: list[int], seed: int = 0) -> ToxicityM
 def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit on at most ``most`` labelled documents, chosen by a hash of their ids. Null labels are left out."""
     chosen = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").toPandas()
-    return fit_toxicity(rows["text"].tolist(), rows["toxic"].tolist())
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
+    texts, toxic = (pa.concat_arrays(rows.column(name).chunks) if rows.num_rows else pa.array([], rows.field(name).type) for name in rows.column_names)
+    return fit_toxicity(texts, toxic)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -48,10 +48,10 @@ def peak_deliveries_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PEAK_DELIVERIES_BY_CITY_SQL = with_clean(
-    """SELECT city, CAST(at AS DATE) AS order_date, CAST(max(under_way) AS BIGINT) AS peak_deliveries, arg_max(at, (under_way, -epoch_us(at))) AS peak_at
-       FROM (SELECT city, at, max(step) AS placed, sum(sum(step)) OVER (PARTITION BY city ORDER BY at) AS under_way
-             FROM (SELECT city, start AS at, 1 AS step FROM runs UNION ALL SELECT city, start + to_microseconds(length), -1 FROM runs)
-             GROUP BY city, at)
+    """SELECT city, CAST(instant AS DATE) AS order_date, CAST(max(under_way) AS BIGINT) AS peak_deliveries, arg_max(instant, (under_way, -epoch_us(instant))) AS peak_at
+       FROM (SELECT city, instant, max(step) AS placed, sum(sum(step)) OVER (PARTITION BY city ORDER BY instant) AS under_way
+             FROM (SELECT city, start AS instant, 1 AS step FROM runs UNION ALL SELECT city, start + to_microseconds(length), -1 FROM runs)
+             GROUP BY city, instant)
        WHERE placed = 1 GROUP BY 1, 2""",
     """, runs AS (SELECT city, order_time AS start, CAST(round(delivery_duration_minutes * 60e6) AS BIGINT) AS length FROM detail
                   WHERE order_id IS NOT NULL AND order_time IS NOT NULL AND round(delivery_duration_minutes * 60e6) > 0)""",

@@ -177,6 +177,22 @@ def test_urls_take_verdicts_from_rules_then_aliases(spark):
     assert [found[n].verdict for n in (0, 1, 3, 6)] == ["block", "allow", "allow", "allow"]
 
 
+def verdicts_of_pages(spark, pages):
+    rows = spark.createDataFrame([(n, *page) for n, page in enumerate(pages)], "page_id long, url string, html string")
+    found = collected(url_filter.judge_urls(rows.select("page_id", "url"), url_filter.page_links(rows)), "page_id")
+    return [found[n].verdict for n in range(len(pages))]
+
+
+def test_targets_of_links_are_judged_and_inner_urls_are_not(spark):
+    pages = [
+        ("https://a.org/moved", '<meta http-equiv="refresh" content="0; url=https://x.net/es/1">'),  # the target isn't among the pages
+        ("https://a.org/copy", '<link rel="canonical" href="https://x.net/fr/">'),
+        ("https://a.org/login?next=https://x.net/es/", None),
+        ("https://a.org/fine", '<link rel="canonical" href="https://b.org/login?next=https://x.net/es/">'),
+    ]
+    assert verdicts_of_pages(spark, pages) == ["block", "block", "allow", "allow"]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select((F.col("id") + 1).alias("a"), F.col("id").alias("b")).union(spark.createDataFrame([(99, 99), (5, 5), (None, 1)], "a long, b long"))
     found = {r.node: r.component for r in connected_components(links).collect()}

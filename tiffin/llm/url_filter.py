@@ -29,6 +29,8 @@ RULES = (
 
 # Parameters that only record where a visitor came from.
 TRACKING = "utm_[a-z]+|ref|gclid|fbclid"
+# What marks a usual address among the ends of links.
+PLAIN = "page:"
 
 
 def host_of(url: Column) -> Column:
@@ -58,21 +60,27 @@ def plain_address(url: Column) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(a, b): each page's url with its usual address, and with the targets of its canonical link and its redirect."""
+    """(a, b): each page's url with its canonical link and its redirect, and all these urls with their usual addresses.
+
+    Usual addresses start with ``PLAIN``, so that none is taken for a url.
+    """
     tag = lambda pattern: F.regexp_extract("html", pattern, 0)
     canonical = F.regexp_extract(tag(r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""), r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     redirect = F.regexp_extract(tag(r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     full = lambda link: F.when(link.startswith("/") & ~link.startswith("//"), F.concat(F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0), link)).when(link.contains("://"), link)
     ends = F.array_compact(F.array(full(canonical), full(redirect)))
-    found = pages.filter(F.col("url").contains("://")).select("url", F.explode(F.concat(F.array(F.lit(None).cast("string")), ends)).alias("target"))
-    return found.select(F.col("url").alias("a"), F.coalesce(F.concat(F.lit("page:"), plain_address(F.col("target"))), F.concat(F.lit("page:"), plain_address(F.col("url")))).alias("b")).distinct()
+    found = pages.filter(F.col("url").contains("://")).select("url", F.explode(F.concat(F.array("url"), ends)).alias("target"))
+    plain = F.concat(F.lit(PLAIN), plain_address(F.col("target")))
+    sides = F.explode(F.array(*(F.struct(F.col(end).alias("a"), plain.alias("b")) for end in ("url", "target"))))
+    return found.select(sides.alias("link")).select("link.a", "link.b").distinct()
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
     """Add host, path, rule and verdict to ``pages`` by their ``url``.
 
     A page that a rule fits takes that rule's verdict. Any other page takes its verdict from its aliases: the urls it is
-    connected with by ``links`` (a, b), which hold redirects and canonical links. One allowed alias allows it, else one
+    connected with by ``links`` (a, b), which hold redirects and canonical links; ends that start with ``PLAIN`` only
+    connect, and fit no rule. One allowed alias allows it, else one
     blocked alias blocks it, else it is allowed. Null urls and urls without ``://`` have no aliases, and are allowed.
     Columns of ``pages`` with the names of the results are replaced.
     """
@@ -80,7 +88,7 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: tuple[UrlRule, ...] =
     url = F.col("url")
     judged = pages.withColumns({"host": host_of(url), "path": path_of(url)}).withColumn("_match", matching_rule(F.col("host"), F.col("path"), rules))
     groups = connected_components(links)
-    ruled = groups.withColumn("verdict", matching_rule(host_of(F.col("node")), path_of(F.col("node")), rules)["verdict"])
+    ruled = groups.filter(~F.col("node").startswith(PLAIN)).withColumn("verdict", matching_rule(host_of(F.col("node")), path_of(F.col("node")), rules)["verdict"])
     verdicts = ruled.groupBy("component").agg(F.min("verdict").alias("verdict")).dropna()  # "allow" comes before "block"
     aliases = groups.join(verdicts, "component").select(F.col("node").alias("url"), F.col("verdict").alias("_alias"))
     return (

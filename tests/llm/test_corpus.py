@@ -193,6 +193,24 @@ def test_targets_of_links_are_judged_and_inner_urls_are_not(spark):
     assert verdicts_of_pages(spark, pages) == ["block", "block", "allow", "allow"]
 
 
+def test_links_are_resolved_against_their_page(spark):
+    page = "http://a.org/b/c/d?q=//#f"
+    expected = {
+        "//g.net/x": "http://g.net/x", "/g": "http://a.org/g", "g.html": "http://a.org/b/c/g.html", "../g": "http://a.org/b/g", "./": "http://a.org/b/c/", "../../../g/..?y=/../": "http://a.org/?y=/../",
+        "?id=1": "http://a.org/b/c/d?id=1", "#s": "http://a.org/b/c/d?q=//#s", "login?next=https://x.net/": "http://a.org/b/c/login?next=https://x.net/", "HTTPS://h.org/./i": "HTTPS://h.org/i", "mailto:x@y.org": None, "": None,
+    }
+    links = spark.createDataFrame([(link, page) for link in expected], "link string, page string")
+    assert {r.link: r.full for r in links.select("link", url_filter.resolved(F.col("link"), F.col("page")).alias("full")).collect()} == expected
+    pages = [
+        ("https://a.org/1", '<link rel="canonical" href="//x.net/es/1">'),
+        ("https://x.net/es/2", '<link rel="canonical" href="../two">'),
+        ("https://x.net/two", None),
+        ("https://a.org/3", '<base href="//x.net/fr/"><meta http-equiv="refresh" content="0; url=page.html">'),
+        ("https://a.org", '<link rel="canonical" href="page.html">'),
+    ]
+    assert verdicts_of_pages(spark, pages) == ["block", "block", "block", "block", "allow"]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select((F.col("id") + 1).alias("a"), F.col("id").alias("b")).union(spark.createDataFrame([(99, 99), (5, 5), (None, 1)], "a long, b long"))
     found = {r.node: r.component for r in connected_components(links).collect()}

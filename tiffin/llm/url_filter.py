@@ -59,17 +59,51 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""), path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(F.lit("")))
 
 
+def without_dots(url: Column) -> Column:
+    """``url`` with the steps ``.`` and ``..`` of its path taken."""
+    path = path_of(url)
+
+    def step(done: Column, name: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))
+        return F.when(name == "..", up).when(name == ".", done).otherwise(F.array_append(done, name))
+
+    names = F.aggregate(F.split(F.substr(path, F.lit(2)), "/"), F.array().cast("array<string>"), step)
+    last = F.when(path.rlike(r"/\.\.?\z") & (F.size(names) > 0), "/").otherwise("")
+    taken = F.concat(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.lit("/"), F.array_join(names, "/"), last, F.regexp_extract(url, r"(?s)^[^?#]*(.*)\z", 1))
+    return F.when(path.rlike(r"/\.\.?(/|\z)"), taken).otherwise(url)
+
+
+def resolved(link: Column, base: Column) -> Column:
+    """The full url of a link in a page with the url ``base`` (RFC 3986); null for an empty link, and for one without a host such as ``mailto:``."""
+    before = lambda end: F.regexp_extract(base, end, 0)
+    site = before(r"(?s)^.*?://[^/?#]*")
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(base), r"(?s)^.*/", 0), F.lit("")), F.lit("/"))
+    return without_dots(
+        F.when(link == "", None)
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.rlike(r"^[^:]*://"), link))
+        .when(link.startswith("//"), F.concat(before(r"(?s)^.*?:(?=//)"), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(before(r"(?s)^[^?#]*"), link))
+        .when(link.startswith("#"), F.concat(before(r"(?s)^[^#]*"), link))
+        .otherwise(F.concat(site, folder, link))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(a, b): each page's url with its canonical link and its redirect, and all these urls with their usual addresses.
 
     Usual addresses start with ``PLAIN``, so that none is taken for a url.
     """
     tag = lambda pattern: F.regexp_extract("html", pattern, 0)
-    canonical = F.regexp_extract(tag(r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""), r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
+    href = r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)"""
+    canonical = F.regexp_extract(tag(r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""), href, 1)
     redirect = F.regexp_extract(tag(r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    full = lambda link: F.when(link.startswith("/") & ~link.startswith("//"), F.concat(F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0), link)).when(link.contains("://"), link)
-    ends = F.array_compact(F.array(full(canonical), full(redirect)))
-    found = pages.filter(F.col("url").contains("://")).select("url", F.explode(F.concat(F.array("url"), ends)).alias("target"))
+    base = F.regexp_extract(tag(r"""(?i)<base\b[^>]*\bhref\b[^>]*>"""), href, 1)
+    given = pages.filter(F.col("url").contains("://")).select("url", F.filter(F.array(canonical, redirect), lambda link: link != "").alias("links"), base.alias("base"))
+    # Few pages have links, and only theirs are resolved.
+    linked = given.filter(F.size("links") > 0).select("url", F.explode("links").alias("link"), F.coalesce(resolved(F.col("base"), F.col("url")), "url").alias("base"))
+    targets = linked.select("url", resolved(F.col("link"), F.col("base")).alias("target")).dropna()
+    found = given.select("url", F.col("url").alias("target")).union(targets)
     plain = F.concat(F.lit(PLAIN), plain_address(F.col("target")))
     sides = F.explode(F.array(*(F.struct(F.col(end).alias("a"), plain.alias("b")) for end in ("url", "target"))))
     return found.select(sides.alias("link")).select("link.a", "link.b").distinct()

@@ -156,6 +156,24 @@ def test_quality_counts(spark):
         assert repeated is None or row.n_repeat_words == len(repeated)
 
 
+def test_shuffled_words_are_unusual_in_any_script(spark):
+    rnd = random.Random(7)
+    texts = []
+    for letters in ("abcdefgh", "абвгдежз"):  # made-up languages, in which two words can follow each word
+        vocabulary = ["".join(rnd.choice(letters) for _ in range(6)) for _ in range(300)]
+        for _ in range(150):
+            at, said = rnd.randrange(300), []
+            for _ in range(120):
+                said.append(vocabulary[at])
+                at = (7 * at + rnd.choice([1, 5])) % 300
+            texts.append(" ".join(said))
+        texts.append(" ".join(rnd.sample(said, len(said))))
+    rows = spark.createDataFrame([(n, t, "one" if n < 151 else "two") for n, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = collected(text_quality.judge_quality(rows))
+    for start in (0, 151):
+        assert found[start + 150].perplexity > 3 * max(found[n].perplexity for n in range(start, start + 150))
+
+
 def test_shards_are_whole_and_stable(spark):
     texts = ODD + made_up_texts(6)
     written = sharding.write_shards(table(spark, texts), fresh_dir(spark, "test-shards"), shards=5, bucket_bytes=2000).collect()

@@ -2,119 +2,149 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.text_arrays import SPACE, Texts, gram_hash, mix, running_hash, slices, span_hash, words
 from tiffin.session import fresh_dir
 
-# Letters of the model: white space 0, a-z 1 to 26, A-Z 27, digits 28, other ASCII 29, and bytes of other characters 30 and 31.
-LETTERS = 32
-ORDER = 4
-_LETTER = np.full(256, 29, np.uint32)
-_LETTER[SPACE] = 0
-_LETTER[ord("a") : ord("z") + 1] = np.arange(1, 27)
-_LETTER[ord("A") : ord("Z") + 1] = 27
-_LETTER[ord("0") : ord("9") + 1] = 28
-_LETTER[128:] = 30 + np.arange(128) % 2
-
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
+# What is taken off the number of different words before a word.
+WORD_DISCOUNT = 0.75
 # How many spreads a text's mean surprise may lie from its language's median.
 WIDTH = 6.0
 
 
-def gram_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of four letters within a text, and the text of each."""
-    letters = _LETTER[texts.data]
-    codes = letters[: max(0, len(letters) - ORDER + 1)].copy()
-    for n in range(1, ORDER):
-        codes = codes * np.uint32(LETTERS) + letters[n : n + len(codes)]
-    owners = np.repeat(np.arange(len(texts)), np.diff(texts.bounds))
-    inside = owners[: len(codes)] == owners[len(letters) - len(codes) :]
-    return codes[inside], owners[: len(codes)][inside]
+def language_hashes(langs: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each language's name."""
+    names = langs.dictionary_encode()
+    hashes = [int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in names.dictionary.to_pylist()]
+    return np.array(hashes, np.uint64)[names.indices.to_numpy()]
+
+
+def text_keys(texts: Texts, langs: np.ndarray) -> np.ndarray:
+    """A hash of each text and its language. Its last bit says which half of the texts it belongs to, so copies share a half."""
+    return mix(span_hash(running_hash(texts.data), texts.bounds[:-1], texts.bounds[1:]) + mix(langs))
+
+
+def word_chain(texts: Texts, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with their languages, and the text of each; after a text's last word comes a mark for its end."""
+    found = words(texts)
+    filled = np.flatnonzero(np.diff(found.bounds))
+    owners = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
+    ends = found.bounds[1:][filled]
+    owners = np.insert(owners, ends, filled)
+    return mix(np.insert(found.hashes, ends, np.uint64(0)) + langs[owners]), owners
 
 
-def count_grams(documents: DataFrame) -> DataFrame:
-    """(lang, gram, found) over all texts: at most 32**4 rows per language, added up in each task before they move."""
+def count_pairs(documents: DataFrame) -> DataFrame:
+    """(lang, first, second, found_0, found_1): how often a word follows another in each half of the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            langs = batch.column("lang").fill_null("").to_pylist()
+            names = batch.column("lang").fill_null("")
             for texts in slices(batch.column("text")):
-                codes, owners = gram_codes(texts)
-                names, number = np.unique(langs[texts.first_row : texts.first_row + len(texts)], return_inverse=True)
-                for n, name in enumerate(names.tolist()):
-                    totals.setdefault(name, np.zeros(LETTERS**ORDER, np.int64))
-                    totals[name] += np.bincount(codes[number[owners] == n], minlength=LETTERS**ORDER)
-        for name, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])], ["lang", "gram", "found"])
+                here = names.slice(texts.first_row, len(texts))
+                langs = language_hashes(here)
+                chain, owners = word_chain(texts, langs)
+                inside = np.flatnonzero(owners[1:] == owners[:-1])
+                half = (text_keys(texts, langs) & np.uint64(1))[owners[inside]]
+                _, at, number = np.unique(gram_hash(chain, 2)[inside], return_index=True, return_inverse=True)
+                later = np.bincount(number, half, len(at)).astype(np.int64)
+                at = inside[at]
+                columns = [here.take(pa.array(owners[at])), pa.array(chain[at].view(np.int64)), pa.array(chain[at + 1].view(np.int64)), pa.array(np.bincount(number, minlength=len(at)) - later), pa.array(later)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "first", "second", "found_0", "found_1"])
 
-    return documents.select("lang", "text").mapInArrow(count, "lang string, gram long, found long").groupBy("lang", "gram").agg(F.sum("found").alias("found"))
+    counted = documents.select("lang", "text").mapInArrow(count, "lang string, first long, second long, found_0 long, found_1 long")
+    return counted.groupBy("lang", "first", "second").agg(F.sum("found_0").alias("found_0"), F.sum("found_1").alias("found_1"))
 
 
-@dataclass
-class KneserNey:
-    """Interpolated modified Kneser-Ney surprise (negative log probability) of the counted grams, in arrays sorted by gram.
+def text_items(documents: DataFrame) -> DataFrame:
+    """(text_key, first, second, times): the different words and word pairs of each text; a word alone has no ``second``, which is 0."""
 
-    A gram that was never counted takes the surprise of the lower orders, kept for its last three letters.
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("lang").fill_null("")
+            for texts in slices(batch.column("text")):
+                langs = language_hashes(names.slice(texts.first_row, len(texts)))
+                chain, owners = word_chain(texts, langs)
+                keys = text_keys(texts, langs)
+                inside = np.flatnonzero(owners[1:] == owners[:-1])
+                for items, at, following in ((chain, np.arange(len(chain)), False), (gram_hash(chain, 2)[inside], inside, True)):
+                    _, first, times = np.unique(mix(items + mix(owners[at].astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
+                    at = at[first]
+                    second = chain[at + 1] if following else np.zeros(len(at), np.uint64)
+                    columns = [keys[owners[at]], chain[at], second]
+                    yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(times)], ["text_key", "first", "second", "times"])
+
+    return documents.select("lang", "text").mapInArrow(listed, "text_key long, first long, second long, times long")
+
+
+def _discount(found: Column, half: int) -> Column:
+    """What is taken off a count of 1, 2 and more, from the numbers of pairs seen one to four times."""
+    once, twice, thrice, four = (F.greatest(F.col(f"seen_{half}")[n], F.lit(1)) for n in range(4))
+    share = once / (once + 2 * twice)
+    within = lambda value, high: F.least(F.greatest(value, F.lit(0.1)), F.lit(high))
+    first, second, more = within(1 - 2 * share * twice / once, 0.9), within(2 - 3 * share * thrice / twice, 1.8), within(3 - 4 * share * four / thrice, 2.7)
+    return F.when(found == 0, 0.0).when(found == 1, first).when(found == 2, second).otherwise(more)
+
+
+def word_model(documents: DataFrame) -> DataFrame:
+    """(first, second, chance_0, chance_1): what words and pairs add to the log probability of a text, by the texts of each half.
+
+    This is an interpolated modified Kneser-Ney model of word pairs. A pair's probability is that of its second word
+    times the share that discounting leaves to new pairs after the first. Both are kept with the words, under a
+    ``second`` of 0; a pair that was seen adds the rest. Pairs that only one half has add nothing to a text of it, so
+    they are left out. All tables grow with the texts, and stay distributed.
     """
-
-    grams: np.ndarray
-    surprise: np.ndarray
-    unseen: np.ndarray
-
-    @classmethod
-    def fit(cls, grams: np.ndarray, found: np.ndarray) -> KneserNey:
-        order = np.argsort(grams)
-        grams, found = grams[order], found[order]
-        counts = np.zeros(LETTERS**ORDER)
-        counts[grams] = found
-        levels = [counts.reshape(-1, LETTERS)]
-        for n in range(1, ORDER):  # lower orders count the different letters seen before a gram
-            kinds = (levels[-1].reshape(LETTERS, -1) > 0).sum(0).astype(float)
-            levels.append(kinds.reshape(-1, LETTERS))
-        chance = np.full(LETTERS, 1 / LETTERS)
-        lower = chance
-        for level in reversed(levels):
-            lower, chance = chance, cls._interpolate(level, chance)
-        unseen = lower.reshape(-1)
-        back = cls._left_over(levels[0])
-        unknown = -np.log(np.maximum(back[:, None] * unseen.reshape(-1, LETTERS)[np.arange(len(back)) % (len(unseen) // LETTERS)], 1e-12)).ravel()
-        return cls(grams, -np.log(chance.ravel()[grams]).astype(np.float32), unknown.astype(np.float32))
-
-    @staticmethod
-    def _discounts(level: np.ndarray) -> np.ndarray:
-        """What is taken off counts of 0, 1, 2 and more, from the numbers of grams seen one to four times."""
-        once, twice, thrice, four = (max(1, int((level == n).sum())) for n in range(1, 5))
-        share = once / (once + 2 * twice)
-        return np.clip([0, 1 - 2 * share * twice / once, 2 - 3 * share * thrice / twice, 3 - 4 * share * four / thrice], [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
-
-    @classmethod
-    def _left_over(cls, level: np.ndarray) -> np.ndarray:
-        """The share of each context that discounting leaves to the lower order; all of it for a new context."""
-        off = cls._discounts(level)[np.minimum(level, 3).astype(int)]
-        total = level.sum(1)
-        return np.where(total > 0, off.sum(1) / np.maximum(total, 1), 1.0)
-
-    @classmethod
-    def _interpolate(cls, level: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        off = cls._discounts(level)[np.minimum(level, 3).astype(int)]
-        lower = lower.reshape(-1, LETTERS)
-        below = lower[np.arange(len(level)) % len(lower)]
-        return (level - off) / np.maximum(level.sum(1), 1)[:, None] + cls._left_over(level)[:, None] * below
-
-    def table(self) -> np.ndarray:
-        """The surprise of every possible gram, for a task that looks up very many."""
-        values = self.unseen.copy()
-        values[self.grams] = self.surprise
-        return values
+    spark, folder, halves = documents.sparkSession, fresh_dir(documents.sparkSession, "word-model"), (0, 1)
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    pairs = written(count_pairs(documents), "pairs")
+    seen = lambda half: F.array(*(F.count_if(F.col(f"found_{half}") == n) for n in range(1, 5))).alias(f"seen_{half}")
+    # One row per language.
+    sizes = written(pairs.groupBy("lang").agg(*(seen(h) for h in halves), *(F.count_if(F.col(f"found_{h}") > 0).alias(f"pairs_{h}") for h in halves)), "sizes")
+    pairs = pairs.join(F.broadcast(sizes), "lang")
+    off = {h: _discount(F.col(f"found_{h}"), h) for h in halves}
+    sums = lambda names: [F.sum(name).alias(name) for name in names]
+    firsts = [name for h in halves for name in (f"total_{h}", f"left_{h}")]
+    seconds = [f"kinds_{h}" for h in halves]
+    before = pairs.select("lang", F.col("first").alias("word"), *(c for h in halves for c in (F.col(f"found_{h}").alias(f"total_{h}"), off[h].alias(f"left_{h}")))).groupBy("lang", "word").agg(*sums(firsts))
+    after = pairs.select("lang", F.col("second").alias("word"), *((F.col(f"found_{h}") > 0).cast("long").alias(f"kinds_{h}") for h in halves)).groupBy("lang", "word").agg(*sums(seconds))
+    vocabulary = written(before.unionByName(after, allowMissingColumns=True).groupBy("lang", "word").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in firsts + seconds)), "words")
+    known = vocabulary.groupBy("lang").agg(*(F.count_if(F.col(f"kinds_{h}") > 0).alias(f"words_{h}") for h in halves))
+
+    def word_chance(half: int) -> Column:
+        """By the different words before it. All unknown words together count as one word more."""
+        kinds, count = F.col(f"kinds_{half}"), F.col(f"words_{half}")
+        return (F.greatest(kinds - WORD_DISCOUNT, F.lit(0.0)) + WORD_DISCOUNT * count / (count + 1)) / F.nullif(f"pairs_{half}", F.lit(0))
+
+    rated = vocabulary.join(F.broadcast(known), "lang").join(F.broadcast(sizes), "lang").select("word", *firsts, *(word_chance(h).alias(f"word_{h}") for h in halves))
+    rated = written(rated, "chances")
+    new_pair = lambda h: F.when(F.col(f"total_{h}") > 0, F.col(f"left_{h}") / F.col(f"total_{h}")).otherwise(1.0)
+    alone = rated.select(F.col("word").alias("first"), F.lit(0).cast("long").alias("second"), *((F.ln(f"word_{h}") + F.ln(new_pair(h))).alias(f"chance_{h}") for h in halves))
+    shared = pairs.filter("found_0 > 0 AND found_1 > 0").select("first", "second", *((F.col(f"found_{h}") - off[h]).alias(f"rest_{h}") for h in halves))
+    shared = shared.join(rated.select(F.col("word").alias("first"), "left_0", "left_1"), "first").join(rated.select(F.col("word").alias("second"), "word_0", "word_1"), "second")
+    return alone.union(shared.select("first", "second", *(F.log1p(F.col(f"rest_{h}") / (F.col(f"left_{h}") * F.col(f"word_{h}"))).alias(f"chance_{h}") for h in halves)))
+
+
+def surprises(documents: DataFrame) -> DataFrame:
+    """(text_key, surprise, word_surprise): the mean negative log probability of a text's words, and the same if none of its pairs had been seen.
+
+    The half of the texts that a text isn't in gives its probabilities, so no text and none of its copies vouch for themselves.
+    """
+    chance = F.when(F.col("text_key").bitwiseAND(1) == 0, F.col("chance_1")).otherwise(F.col("chance_0")) * F.col("times")
+    found = text_items(documents).join(word_model(documents), ["first", "second"]).select("text_key", chance.alias("chance"), F.when(F.col("second") == 0, F.col("times")).alias("words"))
+    summed = found.groupBy("text_key").agg(F.sum("chance").alias("all"), F.sum(F.when(F.col("words").isNotNull(), F.col("chance"))).alias("alone"), F.sum("words").alias("words"))
+    return summed.select("text_key", (-F.col("all") / F.col("words")).alias("surprise"), (-F.col("alone") / F.col("words")).alias("word_surprise"))
 
 
 def _repeats(owners: np.ndarray, hashes: np.ndarray, later_only: bool) -> np.ndarray:
@@ -162,30 +192,20 @@ def text_counts(texts: Texts) -> dict[str, np.ndarray]:
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def measure(documents: DataFrame, models: dict[str, KneserNey]) -> DataFrame:
-    """(doc_id, lang, counts, surprise): the mean surprise of a text's letters in its language; null below four letters."""
-    shared = documents.sparkSession.sparkContext.broadcast(models)  # at most 12 MB per language
+def measure(documents: DataFrame) -> DataFrame:
+    """(doc_id, lang, text_key, counts) for each document."""
     key = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = {lang: model.table() for lang, model in shared.value.items()}
         for batch in batches:
             lang = batch.column("lang").fill_null("")
             for texts in slices(batch.column("text")):
                 here = lang.slice(texts.first_row, len(texts))
-                codes, owners = gram_codes(texts)
-                values = np.zeros(len(codes))
-                names, number = np.unique(here.to_pylist(), return_inverse=True)
-                for n, name in enumerate(names.tolist()):
-                    own = number[owners] == n
-                    values[own] = tables[name][codes[own]] if name in tables else 0
-                size = np.bincount(owners, minlength=len(texts))
-                mean = np.bincount(owners, values, minlength=len(texts)) / np.maximum(size, 1)
                 counts = text_counts(texts)
-                columns = [batch.column("doc_id").slice(texts.first_row, len(texts)), here, *(pa.array(c.astype(np.int64)) for c in counts.values()), pa.array(mean, mask=size == 0)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *counts, "surprise"])
+                columns = [batch.column("doc_id").slice(texts.first_row, len(texts)), here, pa.array(text_keys(texts, language_hashes(here)).view(np.int64)), *(pa.array(c.astype(np.int64)) for c in counts.values())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "text_key", *counts])
 
-    return documents.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {key}, lang string, {COUNTS}, surprise double")
+    return documents.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {key}, lang string, text_key long, {COUNTS}")
 
 
 def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
@@ -193,13 +213,12 @@ def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
 
     Fewer than 50 words, or more than half of them in repeated three-word windows, fail at once. Of the others, a text
     is rejected if its perplexity lies outside its language's band: ``width`` spreads around the median of the log, where
-    a spread is the distance between the quartiles over 1.35. The model is counted over all texts, by language; a null
-    language is one of its own. Null and empty texts have no words. Repeated rows count each.
+    a spread is the distance between the quartiles over 1.35. The model counts the word pairs of all texts, by language;
+    a null language is one of its own. Null and empty texts have no words. Repeated rows count each.
     """
     spark = documents.sparkSession
-    models = {lang: KneserNey.fit(rows["gram"].to_numpy(), rows["found"].to_numpy()) for lang, rows in count_grams(documents).toPandas().groupby("lang")}
     path = fresh_dir(spark, "text-quality")
-    measured = measure(documents, models)
+    measured = measure(documents).join(surprises(documents), "text_key", "left")
     measured.write.parquet(path)
     measured = spark.read.schema(measured.schema).parquet(path).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
@@ -208,7 +227,7 @@ def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
     reach = F.lit(width) * F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.35, F.lit(0.02))
     bands = bands.select("lang", (F.col("q")[1] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
     usual = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
-    # One small row per language, of which each has a model on the driver already.
+    # One small row per language.
     return measured.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & usual).alias("kept"), F.exp("surprise").alias("perplexity")
     )

@@ -174,6 +174,19 @@ def test_shuffled_words_are_unusual_in_any_script(spark):
         assert found[start + 150].perplexity > 3 * max(found[n].perplexity for n in range(start, start + 150))
 
 
+def test_junk_is_rejected_and_copies_are_kept(spark):
+    rnd = random.Random(8)
+    vocabulary = [f"w{n}" for n in range(3000)]
+    weights = [1 / (n + 3) for n in range(3000)]
+    texts = [" ".join(rnd.choices(vocabulary, weights, k=150)) for _ in range(400)]
+    copies = [texts[0] + f" end{n}" for n in range(20)]
+    # Made-up junk: signs after every word, and signs between the words.
+    junk = [" ".join(w + rnd.choice(["###", "$$$", "%%%"]) for w in t.split()) for t in texts[:8]] + [" | ".join(t.split()) for t in texts[8:16]]
+    found = collected(text_quality.judge_quality(table(spark, texts + copies + junk).withColumn("lang", F.lit("en"))))
+    assert not any(found[n].kept for n in range(420, 436))
+    assert all(found[n].kept for n in range(400, 420)) and sum(found[n].kept for n in range(400)) >= 396
+
+
 def test_shards_are_whole_and_stable(spark):
     texts = ODD + made_up_texts(6)
     written = sharding.write_shards(table(spark, texts), fresh_dir(spark, "test-shards"), shards=5, bucket_bytes=2000).collect()

@@ -16,8 +16,8 @@ from tiffin.session import fresh_dir
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # What is taken off the number of different words before a word.
 WORD_DISCOUNT = 0.75
-# How many spreads a text's mean surprise may lie from its language's median.
-WIDTH = 6.0
+# How many spreads from its language's median a text is an outlier (Iglewicz and Hoaglin, 1993).
+WIDTH = 3.5
 
 
 def language_hashes(langs: pa.Array) -> np.ndarray:
@@ -212,8 +212,9 @@ def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
     """Per document: the counts, its perplexity, ``base_failed`` and ``kept``.
 
     Fewer than 50 words, or more than half of them in repeated three-word windows, fail at once. Of the others, a text
-    is rejected if its perplexity lies outside its language's band: ``width`` spreads around the median of the log, where
-    a spread is the distance between the quartiles over 1.35. The model counts the word pairs of all texts, by language;
+    is rejected if it is an outlier of its language: if the log of its perplexity lies more than ``width`` spreads above
+    the median, or its ``word_surprise`` as far below. The lower limit leaves out which pairs were seen, since these
+    only tell that a text resembles others. A spread is the distance between the quartiles over 1.35. The model counts the word pairs of all texts, by language;
     a null language is one of its own. Null and empty texts have no words. Repeated rows count each.
     """
     spark = documents.sparkSession
@@ -222,11 +223,11 @@ def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
     measured.write.parquet(path)
     measured = spark.read.schema(measured.schema).parquet(path).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 
-    quarters = F.percentile_approx("surprise", [0.25, 0.5, 0.75], 10_000)
-    bands = measured.filter("NOT base_failed").groupBy("lang").agg(quarters.alias("q"))
-    reach = F.lit(width) * F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.35, F.lit(0.02))
-    bands = bands.select("lang", (F.col("q")[1] - reach).alias("low"), (F.col("q")[1] + reach).alias("high"))
-    usual = F.coalesce(F.col("surprise").between(F.col("low"), F.col("high")), F.lit(True))
+    quarters = lambda name: F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000)
+    reach = lambda q: F.lit(width) * F.greatest((q[2] - q[0]) / 1.35, F.lit(0.02))
+    bands = measured.filter("NOT base_failed").groupBy("lang").agg(quarters("surprise").alias("q"), quarters("word_surprise").alias("w"))
+    bands = bands.select("lang", (F.col("w")[1] - reach(F.col("w"))).alias("low"), (F.col("q")[1] + reach(F.col("q"))).alias("high"))
+    usual = F.coalesce((F.col("surprise") <= F.col("high")) & (F.col("word_surprise") >= F.col("low")), F.lit(True))
     # One small row per language.
     return measured.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & usual).alias("kept"), F.exp("surprise").alias("perplexity")

@@ -61,7 +61,11 @@ def test_packing_round_trip(spark):
     assert max(ends.values()) <= 1024 and len(ends) <= -(-sum(ends.values()) // 1024) + 1
 
 
-def test_similar_groups_equal_all_pairs(spark):
+@pytest.mark.parametrize("rooms", [None, (5, 600)])
+def test_similar_groups_equal_all_pairs(spark, monkeypatch, rooms):
+    if rooms:  # so small that groups are compared in parts
+        monkeypatch.setattr(similar_documents, "SHARD_DOCUMENTS", rooms[0])
+        monkeypatch.setattr(similar_documents, "FAMILY_SHINGLES", rooms[1])
     texts = made_up_texts(2)
 
     def shingles(text):
@@ -78,6 +82,29 @@ def test_similar_groups_equal_all_pairs(spark):
     assert [(found[n].n_shingles, found[n].component_id) for n in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_large_groups_are_compared_in_bounded_tiles(spark):
+    sizes = []
+
+    def compare(tiles):  # all but the last three documents are alike, and those are like number 7 only
+        held = {}
+        for row in tiles.collect():
+            held.setdefault(row.tile, []).append(row.doc_id)
+        sizes.append([len(ids) for ids in held.values()])
+        alike = lambda a, b: max(a, b) < 997 or min(a, b) == 7
+        links = [(a, b) for ids in held.values() for n, a in enumerate(ids) for b in ids[:n] if alike(a, b)]
+        return spark.createDataFrame(links, "a long, b long")
+
+    def written(rows):
+        path = fresh_dir(spark, "test-tiles") + "/rows"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    members = spark.range(1000).selectExpr("0L AS family", "id AS doc_id", "1L AS weight", "20L AS parts")
+    links = similar_documents.links_by_tiles(members, 50, compare, written)
+    assert {r.component for r in connected_components(links).collect()} == {0}
+    assert max(map(max, sizes)) <= 100 and sum(map(sum, sizes)) < 2500
+
+
 def test_repeated_passages_equal_plain_search(spark):
     rnd = random.Random(3)
     passages = ["".join(rnd.choice("abcé \n") for _ in range(n)) for n in (49, 50, 51, 90, 300)] + ["ab " * 40, "\0" * 70]

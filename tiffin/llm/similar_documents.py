@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.components import connected_components
@@ -20,6 +21,10 @@ PERCENT = 80
 COMMON_SHARE = 1 / 1000
 # Shingles that meet in one task when a family of similar documents is compared.
 FAMILY_SHINGLES = 2_000_000
+# Documents with a common shingle that meet in one task when candidates are searched.
+SHARD_DOCUMENTS = 20_000
+# Documents of a group that is too large for one task which all its tasks see.
+PIVOTS = 8
 LEAF = 32
 
 
@@ -151,8 +156,8 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index the documents of each shard and connect those whose counts allow enough overlap."""
-    for table, bounds in whole_groups(batches, "shard"):
+    """Index the documents of each tile and connect those whose counts allow enough overlap."""
+    for table, bounds in whole_groups(batches, "tile"):
         ids, sizes, pairs = table.column("doc_id").to_numpy(), table.column("n_shingles").to_numpy(), set()
         points = [np.frombuffer(p, np.uint8) for p in table.column("groups").to_pylist()]
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -192,42 +197,74 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(pairs)
 
 
+def links_by_tiles(members: DataFrame, room: int, compare: Callable[[DataFrame], DataFrame], written: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) that connect all documents which comparing every pair within each group would connect.
+
+    ``members`` has a row (family, doc_id, weight, parts) for each document of a group, ``parts`` being the group's weight
+    over ``room``, rounded up. ``compare`` links the documents (doc_id, tile) of each tile. The parts of a large group are
+    tiles that share a few pivots, which connect what is alike. Only documents outside its largest connected set then
+    meet the other parts, in tiles of up to twice ``room``. So near copies cost a constant number of rows each.
+    """
+    tiled = lambda rows: rows.select("doc_id", F.xxhash64("family", "part", "chunk").alias("tile")).distinct()
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    members = members.withColumns({"part": F.pmod(F.xxhash64("doc_id"), F.col("parts")), "chunk": F.lit(-1).cast("long")})
+    large = written(members.filter("parts > 1"))
+    if large.isEmpty():
+        return compare(tiled(members))
+    ranked = large.withColumn("rank", F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("doc_id", F.lit(1)))))
+    pivots = ranked.filter(F.col("rank") <= PIVOTS).select("family", "doc_id", every("parts").alias("part"), "chunk")
+    links = written(compare(tiled(members.select("family", "doc_id", "part", "chunk").union(pivots))))
+
+    found = large.join(connected_components(links), F.col("doc_id") == F.col("node"), "left").withColumn("linked", F.coalesce("component", "doc_id"))
+    # One row for each large group.
+    main = found.groupBy("family", "linked").count().groupBy("family").agg(F.max_by("linked", F.struct("count", "linked")).alias("main"))
+    rest = written(found.join(F.broadcast(main), "family").filter("linked <> main").select("family", "doc_id", "weight", "parts"))
+    chunks = F.broadcast(rest.groupBy("family").agg(F.ceil(F.sum("weight") / room).alias("chunks")))
+    apart = rest.join(chunks, "family").select("family", "doc_id", every("parts").alias("part"), F.pmod(F.xxhash64("doc_id", F.lit(2)), F.col("chunks")).alias("chunk"))
+    whole = large.drop("chunk").join(chunks, "family").select("family", "doc_id", "part", every("chunks").alias("chunk"))
+    return links.union(compare(tiled(whole.union(apart))))
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each document, linked where the Jaccard similarity is at least 0.8.
 
     ``component_id`` is the smallest doc_id that links reach. Documents with equal sets are one from the start. The index
-    is sharded by rare shingles: each R-tree holds the documents that share one, and similar documents always meet in
-    some tree. What the trees connect forms families, whose whole sets are then compared; a large family is compared part
-    against part in separate tasks. Null and empty texts have no shingles and no links. Ids are integers; repeated rows
+    is sharded by rare shingles: each R-tree holds documents that share one, and similar documents always meet in some
+    tree or are connected through others. What the trees connect forms families, whose whole sets are then compared. Large
+    shards and families are compared in parts (see ``links_by_tiles``). Null and empty texts have no shingles and no links. Ids are integers; repeated rows
     give repeated results; other columns are ignored.
     """
     spark = documents.sparkSession
     folder = fresh_dir(spark, "similar-documents")
 
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    def written(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
 
-    signed = written(_signatures(documents, _common_shingles(documents)), "signatures")
+    signed = written(_signatures(documents, _common_shingles(documents)))
     same_set = ["n_shingles", "print"]
     classes = signed.filter("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     members = signed.join(classes, same_set, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     unlike = signed.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
-    listed = unlike.select("doc_id", F.explode("firsts").alias("shard"))
-    shared = listed.withColumn("found", F.expr("count(*) OVER (PARTITION BY shard)")).filter("found > 1").drop("found")
-    sharded = shared.join(unlike.select("doc_id", "n_shingles", "groups"), "doc_id").repartition("shard").sortWithinPartitions("shard")
-    families = connected_components(sharded.mapInArrow(_search, LINKS).distinct())
-
-    parted = (
-        families.join(unlike.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-        .join(families.join(unlike.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("component").agg(F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES).alias("parts")), "component")
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select(F.col("node").alias("doc_id"), F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("tile"))
-    )
-    compared = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(parted, "doc_id").repartition("tile").sortWithinPartitions("tile")
-    groups = connected_components(compared.mapInArrow(_verify, LINKS))
+    def search(tiles: DataFrame) -> DataFrame:
+        indexed = tiles.join(unlike.select("doc_id", "n_shingles", "groups"), "doc_id")
+        return indexed.repartition("tile").sortWithinPartitions("tile").mapInArrow(_search, LINKS).distinct()
+
+    def verify(tiles: DataFrame) -> DataFrame:
+        texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(tiles, "doc_id")
+        return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(_verify, LINKS)
+
+    listed = unlike.select("doc_id", F.explode("firsts").alias("family"))
+    shared = listed.withColumn("found", F.expr("count(*) OVER (PARTITION BY family)")).filter("found > 1")
+    shards = written(shared.select("family", "doc_id", F.lit(1).cast("long").alias("weight"), F.ceil(F.col("found") / SHARD_DOCUMENTS).alias("parts")))
+    families = connected_components(links_by_tiles(shards, SHARD_DOCUMENTS, search, written))
+
+    sized = written(families.join(unlike.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("weight")), "node").select(F.col("component").alias("family"), F.col("node").alias("doc_id"), "weight"))
+    large = sized.groupBy("family").agg(F.ceil(F.sum("weight") / FAMILY_SHINGLES).alias("parts")).filter("parts > 1")
+    parted = sized.join(F.broadcast(large), "family", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+    groups = connected_components(links_by_tiles(parted, FAMILY_SHINGLES, verify, written))
     return members.join(groups, F.col("first_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
 

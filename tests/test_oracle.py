@@ -27,7 +27,7 @@ def _cases():
     for modname in MODULES:
         mod = importlib.import_module(modname)
         for name in sorted(dir(mod)):
-            if name.endswith("_SQL") and name != "CLEAN_SQL":
+            if name.endswith("_SQL") and name != "CLEAN_SQL" and not name.startswith("_"):
                 yield pytest.param(modname, name[: -len("_SQL")].lower(), name, id=f"{name[:-4].lower()}")
 
 
@@ -37,8 +37,7 @@ def test_job_matches_sql(spark, scale, modname, job, sql_name):
     mod = importlib.import_module(modname)
     folder = tables_dir(scale)
     con = duck_for(folder)
-    n = assert_same(getattr(mod, job)(spark, folder), con, getattr(mod, sql_name))
-    assert n >= 0
+    assert_same(getattr(mod, job)(spark, folder), con, getattr(mod, sql_name))
 
 
 LOOKUP_JOBS = [

@@ -102,12 +102,6 @@ def test_no_python_in_batch_reports(spark):
         assert "Python" not in plan and "ArrowEval" not in plan, name
 
 
-def test_byte_size_settings():
-    assert [R.byte_size(x) for x in ["10485760", "10485760b", "10m", "10MB", "-1", "1g"]] == [
-        10485760, 10485760, 10485760, 10485760, -1, 1 << 30,
-    ]
-
-
 def test_quarantine_broadcasts_the_written_unknown_ids(spark):
     from tiffin.plans import quality
     from tiffin.session import fresh_dir

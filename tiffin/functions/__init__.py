@@ -7,6 +7,8 @@ from tiffin.functions.parsing import (
     parse_number,
     parse_order_time,
     strip_text,
+    utc_date,
+    utc_hour,
 )
 
 __all__ = [
@@ -16,4 +18,6 @@ __all__ = [
     "parse_number",
     "parse_order_time",
     "strip_text",
+    "utc_date",
+    "utc_hour",
 ]

@@ -55,3 +55,13 @@ def parse_order_time(c: Column | str) -> Column:
     """
     s = strip_text(c)
     return F.when(s.rlike(TIME_LAYOUT_PATTERN), F.concat(s, F.lit("Z")).try_cast("timestamp"))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The calendar date of a TIMESTAMP in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """The hour of day (0-23) of a TIMESTAMP in UTC, whatever the session's time zone is."""
+    return F.pmod(F.floor(F.unix_seconds(_col(ts)) / 3600), F.lit(24)).cast("int")

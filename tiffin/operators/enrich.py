@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tiffin.functions.parsing import utc_date, utc_hour
+
 # Columns of the detail table, in order.
 DETAIL_COLUMNS = [
     "restaurant_id", "order_id", "customer_id", "driver_id", "quantity", "payment_method",
@@ -52,15 +54,8 @@ def enrich_orders(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def add_time_parts(df: DataFrame, ts: str = "order_time") -> DataFrame:
     """Append order_year, order_month (1-12) and order_hour (0-23) of ``ts`` in UTC, whatever the session's time zone is."""
-    seconds = F.unix_seconds(ts)
-    utc_date = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
-    return df.withColumns(
-        {
-            "order_year": F.year(utc_date),
-            "order_month": F.month(utc_date),
-            "order_hour": F.pmod(F.floor(seconds / 3600), F.lit(24)).cast("int"),
-        }
-    )
+    date = utc_date(ts)
+    return df.withColumns({"order_year": F.year(date), "order_month": F.month(date), "order_hour": utc_hour(ts)})
 
 
 def build_detail(orders: DataFrame, restaurants: DataFrame) -> DataFrame:

@@ -7,17 +7,12 @@ delivery minutes.
 ``rollup`` is the one generic aggregate behind them.  Keys that live on the
 order (status, payment method, calendar parts, restaurant_id, customer_id ...)
 are grouped directly.  When a key lives on the restaurant (city, cuisine, name,
-rating), the dimension is looked up in one of two ways, chosen by its size:
-
-* within the broadcast threshold, it is broadcast and the orders are
-  aggregated once after the lookup (no shuffle for the join at all);
-* beyond it, orders are first pre-aggregated per ``restaurant_id`` and
-  order-side keys, and only those partial rows are joined to the dimension
-  and re-aggregated.  The partial aggregate runs map-side, so the fact table
-  is never shuffled for the join and a restaurant taking a third of all
-  orders arrives at the join as one row per map task.
-
-Either way the result equals grouping the joined detail rows.
+rating), orders are first pre-aggregated per ``restaurant_id`` and order-side
+keys, and only those partial rows are joined to the dimension and aggregated
+again.  The partial aggregate runs map-side, so the fact table is never
+shuffled for the join, and a restaurant taking a third of all orders arrives at
+the join as one row per map task.  The result equals grouping the joined detail
+rows.
 """
 
 from __future__ import annotations

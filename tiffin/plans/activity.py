@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.parsing import parse_order_time
+from tiffin.functions.parsing import parse_order_time, utc_date
 from tiffin.operators import reports as R
 from tiffin.plans.inputs import cleaned_inputs, time_sql, with_clean
 from tiffin.session import fresh_dir
@@ -49,7 +49,7 @@ DRIVER_WORKLOAD_SQL = with_clean(
 
 
 def _month_index(ts: str) -> F.Column:
-    return F.year(ts) * 12 + F.month(ts) - 1
+    return F.year(utc_date(ts)) * 12 + F.month(utc_date(ts)) - 1
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ CUSTOMER_COHORT_RETENTION_SQL = with_clean(
 def orders_7day_rolling_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and active date: that day's orders and the sum over it and the six days before."""
     inputs = cleaned_inputs(spark, tables_dir)
-    dated = inputs.orders.where(F.col("order_time").isNotNull()).withColumn("order_date", F.to_date("order_time"))
+    dated = inputs.orders.where(F.col("order_time").isNotNull()).withColumn("order_date", utc_date("order_time"))
     days = R.count_report(dated, inputs.restaurants, ["city", "order_date"]).withColumnRenamed(R.TOTAL, "day_orders")
     w = Window.partitionBy("city").orderBy(F.unix_date("order_date")).rangeBetween(-6, 0)
     return days.withColumn("rolling_7day", F.sum("day_orders").over(w))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.parsing import parse_number, strip_text
+from tiffin.functions.parsing import parse_number, strip_text, utc_date
 from tiffin.operators import reports as R
 from tiffin.plans.inputs import clean_sql, cleaned_inputs, number_sql, with_clean
 from tiffin.session import fresh_dir, work_dir
@@ -133,7 +133,7 @@ ORDERS_BY_CITY_STATUS_SQL = _count_sql("city, order_status")
 def orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per calendar date of order time; NULL time is its own row."""
     inputs = cleaned_inputs(spark, tables_dir)
-    orders = inputs.orders.withColumn("order_date", F.to_date("order_time"))
+    orders = inputs.orders.withColumn("order_date", utc_date("order_time"))
     return R.count_report(orders, None, ["order_date"])
 
 
@@ -145,7 +145,7 @@ ORDERS_BY_DAY_SQL = with_clean(
 def orders_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders per ISO day of week (1 Monday .. 7 Sunday) and hour of day."""
     inputs = cleaned_inputs(spark, tables_dir)
-    orders = inputs.orders.withColumn("weekday", F.weekday("order_time") + 1)
+    orders = inputs.orders.withColumn("weekday", F.weekday(utc_date("order_time")) + 1)
     return R.count_report(orders, None, ["weekday", "order_hour"])
 
 

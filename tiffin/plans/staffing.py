@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions.parsing import utc_date
 from tiffin.operators import reports as R
 from tiffin.plans.inputs import cleaned_inputs, with_clean
 
@@ -22,7 +23,8 @@ def peak_deliveries_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken within an hour of a city, and on top of the totals of its earlier hours.
     """
     inputs = cleaned_inputs(spark, tables_dir)
-    length = F.least(F.round(F.col("delivery_duration_minutes") * 60e6), F.lit(ENDLESS_MICROS)).cast("long")
+    micros = F.round(F.col("delivery_duration_minutes") * 60e6)
+    length = F.when(micros > ENDLESS_MICROS, F.lit(ENDLESS_MICROS)).otherwise(micros).cast("long")
     runs = inputs.orders.where("order_id IS NOT NULL AND order_time IS NOT NULL").select(
         "restaurant_id", F.unix_micros("order_time").alias("start"), length.alias("length")
     ).where("length > 0")
@@ -69,7 +71,7 @@ def forecast_hourly_orders_by_city(spark: SparkSession, tables_dir: str, first:
     ``first``.  Every city with an earlier order has all hours of the week.
     """
     inputs = cleaned_inputs(spark, tables_dir)
-    dated = inputs.orders.where("order_id IS NOT NULL AND order_time IS NOT NULL").withColumn("order_date", F.to_date("order_time"))
+    dated = inputs.orders.where("order_id IS NOT NULL AND order_time IS NOT NULL").withColumn("order_date", utc_date("order_time"))
     counts = R.count_report(dated, inputs.restaurants, ["city", "order_date", "order_hour"])
     start, none = F.lit(first), F.lit(0.0)
     week = F.explode(F.sequence(start, F.date_add(start, FORECAST_DAYS - 1))).alias("order_date")

@@ -15,6 +15,7 @@ from tiffin.plans import batch
 from tiffin.session import fresh_dir
 from tiffin.sources.csv import (
     DuplicateColumnError,
+    parse_file,
     read_export,
     read_report,
     scan_csv,
@@ -60,6 +61,35 @@ def test_header_names_equal_after_trimming_fail(spark, tmp_path):
         trim_headers(scan_csv(spark, str(folder)))
 
 
+def test_files_with_their_own_column_order_read_as_one_table(spark, tmp_path):
+    # made-up exports: the same columns in two orders, one padded, one with a column of its own and one missing
+    (tmp_path / "a b.csv").write_text('city,restaurant_id,rating\n"Kala,pur",1,4.1\n')
+    (tmp_path / "b.csv").write_text('" rating ",restaurant_id ,city\n3.9,2,"Two\nlines"\n')
+    (tmp_path / "c.csv").write_text("note,restaurant_id,city\nx,3,C\n")
+    (tmp_path / "empty.csv").write_text("")
+    df = scan_csv(spark, str(tmp_path))
+    got = {r["restaurant_id"]: (r["city"], r["rating"], r["note"]) for r in df.collect()}
+    assert got == {"1": ("Kala,pur", "4.1", None), "2": ("Two\nlines", "3.9", None), "3": ("C", None, "x")}
+    (tmp_path / "d.csv").write_text("city,restaurant_id, city\nx,3,C\n")
+    with pytest.raises(DuplicateColumnError):
+        scan_csv(spark, str(tmp_path))
+
+
+def test_one_file_is_bound_by_its_header():
+    names = ["order_id", "city", "note"]
+    text = '\ufeff city ,extra,"order_id"\r\n"a ""b"",\nc ",x,1\r\n"",y,NA\r\n'
+    assert parse_file(text, names).to_pylist() == [
+        {"order_id": "1", "city": 'a "b",\nc ', "note": None}, {"order_id": "NA", "city": None, "note": None},
+    ]
+    assert parse_file("order_id,city\n", names).num_rows == parse_file("", names).num_rows == 0
+    with pytest.raises(DuplicateColumnError):
+        parse_file("city, city\n1,2\n", names)
+    with pytest.raises(ValueError, match="lacks columns"):
+        parse_file("city\n1\n", names, required=["order_id"])
+    with pytest.raises(ValueError):
+        parse_file("order_id,city\n1\n", names)
+
+
 def test_report_is_one_sorted_file(spark):
     rows = [("b", 5), ("a", 5), (None, 5), ("c", 9), ("d", 1)]
     df = spark.createDataFrame(rows, "city string, total_orders bigint").repartition(3)

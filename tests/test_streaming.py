@@ -58,17 +58,18 @@ FILES = [
 ]
 
 
-def _write_feed(folder: str, files: list[list[dict]], start: int = 0) -> None:
+def _write_feed(folder: str, files: list[list[dict]], start: int = 0, columns=lambda i: FEED_COLUMNS) -> None:
+    """``columns`` gives the header order of file ``i``."""
     os.makedirs(folder, exist_ok=True)
     for i, rows in enumerate(files, start=start):
         path = os.path.join(folder, f"batch-{i:03d}.csv")
         with open(path, "w", newline="") as fh:
             w = csv.writer(fh, quoting=csv.QUOTE_ALL)
-            w.writerow([f" {c} " for c in FEED_COLUMNS])
+            w.writerow([f" {c} " for c in columns(i)])
             for r in rows:
                 vals = []
-                for c in FEED_COLUMNS:
-                    v = r[c]
+                for c in columns(i):
+                    v = r.get(c, "x")
                     if isinstance(v, datetime):
                         v = v.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
                     vals.append("" if v is None else v)
@@ -94,6 +95,22 @@ def test_files_are_read_whole_and_once(spark, run):
     assert got.where(F.col("emit_seq") == 3).select("restaurant_id").first()[0] == " 100042"
 
 
+def test_each_file_is_bound_by_its_own_header(spark, run):
+    layouts = [FEED_COLUMNS, FEED_COLUMNS[::-1], ["note"] + [c for c in FEED_COLUMNS if c != "distance_km"]]
+    columns = lambda i: layouts[i % 3]
+    run.max_files_per_trigger = None  # all layouts in one micro-batch
+    _write_feed(run.feed, FILES[:4], columns=columns)
+    assert S.read_order_files(spark, run).count() == 8
+    _write_feed(run.feed, FILES[4:], start=4, columns=columns)
+    got = S.read_order_files(spark, run).withColumn("arrived_at", F.unix_micros("arrived_at"))
+    expected = []
+    for i, rows in enumerate(FILES):
+        for r in rows:
+            whole = {c: r[c] if c in columns(i) else None for c in FEED_COLUMNS}
+            expected.append(tuple(round(v.timestamp() * 1e6) if isinstance(v, datetime) else v for v in whole.values()))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_latest_record_survives_restart(spark, run):
     _write_feed(run.feed, FILES[:2])
     first = {r["order_id"]: r["order_status"] for r in L.ingest_latest(spark, run).collect()}

@@ -2,8 +2,12 @@
 
 Reading follows the export format: a header row, ``"`` as both quote and
 escape, line breaks allowed inside quoted fields.  Columns are bound by the
-header name (outer spaces stripped), never by position, so reordered exports
-and unknown extra columns are handled.
+header name (outer spaces stripped) of each file, never by position, so files
+with reordered, missing or unknown columns can lie in one folder.
+
+Large exports are read by Spark's own reader, once for each header layout that
+occurs.  Many small files that keep arriving are read whole, a file a row, and
+bound as they come (``bind_files``), so a stream needs no layout in advance.
 
 Writing doubles quotes, keeps values untrimmed and writes timestamps with
 microseconds, so a folder written here reads back with the declared schema.
@@ -12,8 +16,14 @@ The one loss is that CSV cannot tell empty text from NULL: both read as NULL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,27 +58,66 @@ class DuplicateColumnError(ValueError):
     """Two header names are equal once outer white space is removed."""
 
 
-def trim_headers(df: DataFrame) -> DataFrame:
-    """Strip outer white space from every column name; fail if two names collide."""
-    stripped = [c.strip() for c in df.columns]
+def trimmed_names(header: Sequence[str]) -> list[str]:
+    """The header's names without outer white space; fail if two are equal then."""
     seen: dict[str, str] = {}
-    for original, name in zip(df.columns, stripped):
+    for original in header:
+        name = original.strip()
         if name in seen:
             raise DuplicateColumnError(
                 f"columns {seen[name]!r} and {original!r} are both {name!r} after trimming"
             )
         seen[name] = original
-    return df.toDF(*stripped)
+    return list(seen)
+
+
+def trim_headers(df: DataFrame) -> DataFrame:
+    """Strip outer white space from every column name; fail if two names collide."""
+    return df.toDF(*trimmed_names(df.columns))
+
+
+HEADER_READERS = 16
+
+
+def _layouts(spark: SparkSession, path: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by the names in their first record; no more of a file is read. Empty files are left out."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header(uri: str) -> tuple[str, tuple[str, ...]]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = jvm.java.io.BufferedReader(text)
+        try:
+            return file.toString(), tuple(next(csv.reader(f"{line}\n" for line in iter(lines.readLine, None)), ()))
+        finally:
+            lines.close()
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, names in pool.map(header, spark.read.text(path).inputFiles()):
+            if names:
+                found.setdefault((names[0].removeprefix("\ufeff"), *names[1:]), []).append(file)
+    return found
 
 
 def scan_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = True) -> DataFrame:
-    """Read every CSV file under ``path`` with all fields as text; files with another header order are an error.
+    """Read every CSV file under ``path`` with all fields as text, under the names of its own header without outer white space.
 
-    ``multi_line`` keeps quoted line breaks inside one record; it makes each
-    file a single split, so land large exports as many files (or as Parquet).
+    Files may order their columns differently; a column that a file lacks is
+    NULL there.  ``multi_line`` keeps quoted line breaks inside one record; it
+    makes each file a single split, so land large exports as many files (or as
+    Parquet).
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower()).option("enforceSchema", "false")
-    return reader.csv(path)
+    layouts = _layouts(spark, path)
+    for header in layouts:
+        trimmed_names(header)
+    if len(layouts) < 2:
+        return trim_headers(reader.csv(path))
+    tables = [trim_headers(reader.csv(files)) for files in layouts.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def bind_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -94,6 +143,55 @@ def read_export(spark: SparkSession, path: str | Sequence[str], schema: T.Struct
     return bind_columns(scan_csv(spark, path, multi_line=multi_line), schema)
 
 
+def parse_file(text: str, names: Sequence[str], required: Sequence[str] = ()) -> pa.Table:
+    """The records of one CSV file as text columns ``names``, bound by the file's own header.
+
+    Other columns are dropped; one that the file lacks is NULL, or an error if
+    it is ``required``.  A record with more or fewer fields than the header is
+    an error.  Empty text reads as NULL.
+    """
+    text = text.removeprefix("\ufeff")
+    header = trimmed_names(next(csv.reader(io.StringIO(text, newline="")), []))
+    empty = pa.schema([(name, pa.string()) for name in names]).empty_table()
+    if not header:
+        return empty
+    missing = [name for name in required if name not in header]
+    if missing:
+        raise ValueError(f"a file lacks columns {missing}: its header is {header}")
+    return arrow_csv.read_csv(
+        io.BytesIO(text.encode()),
+        arrow_csv.ReadOptions(column_names=header, skip_rows_after_names=1, use_threads=False),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(
+            column_types={name: pa.string() for name in {*header, *names}}, include_columns=list(names),
+            include_missing_columns=True, null_values=[""], strings_can_be_null=True,
+        ),
+    )
+
+
+def bind_files(files: DataFrame, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
+    """The records of whole CSV files (one text column, a file a row) with the schema's columns; works on streams too.
+
+    Each file is held by one task while it is read, so this is for files of
+    megabytes.  See ``parse_file`` for missing and unknown columns.
+    """
+    names = schema.names
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                yield from parse_file(text.as_py(), names, required).to_batches()
+
+    text_columns = files.mapInArrow(records, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    return text_columns.select(*[_typed(f).alias(f.name) for f in schema.fields])
+
+
+def _typed(field: T.StructField) -> Column:
+    if field.dataType == T.TimestampType():
+        return F.to_timestamp(field.name, CSV_TIMESTAMP_FORMAT)
+    return F.col(field.name).cast(field.dataType)
+
+
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV parts with a header (detail export)."""
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

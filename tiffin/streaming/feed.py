@@ -28,45 +28,15 @@ from pyspark.sql import types as T
 
 from tiffin.functions.parsing import parse_order_time
 from tiffin.session import fresh_dir
-from tiffin.sources.csv import READ_OPTIONS, DuplicateColumnError
+from tiffin.sources.csv import bind_files
 from tiffin.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 from tiffin.sources.versioned import read_version, upsert_rows, write_version
 
 # --- source ------------------------------------------------------------------
 
 
-def _first_csv_file(spark: SparkSession, folder: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")) and status.getLen() > 0:
-            return status.getPath().toString()
-    return None
-
-
-def header_bound_schema(spark: SparkSession, folder: str, schema: T.StructType = FEED_SCHEMA) -> T.StructType:
-    """``schema`` rearranged into the column order of the files' header.
-
-    Header names are compared after stripping outer white space; names the
-    schema does not know are kept as text (and dropped later).  With no file in
-    the folder yet, the declared order is used.
-    """
-    sample = _first_csv_file(spark, folder)
-    if sample is None:
-        return schema
-    header = spark.read.options(**READ_OPTIONS).option("header", "true").csv(sample).columns
-    names = [h.strip() for h in header]
-    if len(set(names)) != len(names):
-        raise DuplicateColumnError(f"feed header has columns equal after trimming: {header}")
-    declared = {f.name: f for f in schema.fields}
-    missing = [n for n in declared if n not in names]
-    if missing:
-        raise ValueError(f"feed files lack columns {missing}")
-    return T.StructType([declared.get(n, T.StructField(n, T.StringType(), True)) for n in names])
+# Without these, a record can't be told from others of its order; a file may lack any other column.
+REQUIRED_COLUMNS = ["arrived_at", "emit_seq", "order_id"]
 
 
 def stream_order_files(
@@ -77,14 +47,15 @@ def stream_order_files(
 ) -> DataFrame:
     """Streaming DataFrame of every feed record in ``folder``, columns as ``schema`` declares.
 
-    Files are taken oldest first; ``max_files_per_trigger`` caps how many one
-    micro-batch reads.  Quoted fields may hold commas, quotes and line breaks.
+    Each file's own header says which column is which, so producers may order,
+    pad, add or leave out columns from file to file.  Files are taken oldest
+    first; ``max_files_per_trigger`` caps how many one micro-batch reads.
+    Quoted fields may hold commas, quotes and line breaks.
     """
-    reader = spark.readStream.schema(header_bound_schema(spark, folder, schema)).options(**READ_OPTIONS)
-    reader = reader.option("header", "true").option("enforceSchema", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(folder).select(*[F.col(f.name) for f in schema.fields])
+    return bind_files(reader.load(folder).select("value"), schema, [c for c in REQUIRED_COLUMNS if c in schema.names])
 
 
 def stamp_arrival(stream: DataFrame, clock: Column | None = None) -> DataFrame:

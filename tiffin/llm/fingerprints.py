@@ -25,6 +25,9 @@ LONG_LEVEL = 3
 # Texts with fewer long phrases are compared by their short ones.
 FEW = 16
 
+# Rows and bytes of text looked at together; the arrays take some fifty times their bytes.
+AT_ONCE_ROWS, AT_ONCE_BYTES = 1000, 1 << 19
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -134,8 +137,10 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pa.array([f for part in slices(batch.column(c)) for f in sketch(part)], pa.string()) for c in columns]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=schema.names)
+            for start in range(0, batch.num_rows, AT_ONCE_ROWS):
+                rows = batch.slice(start, AT_ONCE_ROWS)
+                found = [[f for part in slices(rows.column(c), AT_ONCE_BYTES) for f in sketch(part)] for c in columns]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *[pa.array(f, pa.string()) for f in found]], names=schema.names)
 
     return docs.mapInArrow(fingerprinted, schema)
 

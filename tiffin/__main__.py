@@ -11,6 +11,9 @@
         Keep the latest record of every order of the live feed under OUT_DIR. With --every the job
         runs until it is stopped; without, it takes in the waiting files and ends.
 
+    python -m tiffin dashboard --tables TABLES_DIR --input FEED_DIR --output OUT_DIR --checkpoint CHECKPOINT_DIR [--every "1 minute"]
+        Keep every dashboard panel under OUT_DIR current over the landed orders and the live feed, in the same two ways.
+
     python -m tiffin list
         Print the job names.
 
@@ -29,9 +32,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.plans import activity, dashboard, incremental, insights, quality, reports, settlement, staffing
 from tiffin.plans import batch as batch_plans
+from tiffin.plans.inputs import cleaned_inputs
 from tiffin.session import build_session
 from tiffin.streaming.feed import StreamRun
 from tiffin.streaming.latest import keep_latest
+from tiffin.streaming.live_dashboard import live_dashboard
 
 JOB_MODULES = [reports, insights, quality, activity, batch_plans, dashboard, incremental, settlement, staffing]
 
@@ -82,6 +87,12 @@ def parser() -> argparse.ArgumentParser:
     f.add_argument("--output", required=True)
     f.add_argument("--checkpoint", required=True)
     f.add_argument("--every", default=None, metavar="INTERVAL")
+    d = sub.add_parser("dashboard", help="keep every dashboard panel current over the landed orders and the live feed")
+    d.add_argument("--tables", required=True)
+    d.add_argument("--input", required=True)
+    d.add_argument("--output", required=True)
+    d.add_argument("--checkpoint", required=True)
+    d.add_argument("--every", default=None, metavar="INTERVAL")
     sub.add_parser("list", help="print the job names")
     return p
 
@@ -102,6 +113,11 @@ def run(argv: list[str], spark: SparkSession | None = None) -> int:
         latest = keep_latest(spark, StreamRun(args.input, args.output, args.checkpoint, every=args.every))
         print(f"orders: {latest.count()}")
         return 0
+    if args.command == "dashboard":
+        inputs = cleaned_inputs(spark, args.tables)
+        run_to = StreamRun(args.input, args.output, args.checkpoint, every=args.every)
+        print(f"panel rows: {live_dashboard(spark, run_to, inputs.orders, inputs.restaurants).count()}")
+        return 0
     result = find_job(args.name)(spark, args.tables)
     result.write.mode("overwrite").parquet(args.output)
     print(f"{args.name}: wrote {args.output}")

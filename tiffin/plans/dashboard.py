@@ -72,17 +72,11 @@ def dashboard_panels(by_city: DataFrame, by_cuisine: DataFrame, top_restaurants:
     return out
 
 
-def saved_dashboard(spark: SparkSession, reports_dir: str) -> DataFrame:
-    """Every panel from the report folders of an earlier batch run, with each panel's own columns.
+def report_panels(by_city: DataFrame, by_cuisine: DataFrame, restaurants: DataFrame, by_hour: DataFrame) -> DataFrame:
+    """Every panel from the four reports, with each panel's own columns. ``position`` is the rank, the hour, or 1.
 
-    Reads nothing but ``reports_dir``.  A missing or empty report leaves out the
-    panels that need it.  ``position`` is the rank, the hour, or 1.
+    An empty report leaves out the panels that need it.
     """
-    by_city, by_cuisine, restaurants, by_hour = (
-        load_saved_report(spark, reports_dir, name)
-        for name in ("orders_by_city", "orders_by_cuisine", "top_restaurants", "orders_by_hour")
-    )
-
     def figure(report: DataFrame, value: Column) -> DataFrame:
         rows = report.agg(F.count(F.lit(1)).alias("n"), value.cast("double").alias("value")).where("n > 0")
         return rows.select(F.lit(1).alias("position"), "value")
@@ -97,13 +91,22 @@ def saved_dashboard(spark: SparkSession, reports_dir: str) -> DataFrame:
         "restaurant_leaderboard": top_k(without_placeholder(restaurants), R.by_count_desc(TUPLE_KEYS), 20),
         "hourly_trend": trend.withColumnsRenamed({"order_hour": "position", "trend": "value"}),
     }
-    out = spark.createDataFrame([], SAVED_PANEL_SCHEMA)
+    out = by_city.sparkSession.createDataFrame([], SAVED_PANEL_SCHEMA)
     for name, rows in panels.items():
         named = rows.withColumnRenamed("rank", "position").withColumn("panel", F.lit(name))
         out = out.unionByName(named.withColumn("position", F.col("position").cast("int")), allowMissingColumns=True)
     return out
 
 
+def saved_dashboard(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """``report_panels`` from the report folders of an earlier batch run.
+
+    Reads nothing but ``reports_dir``.  A missing report counts as empty.
+    """
+    names = ("orders_by_city", "orders_by_cuisine", "top_restaurants", "orders_by_hour")
+    return report_panels(*(load_saved_report(spark, reports_dir, name) for name in names))
+
+
 def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch job into the dashboard's own folder, then build every panel from its saved reports."""
     output_dir = work_dir(spark, "dashboard_refresh", "reports")

@@ -13,6 +13,8 @@ cleaned batch orders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,37 @@ def _summed(counts: DataFrame) -> DataFrame:
     )
 
 
+def fold_batch(
+    spark: SparkSession,
+    state: str,
+    number: int,
+    batch: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    count: Callable[[DataFrame, int], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Fold one batch of order records into the state; returns the counts over all orders after it.
+
+    ``merge`` keeps one record per order_id, ``count`` counts such records (times
+    1 or -1), and ``add_up`` sums counts.  Two change logs are kept: the record of
+    every order, and the counts.  A batch appends its own orders' records and by
+    how much they change the counts.  Using the last number again replaces that
+    batch, so a replay changes nothing.
+    """
+    winners_log, counts_log, staging = f"{state}/winners", f"{state}/restaurant_counts", f"{state}/batches/{number}"
+    batch = _staged(spark, merge(batch), f"{staging}/batch")
+    ids = batch.select(F.col("order_id").alias("_id"))
+    earlier = read_log(spark, winners_log, batch.schema, below=number)
+    touched = earlier.join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
+    old = _staged(spark, merge(touched), f"{staging}/old")
+    new = _staged(spark, merge(old.unionByName(batch)), f"{staging}/new")
+
+    change = add_up(count(new, 1).unionByName(count(old, -1)))
+    append_changes(spark, counts_log, number, change, add_up)
+    append_changes(spark, winners_log, number, new, merge)
+    return add_up(read_log(spark, counts_log, change.schema, below=number + 1)).where("n_rows > 0")
+
+
 def process_order_batch(
     spark: SparkSession, state_dir: str, batch_number: int, raw_orders: DataFrame, restaurants: DataFrame
 ) -> DataFrame:
@@ -51,20 +84,9 @@ def process_order_batch(
     ``restaurants`` is the cleaned dimension.  ``batch_number`` must grow from
     batch to batch; using the last number again replaces that batch.
     """
-    state = state_dir.rstrip("/")
-    winners_log, counts_log, staging = f"{state}/winners", f"{state}/restaurant_counts", f"{state}/batches/{batch_number}"
-    batch = _staged(spark, dedup_orders(select_orders(raw_orders)), f"{staging}/batch")
-    ids = batch.select(F.col("order_id").alias("_id"))
-    earlier = read_log(spark, winners_log, batch.schema, below=batch_number)
-    touched = earlier.join(ids, F.col("order_id").eqNullSafe(F.col("_id")), "left_semi")
-    old = _staged(spark, dedup_orders(touched), f"{staging}/old")
-    new = _staged(spark, dedup_orders(old.unionByName(batch)), f"{staging}/new")
-
-    change = _summed(_restaurant_counts(new, 1).unionByName(_restaurant_counts(old, -1)))
-    append_changes(spark, counts_log, batch_number, change, _summed)
-    append_changes(spark, winners_log, batch_number, new, dedup_orders)
-
-    counts = _summed(read_log(spark, counts_log, change.schema, below=batch_number + 1)).where("n_rows > 0")
+    counts = fold_batch(
+        spark, state_dir.rstrip("/"), batch_number, select_orders(raw_orders), dedup_orders, _restaurant_counts, _summed
+    )
     located = counts.join(restaurants.select("restaurant_id", "city"), "restaurant_id", "left")
     return located.groupBy("city").agg(F.sum("total_orders").alias("total_orders"))
 

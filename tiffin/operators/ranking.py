@@ -38,6 +38,22 @@ def top_k_per_group(
     return ranked.select(*by, rank_col, *rest)
 
 
+def global_ranks(df: DataFrame, order_by: Sequence[Column], folder: str, rank_col: str = "rank") -> DataFrame:
+    """Every row numbered from 1 under ``order_by``, however many there are; ``folder`` must be new and keeps the sorted rows.
+
+    Rows are sorted by ranges, each in one task, and numbers go on from range to
+    range, so no task sees more than its own range.
+    """
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).withColumn("_at", F.monotonically_increasing_id())
+    ordered.write.parquet(folder)
+    placed = df.sparkSession.read.schema(ordered.schema).parquet(folder).withColumn("_range", F.shiftright("_at", 33))
+    # One row per range.
+    ranges = placed.groupBy("_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select("_range", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return placed.join(ranges, "_range").select((F.col("_at") + F.col("_shift")).alias(rank_col), *df.columns)
+
+
 def without_placeholder(df: DataFrame, name_col: str = "restaurant_name", placeholder: str = "Unknown Restaurant") -> DataFrame:
     """Drop rows whose name is exactly the placeholder; NULL names are kept."""
     return df.where(~F.col(name_col).eqNullSafe(F.lit(placeholder)))

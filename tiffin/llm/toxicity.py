@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -198,11 +199,20 @@ def fit_toxicity(texts: list[str] | pa.Array, toxic: list[int] | pa.Array, seed:
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit on at most ``most`` labelled documents, chosen by a hash of their ids. Null labels are left out."""
+    """Fit on at most ``most`` labelled documents, chosen by a hash of their ids. Null labels are left out.
+
+    One task fits the model, so that the texts don't pass through the driver.
+    """
     chosen = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
-    texts, toxic = (pa.concat_arrays(rows.column(name).chunks) if rows.num_rows else pa.array([], rows.field(name).type) for name in rows.column_names)
-    return fit_toxicity(texts, toxic)
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions("doc_id")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = zip((pa.array([], pa.string()), pa.array([], pa.int64())), *((b.column("text"), b.column("toxic").cast(pa.int64())) for b in batches))
+        model = fit_toxicity(pa.concat_arrays(texts), pa.concat_arrays(toxic))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    found = rows.select("text", "toxic").mapInArrow(fit, "model binary").first()
+    return pickle.loads(found[0]) if found else fit_toxicity([], [])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

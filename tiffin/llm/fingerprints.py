@@ -148,16 +148,19 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 def likeness(one: str, other: str) -> Column:
     """The estimated share of phrases that two fingerprints have in common: 0 to 1, and 1 for equal ones only.
 
-    Twice the common phrases over those of both. The least names of both together are a fair sample of all phrases.
+    Twice the common phrases over those of both, among the names up to the last one that both fingerprints would keep.
     Short phrases are compared where a text has few long ones.
     """
-    def names(fingerprint: str, part: int) -> Column:
-        listed = F.split_part(F.col(fingerprint), F.lit("/"), F.lit(part))
-        return F.when(listed == "", F.array().cast("array<string>")).otherwise(F.split(listed, " "))
-
-    few = F.least(F.size(names(one, 3)), F.size(names(other, 3))) < FEW
-    a, b = (F.when(few, names(c, 2)).otherwise(names(c, 3)) for c in (one, other))
-    least = F.slice(F.array_sort(F.array_union(a, b)), 1, NAMES)
-    common = F.size(F.array_intersect(F.array_intersect(a, b), least))
-    share = 2 * common / F.greatest(F.size(least) + common, F.lit(1))
-    return F.when(F.col(one) == F.col(other), 1.0).otherwise(F.least(share, F.lit(0.99)))
+    part = lambda fingerprint, n: F.split_part(F.col(fingerprint), F.lit("/"), F.lit(n))
+    few = F.least(F.length(part(one, 3)), F.length(part(other, 3))) < 9 * FEW - 1
+    names = lambda fingerprint: F.array_remove(F.split(F.when(few, part(fingerprint, 2)).otherwise(part(fingerprint, 3)), " "), "")
+    # Each transform names what it takes, so that nothing is computed twice.
+    pair = F.array(F.struct(names(one).alias("a"), names(other).alias("b")))
+    last = lambda kept: F.when(F.size(kept) < NAMES, "~").otherwise(F.element_at(kept, -1))
+    limited = F.transform(pair, lambda p: F.struct(p.a.alias("a"), p.b.alias("b"), F.least(last(p.a), last(p.b)).alias("last")))
+
+    def share(p: Column) -> Column:
+        both = F.size(F.filter(p.a, lambda name: name <= p.last)) + F.size(F.filter(p.b, lambda name: name <= p.last))
+        return 2 * F.size(F.array_intersect(p.a, p.b)) / F.greatest(both, F.lit(1))
+
+    return F.when(F.col(one) == F.col(other), 1.0).otherwise(F.least(F.transform(limited, share)[0], F.lit(0.99)))

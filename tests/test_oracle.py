@@ -18,6 +18,7 @@ MODULES = [
     "tiffin.plans.quality",
     "tiffin.plans.activity",
     "tiffin.plans.batch",
+    "tiffin.plans.master",
     "tiffin.plans.settlement",
     "tiffin.plans.staffing",
 ]

@@ -30,7 +30,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.plans import activity, dashboard, incremental, insights, prediction, quality, reports, settlement, staffing
+from tiffin.plans import activity, dashboard, incremental, insights, master, prediction, quality, reports, settlement, staffing
 from tiffin.plans import batch as batch_plans
 from tiffin.plans.inputs import cleaned_inputs
 from tiffin.session import build_session
@@ -38,7 +38,7 @@ from tiffin.streaming.feed import StreamRun
 from tiffin.streaming.latest import keep_latest
 from tiffin.streaming.live_dashboard import live_dashboard
 
-JOB_MODULES = [reports, insights, quality, activity, batch_plans, dashboard, incremental, prediction, settlement, staffing]
+JOB_MODULES = [reports, insights, quality, activity, batch_plans, dashboard, incremental, master, prediction, settlement, staffing]
 
 
 def _is_job(name: str, fn) -> bool:

@@ -140,10 +140,39 @@ def test_reordered_benchmark_items_are_found(spark):
     words = [f"q{n}" for n in range(40)]
     items = spark.createDataFrame([(0, " ".join(words)), (1, None), (2, "two words"), (3, "")], "item_id long, text string")
     reordered = "intro " + " ".join(words[20:]).upper() + " and then " + ", ".join(words[:20])
-    texts = [reordered, " ".join(words[:12]) + " something else", None, "", "only two words here"]
+    texts = [reordered, " ".join(words[:12]) + " something else", None, "", "only two words here", " Two, words!"]
     found = decontaminate.benchmark_matches(table(spark, texts), items, block_words=3)
-    assert sorted((r.doc_id, r.item_id, r.covered_words, r.tiles) for r in found.collect()) == [(0, 0, 40, 2), (4, 2, 2, 1)]
-    assert set(collected(decontaminate.without_benchmark(table(spark, texts), items))) == {1, 2, 3}
+    assert sorted((r.doc_id, r.item_id, r.covered_words, r.tiles) for r in found.collect()) == [(0, 0, 40, 2), (5, 2, 2, 1)]
+    assert set(collected(decontaminate.without_benchmark(table(spark, texts), items))) == {1, 2, 3, 4}
+
+
+def test_benchmark_tiles_equal_a_plain_search(spark):
+    rnd = random.Random(8)
+    make = lambda most: [rnd.choice("abcd") for _ in range(rnd.randint(5, most))]  # so few words that matches overlap
+    items, texts = [make(20) for _ in range(6)], [make(40) for _ in range(60)]
+
+    def covered(text, item):
+        free_text, free_item, total = [True] * len(text), [True] * len(item), 0
+        while True:
+            best = (0, 0, 0)
+            for i in range(len(text)):
+                for j in range(len(item)):
+                    n = 0
+                    while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n] and free_text[i + n] and free_item[j + n]:
+                        n += 1
+                    best = max(best, (n, -i, -j))
+            n, i, j = best[0], -best[1], -best[2]
+            if n < decontaminate.MIN_WORDS:
+                return total
+            free_text[i : i + n] = free_item[j : j + n] = [False] * n
+            total += n
+
+    expected = {(d, n, covered(text, item)) for d, text in enumerate(texts) for n, item in enumerate(items)}
+    expected = {(d, n, c) for d, n, c in expected if c and c >= 0.5 * len(items[n])}
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = decontaminate.benchmark_matches(table(spark, [" ".join(text) for text in texts]), benchmark)
+    assert {(r.doc_id, r.item_id, r.covered_words) for r in found.collect()} == expected and len(expected) > 5
+    assert decontaminate.benchmark_matches(table(spark, ["a b"]).limit(0), benchmark).count() == 0
 
 
 def test_chat_examples_read_back(spark):

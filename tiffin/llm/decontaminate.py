@@ -25,11 +25,12 @@ SEPARATORS = np.array([not (chr(b).isalnum() if b < 128 else True) for b in rang
 
 @dataclass
 class Block:
-    """Some benchmark items: their word counts, and every seed of each size as sorted (hash, item, place)."""
+    """Some benchmark items: their word counts, every seed of each size as sorted (hash, item, place), and a seed's usual size."""
 
     ids: list
     sizes: np.ndarray
     seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    min_words: int
 
 
 def _lowered(column: pa.Array) -> Iterator[Texts]:
@@ -37,7 +38,7 @@ def _lowered(column: pa.Array) -> Iterator[Texts]:
 
 
 def benchmark_blocks(benchmark: DataFrame, min_words: int, block_words: int) -> Iterator[Block]:
-    """The items as seed tables of bounded size. Items with fewer words than a seed are one seed; those without words match nothing."""
+    """The items as seed tables of bounded size. Items with fewer words than a seed are one seed, for whole documents only; those without words match nothing."""
 
     def block(ids: list, texts: list[str]) -> Block:
         hashes, bounds = [], [0]
@@ -55,7 +56,7 @@ def benchmark_blocks(benchmark: DataFrame, min_words: int, block_words: int) ->
             grams = gram_hash(hashes, size)[starts[item] + places]
             order = np.argsort(grams, kind="stable")
             seeds[size] = grams[order], item[order], places[order]
-        return Block(ids, sizes, seeds)
+        return Block(ids, sizes, seeds, min_words)
 
     ids, texts, size = [], [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
@@ -108,6 +109,8 @@ def _matches(texts: Texts, block: Block, min_coverage: float) -> Iterator[tuple[
         left = np.searchsorted(seeds, grams)
         hits = np.flatnonzero(seeds[np.minimum(left, len(seeds) - 1)] == grams)
         hits = hits[row_of[hits] == row_of[hits + size - 1]]
+        if size < block.min_words:  # a few words stand in many texts by chance, so these must be all there is
+            hits = hits[np.diff(found.bounds)[row_of[hits]] == size]
         counts = np.searchsorted(seeds, grams[hits], "right") - left[hits]
         seed, at = ranges(left[hits], counts), np.repeat(hits, counts)
         pair = row_of[at] * len(block.ids) + items[seed]
@@ -126,7 +129,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_words: int
     """(doc_id, item_id, item_words, covered_words, tiles) for each document that covers enough of a benchmark item.
 
     Words are lower-cased runs of letters and digits. A document covers the item's words that tiles of at least
-    ``min_words`` matching words contain; the tiles may stand in any order and place. The benchmark is the query set:
+    ``min_words`` matching words contain; the tiles may stand in any order and place. An item of fewer words matches only
+    documents of the same words. The benchmark is the query set:
     blocks of bounded size go to all tasks, and each takes one pass over the documents, which are never shuffled.
     Repeated document rows give repeated results. Null or empty texts and items match nothing.
     """
@@ -151,7 +155,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, min_words: int
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS, min_coverage: float = MIN_COVERAGE, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The documents that cover no benchmark item, unchanged, in one pass per block of the benchmark and without a shuffle."""
+    """The documents that cover no benchmark item, unchanged, in one pass per block of the benchmark and without a shuffle.
+
+    Null and empty texts and those with a null doc_id are judged like any other, so texts without words stay; repeated
+    rows stay or go together.
+    """
     for block in benchmark_blocks(benchmark, min_words, block_words):
         shared = documents.sparkSession.sparkContext.broadcast(block)
 

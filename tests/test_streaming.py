@@ -239,5 +239,5 @@ def test_files_read_late_are_kept_in_any_order(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(feed)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(feed)
     run = S.StreamRun(feed, fresh_dir(spark, "test", "out"), fresh_dir(spark, "test", "check"))
-    found = S._append_to_files(spark, S.dedup_deliveries(stream), run)
+    found = S.append_to_files(spark, S.dedup_deliveries(stream), run)
     assert sorted(r["emit_seq"] for r in found.collect()) == [0, 1, 2]

@@ -131,7 +131,8 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, output: str, batch_id: i
     return spark.read.parquet(path)
 
 
-def _append_to_files(spark: SparkSession, stream: DataFrame, run: StreamRun) -> DataFrame:
+def append_to_files(spark: SparkSession, stream: DataFrame, run: StreamRun) -> DataFrame:
+    """Run the stream into a Parquet table, exactly once, and return the table."""
     run_to_end(spark, stream.writeStream.format("parquet").option("path", run.output).outputMode("append"), run.checkpoint, run)
     return _read_sink(spark, run.output, stream.schema)
 
@@ -147,13 +148,13 @@ def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def read_order_files(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Copy every feed record, unchanged, into a Parquet table (exactly once) and return it."""
-    return _append_to_files(spark, stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger), run)
+    return append_to_files(spark, stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger), run)
 
 
 def stamped_order_files(spark: SparkSession, run: StreamRun, clock: Column | None = None) -> DataFrame:
     """Feed records with order_time replaced by the (truncated) processing clock."""
     stream = stamp_arrival(stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger), clock)
-    return _append_to_files(spark, stream.select("source_file", "emit_seq", "order_id", "order_time"), run)
+    return append_to_files(spark, stream.select("source_file", "emit_seq", "order_id", "order_time"), run)
 
 
 # --- windows with late files ----------------------------------------------------
@@ -226,7 +227,7 @@ def enrich_events_stream(stream: DataFrame, restaurants: DataFrame) -> DataFrame
 
 def enriched_events(spark: SparkSession, run: StreamRun, restaurants: DataFrame) -> DataFrame:
     stream = stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
-    return _append_to_files(spark, enrich_events_stream(stream, restaurants), run)
+    return append_to_files(spark, enrich_events_stream(stream, restaurants), run)
 
 
 # --- stale arrivals ----------------------------------------------------------------
@@ -271,7 +272,7 @@ def stale_arrivals(spark: SparkSession, run: StreamRun) -> DataFrame:
             "delay_seconds"
         ),
     )
-    found = _append_to_files(spark, arrivals, run)
+    found = append_to_files(spark, arrivals, run)
     partitions = run.state_partitions or spark.sparkContext.defaultParallelism
     ranged = found.repartitionByRange(partitions, "order_id", "_arr").withColumn("_p", F.spark_partition_id())
     # Written once, so that every later read sees the same partition numbers.

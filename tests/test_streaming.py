@@ -157,7 +157,9 @@ def test_stale_arrivals(spark, run):
 
 
 def test_window_counts_and_late_side_table(spark, run):
-    _write_feed(run.feed, FILES)
+    _write_feed(run.feed, FILES[:2])
+    assert sum(r["n_files"] for r in S.orders_per_window(spark, run).collect()) == 4
+    _write_feed(run.feed, FILES[2:], start=2)
     got = {r["window_start"].replace(tzinfo=None): (r["n_files"], r["n_late"]) for r in S.orders_per_window(spark, run).collect()}
     base = T0.replace(tzinfo=None)
     assert got == {
@@ -177,11 +179,13 @@ def test_stamp_uses_clock_to_the_second(spark, run):
 
 
 def test_enriched_events_use_master_attributes(spark, run):
-    _write_feed(run.feed, FILES)
+    _write_feed(run.feed, FILES[:4])
     master = spark.createDataFrame(
         [("100042", "Master Name", "Master City", "Thali", 4.5)],
         "restaurant_id string, restaurant_name string, city string, cuisine string, rating double",
     )
+    assert S.enriched_events(spark, run, master).count() == 7
+    _write_feed(run.feed, FILES[4:], start=4)
     got = S.enriched_events(spark, run, master).collect()
     assert len(got) == len(_all_rows()) - 1
     by_seq = {r["emit_seq"]: r for r in got}
@@ -199,6 +203,9 @@ def test_empty_feed_gives_empty_results(spark, run):
     assert S.stale_arrivals(spark, run4).count() == 0
     run5 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o5"), fresh_dir(spark, "test", "c5"))
     assert S.orders_per_window(spark, run5).count() == 0
+    run6 = S.StreamRun(run.feed, fresh_dir(spark, "test", "o6"), fresh_dir(spark, "test", "c6"))
+    columns = "restaurant_id string, restaurant_name string, city string, cuisine string, rating double"
+    assert S.enriched_events(spark, run6, spark.createDataFrame([], columns)).count() == 0
 
 
 def test_stale_rows_split_a_hot_order(spark):

@@ -30,7 +30,7 @@ from tiffin.functions.parsing import parse_order_time
 from tiffin.session import fresh_dir
 from tiffin.sources.csv import bind_files
 from tiffin.sources.tables import FEED_COLUMNS, FEED_SCHEMA
-from tiffin.sources.versioned import read_version, upsert_rows, write_version
+from tiffin.sources.versioned import append_changes, committed_versions, read_log, version_path
 
 # --- source ------------------------------------------------------------------
 
@@ -123,7 +123,7 @@ def run_to_end(spark: SparkSession, writer, checkpoint: str, run: StreamRun) ->
 def _stage_batch(spark: SparkSession, batch: DataFrame, output: str, batch_id: int) -> DataFrame:
     """Write one micro-batch's rows under ``output``/_batches and read them back.
 
-    The upsert then reads files in the shared folder rather than re-running
+    What follows then reads files in the shared folder rather than re-running
     the micro-batch plan; a replayed batch overwrites its own folder.
     """
     path = f"{output.rstrip('/')}/_batches/batch={batch_id}"
@@ -160,65 +160,53 @@ def stamped_order_files(spark: SparkSession, run: StreamRun, clock: Column | Non
 # --- windows with late files ----------------------------------------------------
 
 
-def window_counts_stream(stream: DataFrame, width: str = "15 minutes", lateness: str = "30 minutes") -> DataFrame:
-    """Per aligned window of parsed order_time: on-time and late files (repeats counted once).
+def windowed_files_stream(stream: DataFrame, width: str = "15 minutes", lateness: str = "30 minutes") -> DataFrame:
+    """Each file (repeats once) with the aligned window of its parsed order_time, and whether it is ``late``.
 
     A file is late when it arrived more than ``lateness`` after its window
     closed; that is decided from its own columns, never from batch timing.
-    Windows are few (one per ``width`` of time), so their counts are kept in
-    state without a watermark.
     """
     parsed = dedup_deliveries(stream).withColumn("_t", parse_order_time("order_time")).where(F.col("_t").isNotNull())
     win = parsed.withColumn("_w", F.window("_t", width))
-    late = F.col("arrived_at") > F.col("_w.end") + F.expr(f"INTERVAL {lateness}")
-    return win.groupBy(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")).agg(
-        F.count_if(~late).alias("n_files"), F.count_if(late).alias("n_late")
+    return win.select(
+        *FEED_COLUMNS,
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        (F.col("arrived_at") > F.col("_w.end") + F.expr(f"INTERVAL {lateness}")).alias("late"),
     )
 
 
-def late_files_stream(stream: DataFrame, width: str = "15 minutes", lateness: str = "30 minutes") -> DataFrame:
-    """The late files themselves, for the side table, with their window."""
-    parsed = dedup_deliveries(stream).withColumn("_t", parse_order_time("order_time")).where(F.col("_t").isNotNull())
-    win = parsed.withColumn("_w", F.window("_t", width))
-    late = F.col("arrived_at") > F.col("_w.end") + F.expr(f"INTERVAL {lateness}")
-    return win.where(late).select(
-        *FEED_COLUMNS, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")
-    )
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, n_files bigint, n_late bigint"
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "window_end").agg(F.sum("n_files").alias("n_files"), F.sum("n_late").alias("n_late"))
 
 
 def orders_per_window(spark: SparkSession, run: StreamRun, width: str = "15 minutes", lateness: str = "30 minutes") -> DataFrame:
-    """Run the window counts (upserted per window) and the late-file side table; return the counts."""
-    counts_path = f"{run.output.rstrip('/')}/windows"
-    late_path = f"{run.output.rstrip('/')}/late_files"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        updates = _stage_batch(spark, batch, run.output, batch_id)
-        write_version(spark, counts_path, batch_id, lambda prev: upsert_rows(prev, updates, "window_start"))
-
-    def source() -> DataFrame:
-        return stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
-
-    run_to_end(spark, window_counts_stream(source(), width, lateness).writeStream.outputMode("update").foreachBatch(upsert),
-         f"{run.checkpoint.rstrip('/')}/windows", run)
-    run_to_end(spark, late_files_stream(source(), width, lateness).writeStream.format("parquet").option("path", late_path)
-         .outputMode("append"), f"{run.checkpoint.rstrip('/')}/late_files", run)
-    counts = read_version(spark, counts_path)
-    if counts is None:
-        schema = "window_start timestamp, window_end timestamp, n_files bigint, n_late bigint"
-        return spark.createDataFrame([], schema)
-    return counts
+    """On-time and late files per window; the late files themselves go to the side table ``late_files``.
 
+    The feed is read once.  Each micro-batch appends its own counts and late files, so it costs its own size.
+    """
+    counts_path, late_path = (f"{run.output.rstrip('/')}/{name}" for name in ("windows", "late_files"))
 
-# --- enrichment ------------------------------------------------------------------
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        counts = batch.groupBy("window_start", "window_end").agg(F.count_if(~F.col("late")).alias("n_files"), F.count_if("late").alias("n_late"))
+        batch.where("late").drop("late").write.mode("overwrite").parquet(version_path(late_path, batch_id))
+        append_changes(spark, counts_path, batch_id, counts, _add_up)
+        batch.unpersist()
 
+    stream = stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
+    run_to_end(spark, windowed_files_stream(stream, width, lateness).writeStream.foreachBatch(add), run.checkpoint, run)
+    return _add_up(read_log(spark, counts_path, T.StructType.fromDDL(WINDOW_COUNTS)))
 
-def enrich_events_stream(stream: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Each feed record (repeats once) with the master's name, city, cuisine and rating.
 
-    A stream-static left join: the master is looked up again in every
-    micro-batch, so records get the attributes current when they arrive.
-    """
-    events = dedup_deliveries(stream).select("emit_seq", "order_id", "restaurant_id", "order_status")
+# --- enrichment ------------------------------------------------------------------
+
+
+def enrich_events(events: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Each feed record with the master's name, city, cuisine and rating, which are NULL for unknown restaurants."""
     attrs = restaurants.select("restaurant_id", "restaurant_name", "city", "cuisine", "rating")
     return events.join(attrs, "restaurant_id", "left").select(
         "emit_seq", "order_id", "restaurant_id", "order_status", "restaurant_name", "city", "cuisine", "rating"
@@ -226,8 +214,26 @@ def enrich_events_stream(stream: DataFrame, restaurants: DataFrame) -> DataFrame
 
 
 def enriched_events(spark: SparkSession, run: StreamRun, restaurants: DataFrame) -> DataFrame:
+    """Take in the waiting feed files and return every record so far (repeats once) with its restaurant's attributes.
+
+    The master is written once when the run starts.  Each micro-batch is
+    joined to it as a batch job of its own, since Spark splits a restaurant
+    with very many records there, but not inside a stateful stream.
+    """
+    master, table = fresh_dir(spark, "feed-master"), f"{run.output.rstrip('/')}/events"
+    restaurants.write.parquet(master)
+    master = spark.read.schema(restaurants.schema).parquet(master)
+
+    def look_up(batch: DataFrame, batch_id: int) -> None:
+        events = _stage_batch(spark, batch, run.output, batch_id)
+        enrich_events(events, master).write.mode("overwrite").parquet(version_path(table, batch_id))
+
     stream = stream_order_files(spark, run.feed, max_files_per_trigger=run.max_files_per_trigger)
-    return append_to_files(spark, enrich_events_stream(stream, restaurants), run)
+    events = dedup_deliveries(stream).select("emit_seq", "order_id", "restaurant_id", "order_status")
+    run_to_end(spark, events.writeStream.foreachBatch(look_up), run.checkpoint, run)
+    schema = enrich_events(spark.createDataFrame([], events.schema), master).schema
+    folders = [version_path(table, version) for version in committed_versions(spark, table)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 # --- stale arrivals ----------------------------------------------------------------

@@ -21,9 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    first = similar_groups(docs).filter("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates.
+
+    Rows are told apart by a number of their own, so null and repeated ids lose no text, and of repeated rows one stays.
+    Texts without words have no duplicates and all stay.
+    """
+    path, number = fresh_dir(spark, "numbered-documents"), "_row_number"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)  # written, since a second run could number rows anew
+    numbered = spark.read.parquet(path)
+    first = similar_groups(numbered.select(F.col(number).alias("doc_id"), "text")).filter("component_id = doc_id").select(F.col("doc_id").alias(number))
+    return numbered.join(first, number, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -304,6 +304,14 @@ def test_components_of_a_long_chain(spark):
     assert found == {n: 0 for n in range(61)} | {99: 99}
 
 
+def test_secrets_without_an_id_are_masked(spark):
+    # Made up for the test: no such credential exists.
+    text = "the password = hunter2hunter2 is old"
+    rows = spark.createDataFrame([(None, text), (None, text), (7, text), (None, None), (7, "clean")], "doc_id long, text string")
+    hidden = [r.text for r in secrets.mask_secrets(rows, fresh_dir(spark, "test-ledger")).collect()]
+    assert sorted(hidden, key=str) == sorted(["the [secret] is old"] * 3 + [None, "clean"], key=str)
+
+
 @pytest.mark.parametrize("run", [
     lambda d: packing.pack(packing.written_pieces(packing.token_pieces(d, default_tokenizer()))),
     similar_documents.similar_groups,

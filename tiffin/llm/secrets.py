@@ -59,7 +59,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     """Search every version's text once and return each path with its findings: (path, blob, spans).
 
     ``versions`` has a path and a text per row, one row for every version ever stored. A text's SHA-256 is its blob; a
-    null text is empty. ``ledger`` is a folder that keeps the findings of each blob and rules version: only pairs that
+    null text is empty, and a null path is a path like any other. ``ledger`` is a folder that keeps the findings of each blob and rules version: only pairs that
     it lacks are searched, however many paths hold the blob, and then added. Later runs on the same ledger search only
     what is new. ``spans`` is ordered by start, then rule; texts without findings have an empty list.
     """
@@ -70,10 +70,10 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     spark.createDataFrame([], schema).write.mode("append").parquet(ledger)  # so that a new ledger can be read
     known = spark.read.schema(schema).parquet(ledger).filter(F.col("rules_version") == rules_version)
 
-    unseen = named.groupBy("blob").agg(F.min("path").alias("path")).join(known.select("blob"), "blob", "left_anti")
+    unseen = named.groupBy("blob").agg(F.min("path").alias("first_path")).join(known.select("blob"), "blob", "left_anti").withColumnRenamed("blob", "new_blob")
     found = F.array_sort(F.concat(*(spans_of(F.col("text"), rule, rank) for rank, rule in enumerate(rules))))
     (
-        named.join(unseen, ["path", "blob"])
+        named.join(unseen, (F.col("blob") == F.col("new_blob")) & F.col("path").eqNullSafe(F.col("first_path")))
         .select("blob", F.lit(rules_version).alias("rules_version"), found.alias("spans"))
         .write.mode("append").parquet(ledger)
     )
@@ -99,12 +99,15 @@ def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
 
 
 def mask_secrets(documents: DataFrame, ledger: str) -> DataFrame:
-    """``documents`` with the same rows and columns, and every secret in ``text`` replaced by a mask."""
+    """``documents`` with the same rows and columns, and every secret in ``text`` replaced by a mask.
+
+    Findings belong to the text alone, so rows with a null or repeated ``doc_id`` are masked too. Null texts stay null.
+    """
     spans = scan_versions(documents.select(F.col("doc_id").alias("path"), "text"), ledger).filter(F.size("spans") > 0)
-    found = spans.groupBy("path", "blob").agg(F.first("spans").alias("spans"))
+    found = spans.groupBy("blob").agg(F.first("spans").alias("spans"))
     blob = F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
-    joined = documents.alias("d").join(found.alias("f"), (F.col("d.doc_id") == F.col("f.path")) & (blob == F.col("f.blob")), "left")
-    kept = [F.col(f"d.`{c}`") if c != "text" else F.when(F.col("f.path").isNull(), F.col("d.text")).otherwise(masked(F.col("d.text"), F.col("f.spans"))).alias("text") for c in documents.columns]
+    joined = documents.alias("d").join(found.alias("f"), blob == F.col("f.blob"), "left")
+    kept = [F.col(f"d.`{c}`") if c != "text" else F.when(F.col("f.blob").isNull(), F.col("d.text")).otherwise(masked(F.col("d.text"), F.col("f.spans"))).alias("text") for c in documents.columns]
     return joined.select(*kept)
 
 

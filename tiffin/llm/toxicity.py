@@ -142,7 +142,7 @@ def fit_toxicity(texts: list[str] | pa.Array, toxic: list[int] | pa.Array, seed:
     The sentences of half of the texts give the words that stand mostly in toxic ones; a support vector machine parts them
     from the other words. Its kernel compares letter subsequences with gaps, through Nystroem landmarks: words of both
     kinds. As the kernel is a product of features, the machine becomes one weight per subsequence. The other half of the
-    texts shows how a document's words decide.
+    texts shows how a document's words decide. Without labels, no text counts as toxic.
     """
     label = np.array(toxic, np.int64)
     half = np.random.default_rng(seed).permutation(len(label)) % 2 == 0
@@ -169,7 +169,7 @@ def fit_toxicity(texts: list[str] | pa.Array, toxic: list[int] | pa.Array, seed:
     del tallies, hashes, codes, unique, first  # these have a row for each word of each text
     insult = np.flatnonzero((bad >= 3) & (bad >= 4 * good))
     usual = np.flatnonzero((good > 0) & (bad < 2 * good))
-    prior = np.array([np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)), 0, 0, 0])
+    prior = np.array([np.log((label.sum() + 0.5) / (len(label) - label.sum() + 1)), 0, 0, 0])
     if not len(insult) or not len(usual):
         return ToxicityModel(np.zeros(FEATURES, np.float32), -1.0, prior)
 

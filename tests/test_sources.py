@@ -117,6 +117,13 @@ def test_report_with_several_parts_reads_all(spark):
     assert read_report(spark, path, batch.REPORT_SCHEMAS["orders_by_city"]).count() == 100
 
 
+def test_large_parts_are_split_into_files(spark):
+    path = fresh_dir(spark, "test", "many")
+    write_csv_folder(spark.range(100).selectExpr("string(id) AS city", "id AS total_orders").coalesce(1), path, records_per_file=30)
+    assert len(glob.glob(os.path.join(_local(path), "part-*"))) == 4
+    assert read_report(spark, path, batch.REPORT_SCHEMAS["orders_by_city"]).distinct().count() == 100
+
+
 def test_batch_job_writes_nine_outputs(spark):
     folder = tables_dir("sf0.001")
     out = fresh_dir(spark, "test", "batch")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,7 @@ from tiffin.session import fresh_dir
 from tiffin.sources.csv import (
     DuplicateColumnError,
     parse_file,
+    parse_records,
     read_export,
     read_report,
     scan_csv,
@@ -90,6 +92,13 @@ def test_one_file_is_bound_by_its_header():
         parse_file("order_id,city\n1\n", names)
 
 
+def test_a_long_file_is_parsed_piece_by_piece():
+    text = "order_id,city\n" + '"1,\n""2""",\u00e9\n' * 300_000
+    pieces = list(parse_records(pa.py_buffer(text.encode()), ["city", "order_id"]))
+    assert sum(p.num_rows for p in pieces) == 300_000 and max(p.nbytes for p in pieces) < 4 << 20
+    assert all(set(p.column("order_id").unique().to_pylist()) == {'1,\n"2"'} for p in pieces)
+
+
 def test_report_is_one_sorted_file(spark):
     rows = [("b", 5), ("a", 5), (None, 5), ("c", 9), ("d", 1)]
     df = spark.createDataFrame(rows, "city string, total_orders bigint").repartition(3)

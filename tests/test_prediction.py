@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from table_helpers import tables_dir
 from tiffin.operators.ranking import global_ranks
 from tiffin.plans.inputs import cleaned_inputs
-from tiffin.plans.prediction import predict_delivery_minutes, recommend, recommend_restaurants
+from tiffin.plans.prediction import ordered_together, predict_delivery_minutes, recommend, recommend_restaurants
 from tiffin.session import fresh_dir
 
 NEW = pd.Timestamp("2025-12-01")
@@ -56,6 +56,15 @@ def test_taste_counts_and_few_restaurants(spark):
     assert recommend(orders.limit(0), restaurants).count() == 0
 
 
+def test_lift_of_restaurants_ordered_together(spark):
+    # made-up visits: two customers know 1 and 2, one knows only 3
+    rows = [("a", "x", 1, 0.4), ("a", "y", 2, 0.4), ("b", "x", 1, 0.4), ("b", "y", 2, 0.4), ("c", "z", 3, 0.2)]
+    visits = spark.createDataFrame(rows, "customer_id string, restaurant_id string, place long, share double")
+    got = sorted(tuple(row) for row in ordered_together(visits).select("place", "other", "share", F.round("lift", 9)).collect())
+    lift = round((2 - 2 * 0.4) / (2 + 100), 9)
+    assert got == [(1, 2, 0.4, lift), (2, 1, 0.4, lift)]
+
+
 def test_predicted_minutes_beat_the_median(spark):
     folder = tables_dir("sf0.1")
     orders = timed_orders(spark, folder)

@@ -77,6 +77,11 @@ def test_predicted_minutes_beat_the_median(spark):
     assert ours < 0.99 * (median - got.actual_minutes).abs().mean()
 
 
+def test_orders_are_cleaned_once_for_all_effects(spark):
+    files = predict_delivery_minutes(spark, tables_dir("sf0.001")).inputFiles()
+    assert any("timed_orders" in f for f in files) and not any("food_orders" in f for f in files)
+
+
 def test_global_ranks(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("n")).repartition(9)
     assert global_ranks(df, [F.desc("n")], fresh_dir(spark, "test", "ranks")).where("rank != 5000 - n").count() == 0

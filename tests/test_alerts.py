@@ -74,3 +74,14 @@ def test_closed_and_reported_orders_leave_the_state(spark):
         query.awaitTermination()
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
     assert sorted(row["order_id"] for row in spark.read.parquet(run.output).collect()) == ["b", "c"]
+
+
+def test_state_grows_with_groups_not_with_calls(spark):
+    run = StreamRun(fresh_dir(spark, "test", "feed"), fresh_dir(spark, "test", "out"), fresh_dir(spark, "test", "progress"))
+    rows = [(n, START + timedelta(hours=2 * (n // 50)), f"order {n % 50}", "Preparing", "r", "d") for n in range(100)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(run.feed)
+    found = stuck_orders_stream(spark.readStream.schema(SCHEMA).parquet(run.feed), groups=3)
+    query = found.writeStream.format("parquet").option("path", run.output).option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+    assert spark.read.parquet(run.output).select("order_id").distinct().count() == 50

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import math
+import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -243,6 +247,50 @@ def test_junk_is_rejected_and_copies_are_kept(spark):
     assert all(found[n].kept for n in range(400, 420)) and sum(found[n].kept for n in range(400)) >= 396
 
 
+def plain_surprises(texts):
+    """The Kneser-Ney model of word pairs in plain Python, for (lang, text) rows; each half of the texts judges the other."""
+    arrays = text_quality.pa.array([t for _, t in texts], "string"), text_quality.pa.array([lang or "" for lang, _ in texts])
+    half = [int(k & np.uint64(1)) for part in text_quality.slices(arrays[0]) for k in text_quality.text_keys(part, text_quality.language_hashes(arrays[1]))]
+    chains = [[*w, None] if (w := WORD.findall(t or "")) else [] for _, t in texts]
+    result = []
+    for (lang, _), chain, own in zip(texts, chains, half):
+        found = [Counter(p for (other, _), c, h in zip(texts, chains, half) if other == lang and h == k for p in zip(c, c[1:])) for k in (0, 1)]
+        times = found[1 - own]
+        if not chain or not times:
+            result.append(None)
+            continue
+        once, twice, thrice, four = (max(1, sum(n == k for n in times.values())) for k in range(1, 5))
+        share = once / (once + 2 * twice)
+        off = [min(max(x, 0.1), high) for x, high in ((1 - 2 * share * twice / once, 0.9), (2 - 3 * share * thrice / twice, 1.8), (3 - 4 * share * four / thrice, 2.7))]
+        kinds, total, left = Counter(b for _, b in times), Counter(), Counter()
+        for (a, _), n in times.items():
+            total[a] += n
+            left[a] += off[min(n, 3) - 1]
+        word = lambda w: (max(kinds[w] - 0.75, 0) + 0.75 * len(kinds) / (len(kinds) + 1)) / len(times)
+        chance = sum(math.log(word(w) * (left[w] / total[w] if total[w] else 1)) for w in chain)
+        chance += sum(math.log1p((times[a, b] - off[min(times[a, b], 3) - 1]) / (left[a] * word(b))) for a, b in zip(chain, chain[1:]) if times[a, b])
+        result.append(-chance / len(chain))
+    return result
+
+
+@pytest.mark.parametrize("sizes", [(1 << 20, 1 << 20), (3000, 5000)])
+def test_surprise_equals_a_plain_model(spark, sizes):
+    texts = [(["en", "de", None][n % 3], t) for n, t in enumerate(made_up_texts(9, 90) + ODD)]
+    rows = spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "doc_id long, lang string, text string").repartition(3)
+    found = collected(text_quality.measure(rows, *sizes))
+    assert [found[n].surprise for n in range(len(texts))] == [x if x is None else pytest.approx(x, rel=1e-9) for x in plain_surprises(texts)]
+
+
+def test_word_pairs_are_counted_in_little_space(spark):
+    rnd = random.Random(10)
+    texts = [" ".join(f"{rnd.randrange(3000):04d}" for _ in range(1000)) for _ in range(400)]
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    used = lambda: sum(os.path.getsize(f) for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*"))
+    before = used()
+    assert text_quality.measure(table(spark, texts)).count() == 400
+    assert used() - before < 1.5 * sum(map(len, texts))
+
+
 def test_shards_are_whole_and_stable(spark):
     texts = ODD + made_up_texts(6)
     written = sharding.write_shards(table(spark, texts), fresh_dir(spark, "test-shards"), shards=5, bucket_bytes=2000).collect()

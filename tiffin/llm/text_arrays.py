@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,11 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    @cached_property
+    def running(self) -> np.ndarray:
+        """The ``running_hash`` of the bytes."""
+        return running_hash(self.data)
+
     def lowered(self) -> Texts:
         """With A-Z in lower case; other letters stay."""
         return Texts(self.first_row, _LOWER[self.data], self.bounds)
@@ -63,6 +69,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort of 64-bit hashes, several times as fast: places are sorted as the low bits of what they belong to."""
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & low).astype(np.int32 if len(hashes) < 1 << 31 else np.int64)
+    keys &= ~low
+    found = hashes[order]
+    mixed = keys[1:] == keys[:-1]
+    mixed &= found[1:] != found[:-1]
+    if mixed.any():  # the few that differ in low bits only
+        again = np.flatnonzero(np.isin(keys, keys[1:][mixed]))
+        order[again] = order[again][np.argsort(found[again], kind="stable")]
+    return order
+
+
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, kept for the worker's next batches."""
     global _powers
@@ -112,7 +135,7 @@ def words(texts: Texts, separators: np.ndarray = SPACE) -> Words:
     begins[seams] = True
     finishes[seams - 1] = True
     starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-    hashes = mix(span_hash(running_hash(texts.data), starts, ends))
+    hashes = mix(span_hash(texts.running, starts, ends))
     return Words(starts, ends, hashes, np.searchsorted(starts, texts.bounds))
 
 

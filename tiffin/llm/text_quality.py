@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.text_arrays import SPACE, Texts, gram_hash, mix, running_hash, slices, span_hash, words
+from tiffin.llm.corpus_totals import BLOCK_BYTES, answered_blocks, answers, asked, blocks, distinct, joined, packed, questions, rows_in_order, unpacked
+from tiffin.llm.text_arrays import SPACE, Texts, gram_hash, mix, slices, sort_order, span_hash, words
 from tiffin.session import fresh_dir
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -18,6 +21,8 @@ _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 WORD_DISCOUNT = 0.75
 # How many spreads from its language's median a text is an outlier (Iglewicz and Hoaglin, 1993).
 WIDTH = 3.5
+# Bytes of text for each shard that counts pairs and words.
+SHARD_BYTES = 8 << 20
 
 
 def language_hashes(langs: pa.Array) -> np.ndarray:
@@ -29,7 +34,7 @@ def language_hashes(langs: pa.Array) -> np.ndarray:
 
 def text_keys(texts: Texts, langs: np.ndarray) -> np.ndarray:
     """A hash of each text and its language. Its last bit says which half of the texts it belongs to, so copies share a half."""
-    return mix(span_hash(running_hash(texts.data), texts.bounds[:-1], texts.bounds[1:]) + mix(langs))
+    return mix(span_hash(texts.running, texts.bounds[:-1], texts.bounds[1:]) + mix(langs))
 
 
 def word_chain(texts: Texts, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,115 +47,150 @@ def word_chain(texts: Texts, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return mix(np.insert(found.hashes, ends, np.uint64(0)) + langs[owners]), owners
 
 
-def count_pairs(documents: DataFrame) -> DataFrame:
-    """(lang, first, second, found_0, found_1): how often a word follows another in each half of the texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column("lang").fill_null("")
-            for texts in slices(batch.column("text")):
-                here = names.slice(texts.first_row, len(texts))
-                langs = language_hashes(here)
-                chain, owners = word_chain(texts, langs)
-                inside = np.flatnonzero(owners[1:] == owners[:-1])
-                half = (text_keys(texts, langs) & np.uint64(1))[owners[inside]]
-                _, at, number = np.unique(gram_hash(chain, 2)[inside], return_index=True, return_inverse=True)
-                later = np.bincount(number, half, len(at)).astype(np.int64)
-                at = inside[at]
-                columns = [here.take(pa.array(owners[at])), pa.array(chain[at].view(np.int64)), pa.array(chain[at + 1].view(np.int64)), pa.array(np.bincount(number, minlength=len(at)) - later), pa.array(later)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "first", "second", "found_0", "found_1"])
-
-    counted = documents.select("lang", "text").mapInArrow(count, "lang string, first long, second long, found_0 long, found_1 long")
-    return counted.groupBy("lang", "first", "second").agg(F.sum("found_0").alias("found_0"), F.sum("found_1").alias("found_1"))
-
-
-def text_items(documents: DataFrame) -> DataFrame:
-    """(text_key, first, second, times): the different words and word pairs of each text; a word alone has no ``second``, which is 0."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column("lang").fill_null("")
-            for texts in slices(batch.column("text")):
-                langs = language_hashes(names.slice(texts.first_row, len(texts)))
-                chain, owners = word_chain(texts, langs)
-                keys = text_keys(texts, langs)
-                inside = np.flatnonzero(owners[1:] == owners[:-1])
-                for items, at, following in ((chain, np.arange(len(chain)), False), (gram_hash(chain, 2)[inside], inside, True)):
-                    _, first, times = np.unique(mix(items + mix(owners[at].astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
-                    at = at[first]
-                    second = chain[at + 1] if following else np.zeros(len(at), np.uint64)
-                    columns = [keys[owners[at]], chain[at], second]
-                    yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(times)], ["text_key", "first", "second", "times"])
-
-    return documents.select("lang", "text").mapInArrow(listed, "text_key long, first long, second long, times long")
-
-
-def _discount(found: Column, half: int) -> Column:
+@dataclass
+class Chains:
+    """The words of a block of documents one after another, and its different word pairs and words, sorted by id.
+
+    ``pair_at`` and ``word_at`` say where in the chain each comes first, ``pair_number`` and ``word_number`` which one stands
+    at each of the places ``inside`` (where a pair begins) or in the chain. ``half`` and ``lang`` are those of the documents;
+    ``lang`` is a place in ``langs``.
+    """
+
+    owners: np.ndarray
+    half: np.ndarray
+    langs: np.ndarray
+    lang: np.ndarray
+    inside: np.ndarray
+    pairs: np.ndarray
+    pair_at: np.ndarray
+    pair_number: np.ndarray
+    words: np.ndarray
+    word_at: np.ndarray
+    word_number: np.ndarray
+
+    def pair_words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each pair's first and second word."""
+        return self.word_number[self.pair_at], self.word_number[self.pair_at + 1]
+
+
+def block_texts(rows: list[Row]) -> Iterator[Texts]:
+    return slices(pa.array([row.text for row in rows], pa.large_binary()).view(pa.large_string()))
+
+
+def chains(rows: list[Row]) -> Chains:
+    langs = language_hashes(pa.array([row.lang for row in rows], pa.string()))
+    parts = []
+    for texts in block_texts(rows):
+        here = langs[texts.first_row : texts.first_row + len(texts)]
+        chain, owners = word_chain(texts, here)
+        parts.append((chain, (owners + texts.first_row).astype(np.int32), (text_keys(texts, here) & np.uint64(1)).astype(np.int64)))
+        del texts, chain, owners
+    chain, owners, half = (np.concatenate(part) for part in zip(*parts))
+    del parts
+    inside = np.flatnonzero(owners[1:] == owners[:-1]).astype(np.int32)
+    pairs, pair_at, pair_number = distinct(gram_hash(chain, 2)[inside])
+    return Chains(owners, half, *np.unique(langs, return_inverse=True), inside, pairs, inside[pair_at], pair_number, *distinct(chain))
+
+
+def pair_counts(block: Chains) -> np.ndarray:
+    """How often the block has each of its pairs, in all and in the later half of the texts."""
+    later = np.bincount(block.pair_number, block.half[block.owners[block.inside]], len(block.pairs))
+    return np.stack([np.bincount(block.pair_number, minlength=len(block.pairs)), later]).astype(np.int64)
+
+
+def by_half(block: Chains, answer: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """How often all texts of each half have the block's pairs, and if an earlier block has them."""
+    *others, known = joined(answer, 0)
+    both, later = pair_counts(block) + others
+    return np.stack([both - later, later]), known
+
+
+def pair_totals(notes: pa.Table) -> list[list[bytes]]:
+    """For each block's pairs, how often texts of other blocks have them in all and in the later half, and if an earlier block has them."""
+    ids, numbers, bounds = asked(notes)
+    _, first, number = distinct(ids)
+    known = np.ones(len(ids), np.int64)
+    known[first] = 0
+    found = np.stack([*(np.bincount(number, n, len(first)).astype(np.int64)[number] - n for n in numbers), known])
+    return [[packed(found[:, start:end])] for start, end in pairwise(bounds)]
+
+
+# What is known of a word in each half: how many different pairs that begin with it were found once, twice, three, four and more
+# times, how often the last were found beyond five times each, and how many different pairs end with it. Most of these are 0.
+WORD_FACTS = 7
+
+
+def word_facts(block: Chains, found: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The facts of the block's words by those pairs that no earlier block has."""
+    first, second = (words[known == 0] for words in block.pair_words())
+    count = lambda words, weights=None: np.bincount(words, weights, len(block.words))
+    facts = []
+    for times in found[:, known == 0]:
+        many = times > 4
+        facts += [*(count(first[times == n]) for n in range(1, 5)), count(first[many]), count(first[many], times[many] - 5), count(second[times > 0])]
+    return np.stack(facts).astype(np.int64)
+
+
+def word_totals(notes: pa.Table) -> list[list[bytes]]:
+    """For each block's words their facts by all texts, and this shard's part in the sizes of its languages.
+
+    The facts of a word are, in each half, its pairs found once, twice and more often, how often the last were found beyond
+    three times each, and the pairs that end with it.
+    A language's sizes in each half are its pairs found once to four times, all its different pairs, and its words.
+    """
+    ids, numbers, bounds = asked(notes)
+    langs = [unpacked(data[2])[0] for data in notes.column("data").to_pylist()]
+    lang_bounds = np.cumsum([0, *map(len, langs)])
+    names, name_number = np.unique(np.concatenate(langs), return_inverse=True)
+    words, first, number = distinct(ids)
+    facts = np.stack([np.bincount(number, n, len(words)) for n in numbers[1:]]).astype(np.int64).reshape(2, WORD_FACTS, len(words))
+    lang = name_number[numbers[0] + np.repeat(lang_bounds[:-1], np.diff(bounds))][first]
+    sizes = np.stack([np.bincount(lang, n, len(names)) for half in facts for n in (*half[:4], half[6], half[6] > 0)])
+    facts = np.concatenate([[once, twice, three + four + more, four + 2 * more + beyond, kinds] for once, twice, three, four, more, beyond, kinds in facts])
+    return [[packed(facts[:, number[start:end]]), packed(sizes[:, name_number[low:high]])] for (start, end), (low, high) in zip(pairwise(bounds), pairwise(lang_bounds))]
+
+
+def discounts(seen: np.ndarray) -> np.ndarray:
     """What is taken off a count of 1, 2 and more, from the numbers of pairs seen one to four times."""
-    once, twice, thrice, four = (F.greatest(F.col(f"seen_{half}")[n], F.lit(1)) for n in range(4))
+    once, twice, thrice, four = np.maximum(seen, 1)
     share = once / (once + 2 * twice)
-    within = lambda value, high: F.least(F.greatest(value, F.lit(0.1)), F.lit(high))
-    first, second, more = within(1 - 2 * share * twice / once, 0.9), within(2 - 3 * share * thrice / twice, 1.8), within(3 - 4 * share * four / thrice, 2.7)
-    return F.when(found == 0, 0.0).when(found == 1, first).when(found == 2, second).otherwise(more)
+    return np.stack([np.clip(1 - 2 * share * twice / once, 0.1, 0.9), np.clip(2 - 3 * share * thrice / twice, 0.1, 1.8), np.clip(3 - 4 * share * four / thrice, 0.1, 2.7)])
 
 
-def word_model(documents: DataFrame) -> DataFrame:
-    """(first, second, chance_0, chance_1): what words and pairs add to the log probability of a text, by the texts of each half.
+def surprises(block: Chains, found: np.ndarray, facts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(surprise, word_surprise) of each text: the mean negative log probability of its words, and the same if none of its pairs had been seen.
 
     This is an interpolated modified Kneser-Ney model of word pairs. A pair's probability is that of its second word
-    times the share that discounting leaves to new pairs after the first. Both are kept with the words, under a
-    ``second`` of 0; a pair that was seen adds the rest. Pairs that only one half has add nothing to a text of it, so
-    they are left out. All tables grow with the texts, and stay distributed.
-    """
-    spark, folder, halves = documents.sparkSession, fresh_dir(documents.sparkSession, "word-model"), (0, 1)
-
-    def written(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    pairs = written(count_pairs(documents), "pairs")
-    seen = lambda half: F.array(*(F.count_if(F.col(f"found_{half}") == n) for n in range(1, 5))).alias(f"seen_{half}")
-    # One row per language.
-    sizes = written(pairs.groupBy("lang").agg(*(seen(h) for h in halves), *(F.count_if(F.col(f"found_{h}") > 0).alias(f"pairs_{h}") for h in halves)), "sizes")
-    pairs = pairs.join(F.broadcast(sizes), "lang")
-    off = {h: _discount(F.col(f"found_{h}"), h) for h in halves}
-    sums = lambda names: [F.sum(name).alias(name) for name in names]
-    firsts = [name for h in halves for name in (f"total_{h}", f"left_{h}")]
-    seconds = [f"kinds_{h}" for h in halves]
-    before = pairs.select("lang", F.col("first").alias("word"), *(c for h in halves for c in (F.col(f"found_{h}").alias(f"total_{h}"), off[h].alias(f"left_{h}")))).groupBy("lang", "word").agg(*sums(firsts))
-    after = pairs.select("lang", F.col("second").alias("word"), *((F.col(f"found_{h}") > 0).cast("long").alias(f"kinds_{h}") for h in halves)).groupBy("lang", "word").agg(*sums(seconds))
-    vocabulary = written(before.unionByName(after, allowMissingColumns=True).groupBy("lang", "word").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in firsts + seconds)), "words")
-    known = vocabulary.groupBy("lang").agg(*(F.count_if(F.col(f"kinds_{h}") > 0).alias(f"words_{h}") for h in halves))
-
-    def word_chance(half: int) -> Column:
-        """By the different words before it. All unknown words together count as one word more."""
-        kinds, count = F.col(f"kinds_{half}"), F.col(f"words_{half}")
-        return (F.greatest(kinds - WORD_DISCOUNT, F.lit(0.0)) + WORD_DISCOUNT * count / (count + 1)) / F.nullif(f"pairs_{half}", F.lit(0))
-
-    rated = vocabulary.join(F.broadcast(known), "lang").join(F.broadcast(sizes), "lang").select("word", *firsts, *(word_chance(h).alias(f"word_{h}") for h in halves))
-    rated = written(rated, "chances")
-    new_pair = lambda h: F.when(F.col(f"total_{h}") > 0, F.col(f"left_{h}") / F.col(f"total_{h}")).otherwise(1.0)
-    alone = rated.select(F.col("word").alias("first"), F.lit(0).cast("long").alias("second"), *((F.ln(f"word_{h}") + F.ln(new_pair(h))).alias(f"chance_{h}") for h in halves))
-    shared = pairs.filter("found_0 > 0 AND found_1 > 0").select("first", "second", *((F.col(f"found_{h}") - off[h]).alias(f"rest_{h}") for h in halves))
-    shared = shared.join(rated.select(F.col("word").alias("first"), "left_0", "left_1"), "first").join(rated.select(F.col("word").alias("second"), "word_0", "word_1"), "second")
-    return alone.union(shared.select("first", "second", *(F.log1p(F.col(f"rest_{h}") / (F.col(f"left_{h}") * F.col(f"word_{h}"))).alias(f"chance_{h}") for h in halves)))
-
-
-def surprises(documents: DataFrame) -> DataFrame:
-    """(text_key, surprise, word_surprise): the mean negative log probability of a text's words, and the same if none of its pairs had been seen.
-
-    The half of the texts that a text isn't in gives its probabilities, so no text and none of its copies vouch for themselves.
+    times the share that discounting leaves to new pairs after the first; a pair that was seen adds the rest. The half of
+    the texts that a text isn't in gives its probabilities, so no text and none of its copies vouch for themselves.
+    Without any words in that half, or in the text, the result is NaN.
     """
-    chance = F.when(F.col("text_key").bitwiseAND(1) == 0, F.col("chance_1")).otherwise(F.col("chance_0")) * F.col("times")
-    found = text_items(documents).join(word_model(documents), ["first", "second"]).select("text_key", chance.alias("chance"), F.when(F.col("second") == 0, F.col("times")).alias("words"))
-    summed = found.groupBy("text_key").agg(F.sum("chance").alias("all"), F.sum(F.when(F.col("words").isNotNull(), F.col("chance"))).alias("alone"), F.sum("words").alias("words"))
-    return summed.select("text_key", (-F.col("all") / F.col("words")).alias("surprise"), (-F.col("alone") / F.col("words")).alias("word_surprise"))
+    lang = block.lang[block.owners[block.word_at]]
+    first, second = block.pair_words()
+    both = (found[0] > 0) & (found[1] > 0)
+    rows, texts = len(block.half), block.half[block.owners]
+    alone, seen = np.zeros(rows), np.zeros(rows)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for half, (times, (once, twice, more, beyond, kinds), size) in enumerate(zip(found, facts.reshape(2, 5, -1), sizes.reshape(2, 6, -1))):
+            off, pairs, known = discounts(size[:4])[:, lang], size[4][lang], size[5][lang]
+            left, total = off[0] * once + off[1] * twice + off[2] * more, once + 2 * twice + 3 * more + beyond
+            # By the different words before it. All unknown words together count as one word more.
+            word = np.where(pairs > 0, (np.maximum(kinds - WORD_DISCOUNT, 0) + WORD_DISCOUNT * known / (known + 1)) / pairs, np.nan)
+            new_pair = np.where(total > 0, left / total, 1.0)
+            rest = times - off[np.clip(times, 1, 3) - 1, first]
+            pair = np.where(both, np.log1p(rest / (left[first] * word[second])), 0.0)
+            judged = texts != half
+            alone += np.bincount(block.owners[judged], (np.log(word) + np.log(new_pair))[block.word_number[judged]], rows)
+            judged = judged[block.inside]
+            seen += np.bincount(block.owners[block.inside[judged]], pair[block.pair_number[judged]], rows)
+        words = np.bincount(block.owners, minlength=rows)
+        return -(alone + seen) / words, -alone / words
 
 
 def _repeats(owners: np.ndarray, hashes: np.ndarray, later_only: bool) -> np.ndarray:
     """Which items equal another item of the same text; of equal ones, the first doesn't count if ``later_only``."""
     keys = mix(hashes + mix(owners.astype(np.uint64) + np.uint64(1)))
-    order = np.argsort(keys, kind="stable")
+    order = sort_order(keys)
     same = keys[order[1:]] == keys[order[:-1]]
     found = np.zeros(len(keys), bool)
     found[order[1:][same]] = True
@@ -179,7 +219,7 @@ def text_counts(texts: Texts) -> dict[str, np.ndarray]:
     filled = np.searchsorted(found.starts, ends) > np.searchsorted(found.starts, starts)
     starts, ends = starts[filled], ends[filled]
     lines = np.searchsorted(bounds, starts, "right") - 1
-    repeated = _repeats(lines, span_hash(running_hash(data), starts, ends), later_only=True)
+    repeated = _repeats(lines, span_hash(texts.running, starts, ends), later_only=True)
     return {
         "n_words": np.diff(found.bounds),
         "word_chars": within(~SPACE[data] & ((data & 0xC0) != 0x80)),
@@ -192,20 +232,44 @@ def text_counts(texts: Texts) -> dict[str, np.ndarray]:
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """(doc_id, lang, text_key, counts) for each document."""
-    key = documents.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lang = batch.column("lang").fill_null("")
-            for texts in slices(batch.column("text")):
-                here = lang.slice(texts.first_row, len(texts))
-                counts = text_counts(texts)
-                columns = [batch.column("doc_id").slice(texts.first_row, len(texts)), here, pa.array(text_keys(texts, language_hashes(here)).view(np.int64)), *(pa.array(c.astype(np.int64)) for c in counts.values())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "text_key", *counts])
+def measure(documents: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """(doc_id, lang, counts, surprise, word_surprise) for each document.
 
-    return documents.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {key}, lang string, text_key long, {COUNTS}")
+    The word pairs of all texts are counted, by language, and nothing that grows with the texts is held in one place.
+    Blocks of documents ask first how often others have their pairs, then what all pairs tell of their words.
+    """
+    spark, rows = documents.sparkSession, rows_in_order(documents)
+    key = documents.schema["doc_id"].dataType.simpleString()
+    measured = f"doc_id {key}, lang string, {COUNTS}, surprise double, word_surprise double"
+    partitions = rows.getNumPartitions()
+    if not partitions:
+        return spark.createDataFrame([], measured)
+    shards = int((documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes) + 1
+
+    def ask_pairs(part: int, rows: Iterator[Row]) -> Iterator[tuple]:
+        for number, here in enumerate(blocks(rows, block_bytes)):
+            block = chains(here)
+            yield from questions((part, number, len(here)), block.pairs, pair_counts(block), shards)
+
+    def ask_words(part: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for number, (here, answer) in enumerate(answered_blocks(rows)):
+            block = chains(here)
+            facts = np.concatenate([block.lang[block.owners[block.word_at]][None], word_facts(block, *by_half(block, answer))])
+            yield from questions((part, number, len(here)), block.words, facts, shards, packed(block.langs))
+
+    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for here, (pairs, words) in answered_blocks(rows):
+            block = chains(here)
+            sizes = sum(unpacked(data[1]) for data in words)
+            unusual = surprises(block, by_half(block, pairs)[0], joined(words, 0), sizes)
+            counts = [text_counts(texts).values() for texts in block_texts(here)]
+            columns = [*(np.concatenate(column).tolist() for column in zip(*counts)), *(np.where(np.isnan(u), None, u).tolist() for u in unusual)]
+            yield from ((row.doc_id, row.lang, *values) for row, values in zip(here, zip(*columns)))
+
+    pairs = answers(spark, rows.mapPartitionsWithIndex(ask_pairs), pair_totals, partitions)
+    words = answers(spark, rows.zip(pairs).mapPartitionsWithIndex(ask_words), word_totals, partitions)
+    both = pairs.zip(words).map(lambda found: None if found[0] is None else found)
+    return spark.createDataFrame(rows.zip(both).mapPartitions(score), measured, verifySchema=False)
 
 
 def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
@@ -219,7 +283,7 @@ def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
     """
     spark = documents.sparkSession
     path = fresh_dir(spark, "text-quality")
-    measured = measure(documents).join(surprises(documents), "text_key", "left")
+    measured = measure(documents)
     measured.write.parquet(path)
     measured = spark.read.schema(measured.schema).parquet(path).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -291,6 +292,35 @@ def test_word_pairs_are_counted_in_little_space(spark):
     assert used() - before < 1.5 * sum(map(len, texts))
 
 
+def test_a_block_of_texts_takes_little_memory():
+    numbers = np.random.default_rng(11).zipf(1.3, 1 << 20) % 100_000
+    texts = [" ".join(map(str, part)) for part in numbers.reshape(-1, 512).tolist()]
+    rows = text_quality.pa.table({"text": texts, "lang": ["en"] * len(texts)})
+    tracemalloc.start()
+    block = text_quality.chains(rows)
+    pairs = sum(text_quality.pair_counts(block, found)[0].sum() for found in block.pairs(12))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == numbers.size  # the last word of a text is followed by its end
+    assert peak < 60 * numbers.size
+
+
+def test_one_python_worker_reads_a_block_and_its_answers(spark):
+    found = text_quality.measure(table(spark, made_up_texts(12)))
+    # Rows of an RDD would have been handed from one Python worker to the next.
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "FlatMapGroupsInArrow"
+
+
+def test_clean_up_setting_is_put_back(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    for before in (None, "false"):
+        if before:
+            spark.conf.set(key, before)
+        text_quality.measure(table(spark, ["a b"]))
+        assert spark.conf.get(key, None) == before
+    spark.conf.unset(key)
+
+
 def test_shards_are_whole_and_stable(spark):
     texts = ODD + made_up_texts(6)
     written = sharding.write_shards(table(spark, texts), fresh_dir(spark, "test-shards"), shards=5, bucket_bytes=2000).collect()

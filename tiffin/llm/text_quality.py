@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus_totals import BLOCK_BYTES, answered_blocks, answers, asked, blocks, distinct, joined, packed, questions, rows_in_order, unpacked
+from tiffin.llm.corpus_totals import BLOCK_BYTES, NOTE, answers, asked, blocks, distinct, joined, packed, questions, rows_in_order, shard_ranges, unpacked, with_answers
 from tiffin.llm.text_arrays import SPACE, Texts, gram_hash, mix, slices, sort_order, span_hash, words
 from tiffin.session import fresh_dir
 
@@ -23,6 +23,8 @@ WORD_DISCOUNT = 0.75
 WIDTH = 3.5
 # Bytes of text for each shard that counts pairs and words.
 SHARD_BYTES = 8 << 20
+# Bytes of text whose words are looked up at a time.
+SLICE_BYTES = 256 << 10
 
 
 def language_hashes(langs: pa.Array) -> np.ndarray:
@@ -48,71 +50,113 @@ def word_chain(texts: Texts, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 @dataclass
-class Chains:
-    """The words of a block of documents one after another, and its different word pairs and words, sorted by id.
+class Pairs:
+    """The different word pairs of a block that a run of shards knows, sorted by id, with the numbers of their words.
 
-    ``pair_at`` and ``word_at`` say where in the chain each comes first, ``pair_number`` and ``word_number`` which one stands
-    at each of the places ``inside`` (where a pair begins) or in the chain. ``half`` and ``lang`` are those of the documents;
-    ``lang`` is a place in ``langs``.
+    ``owners`` has the document of each place where one stands, ``number`` which one it is.
     """
 
+    run: range
+    ids: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
     owners: np.ndarray
-    half: np.ndarray
-    langs: np.ndarray
-    lang: np.ndarray
-    inside: np.ndarray
-    pairs: np.ndarray
-    pair_at: np.ndarray
-    pair_number: np.ndarray
-    words: np.ndarray
-    word_at: np.ndarray
-    word_number: np.ndarray
-
-    def pair_words(self) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of each pair's first and second word."""
-        return self.word_number[self.pair_at], self.word_number[self.pair_at + 1]
+    number: np.ndarray
 
 
-def block_texts(rows: list[Row]) -> Iterator[Texts]:
-    return slices(pa.array([row.text for row in rows], pa.large_binary()).view(pa.large_string()))
+@dataclass
+class Part:
+    """The words of some texts of a block one after another, by their numbers among the block's different words.
 
+    ``owners`` has the document of each, ``following`` the hash of the pair that it begins, if it is ``inside`` a text.
+    """
 
-def chains(rows: list[Row]) -> Chains:
-    langs = language_hashes(pa.array([row.lang for row in rows], pa.string()))
-    parts = []
-    for texts in block_texts(rows):
-        here = langs[texts.first_row : texts.first_row + len(texts)]
-        chain, owners = word_chain(texts, here)
-        parts.append((chain, (owners + texts.first_row).astype(np.int32), (text_keys(texts, here) & np.uint64(1)).astype(np.int64)))
-        del texts, chain, owners
-    chain, owners, half = (np.concatenate(part) for part in zip(*parts))
-    del parts
-    inside = np.flatnonzero(owners[1:] == owners[:-1]).astype(np.int32)
-    pairs, pair_at, pair_number = distinct(gram_hash(chain, 2)[inside])
-    return Chains(owners, half, *np.unique(langs, return_inverse=True), inside, pairs, inside[pair_at], pair_number, *distinct(chain))
+    owners: np.ndarray
+    number: np.ndarray
+    following: np.ndarray
+    inside: np.ndarray
 
 
-def pair_counts(block: Chains) -> np.ndarray:
-    """How often the block has each of its pairs, in all and in the later half of the texts."""
-    later = np.bincount(block.pair_number, block.half[block.owners[block.inside]], len(block.pairs))
-    return np.stack([np.bincount(block.pair_number, minlength=len(block.pairs)), later]).astype(np.int64)
+@dataclass
+class Chains:
+    """All words of a block of documents, and its different ``words``, sorted by id.
 
+    ``half`` is that of each document, ``word_lang`` the language of each different word, as a place in ``langs``.
+    """
 
-def by_half(block: Chains, answer: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """How often all texts of each half have the block's pairs, and if an earlier block has them."""
-    *others, known = joined(answer, 0)
-    both, later = pair_counts(block) + others
-    return np.stack([both - later, later]), known
+    half: np.ndarray
+    langs: np.ndarray
+    parts: list[Part]
+    words: np.ndarray
+    word_lang: np.ndarray
+
+    def pairs(self, shards: int) -> Iterator[Pairs]:
+        """All pairs, one run of shards after another."""
+        for run, low, high in shard_ranges(shards):
+            found = []
+            for part in self.parts:
+                at = np.flatnonzero(part.inside & (part.following >= low) & (part.following <= high))
+                found.append((part.following[at], part.number[at], part.number[at + 1], part.owners[at]))
+            hashes, first, second, owners = map(np.concatenate, zip(*found))
+            ids, at, number = distinct(hashes)
+            yield Pairs(run, ids, first[at], second[at], owners, number)
+
+
+def block_texts(rows: pa.Table) -> Iterator[Texts]:
+    """The texts in small slices; ``first_row`` counts from the start of the block."""
+    start = 0
+    for column in rows.column("text").chunks:
+        for texts in slices(column, SLICE_BYTES):
+            yield replace(texts, first_row=start + texts.first_row)
+        start += len(column)
+
+
+def chains(rows: pa.Table) -> Chains:
+    langs, lang = np.unique(language_hashes(rows.column("lang").combine_chunks()), return_inverse=True)
+    half, parts, words, word_lang = [], [], [], []
+    for texts in block_texts(rows):
+        here = lang[texts.first_row : texts.first_row + len(texts)]
+        half.append((text_keys(texts, langs[here]) & np.uint64(1)).astype(np.int8))
+        chain, owners = word_chain(texts, langs[here])
+        _, at, number = distinct(chain)
+        words.append(chain[at])
+        word_lang.append(here[owners[at]].astype(np.int32))
+        following, inside = np.zeros(len(chain), np.uint64), np.zeros(len(chain), bool)
+        following[:-1], inside[:-1] = gram_hash(chain, 2), owners[1:] == owners[:-1]
+        parts.append(Part((owners + texts.first_row).astype(np.int32), number, following, inside))
+    # Each part has numbered its own words; now they get their numbers in the block.
+    bounds = np.cumsum([0, *map(len, words)])
+    words, at, number = distinct(np.concatenate(words))
+    for part, start in zip(parts, bounds):
+        part.number = number[start:][part.number]
+    return Chains(np.concatenate(half), langs, parts, words, np.concatenate(word_lang)[at])
+
+
+def pair_counts(block: Chains, pairs: Pairs) -> np.ndarray:
+    """How often the block has each of the pairs, in all and in the later half of the texts."""
+    later = np.bincount(pairs.number, block.half[pairs.owners], len(pairs.ids))
+    return np.stack([np.bincount(pairs.number, minlength=len(pairs.ids)), later]).astype(np.int64)
+
+
+def by_half(block: Chains, pairs: Pairs, answer: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """How often all texts of each half have the pairs, and if an earlier block has them."""
+    parts = [answer[shard] for shard in pairs.run]
+    others = joined(parts, 0)[0]
+    later_known = np.zeros((2, len(others)), np.int64)
+    later_known[:, others > 0] = joined(parts, 1)
+    both, later = pair_counts(block, pairs) + [others, later_known[0]]
+    return np.stack([both - later, later]), later_known[1]
 
 
 def pair_totals(notes: pa.Table) -> list[list[bytes]]:
-    """For each block's pairs, how often texts of other blocks have them in all and in the later half, and if an earlier block has them."""
+    """For each block's pairs, how often texts of other blocks have them, and of those found there: how often in the later half, and if an earlier block has them."""
     ids, numbers, bounds = asked(notes)
     _, first, number = distinct(ids)
     known = np.ones(len(ids), np.int64)
     known[first] = 0
-    found = np.stack([*(np.bincount(number, n, len(first)).astype(np.int64)[number] - n for n in numbers), known])
-    return [[packed(found[:, start:end])] for start, end in pairwise(bounds)]
+    others, later = (np.bincount(number, n, len(first)).astype(np.int64)[number] - n for n in numbers)
+    found = np.stack([later, known])
+    return [[packed(others[start:end]), packed(found[:, start:end][:, others[start:end] > 0])] for start, end in pairwise(bounds)]
 
 
 # What is known of a word in each half: how many different pairs that begin with it were found once, twice, three, four and more
@@ -120,15 +164,21 @@ def pair_totals(notes: pa.Table) -> list[list[bytes]]:
 WORD_FACTS = 7
 
 
-def word_facts(block: Chains, found: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The facts of the block's words by those pairs that no earlier block has."""
-    first, second = (words[known == 0] for words in block.pair_words())
-    count = lambda words, weights=None: np.bincount(words, weights, len(block.words))
-    facts = []
-    for times in found[:, known == 0]:
-        many = times > 4
-        facts += [*(count(first[times == n]) for n in range(1, 5)), count(first[many]), count(first[many], times[many] - 5), count(second[times > 0])]
-    return np.stack(facts).astype(np.int64)
+def word_facts(block: Chains, answer: list[list[bytes]]) -> np.ndarray:
+    """The language of each of the block's words, and its facts by those pairs that no earlier block has."""
+    table = np.zeros((1 + 2 * WORD_FACTS, len(block.words)), np.int64)
+    table[0], facts = block.word_lang, table[1:].reshape(2, WORD_FACTS, -1)
+    for pairs in block.pairs(len(answer)):
+        found, known = by_half(block, pairs, answer)
+        new = known == 0
+        first, second = pairs.first[new], pairs.second[new]
+        for fact, times in zip(facts, found[:, new]):
+            many = times > 4
+            for k, words in enumerate([*(first[times == n] for n in range(1, 5)), first[many]]):
+                fact[k] += np.bincount(words, minlength=len(block.words))
+            fact[5] += np.bincount(first[many], times[many] - 5, len(block.words)).astype(np.int64)
+            fact[6] += np.bincount(second[times > 0], minlength=len(block.words))
+    return table
 
 
 def word_totals(notes: pa.Table) -> list[list[bytes]]:
@@ -157,7 +207,24 @@ def discounts(seen: np.ndarray) -> np.ndarray:
     return np.stack([np.clip(1 - 2 * share * twice / once, 0.1, 0.9), np.clip(2 - 3 * share * thrice / twice, 0.1, 1.8), np.clip(3 - 4 * share * four / thrice, 0.1, 2.7)])
 
 
-def surprises(block: Chains, found: np.ndarray, facts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_chances(block: Chains, answer: list[list[bytes]], sizes: np.ndarray, off: np.ndarray) -> np.ndarray:
+    """By each half of the texts, for each of the block's words: its probability, what discounting leaves to new pairs after it, and their share."""
+    chances, start = np.empty((2, 3, len(block.words))), 0
+    for part in answer:
+        facts = unpacked(part[0])
+        end = start + facts.shape[1]
+        lang = block.word_lang[start:end]
+        for half, (once, twice, more, beyond, kinds) in enumerate(facts.reshape(2, 5, -1)):
+            pairs, known = sizes[half, 4:, lang].T
+            left, total = (off[half][:, lang] * [once, twice, more]).sum(0), once + 2 * twice + 3 * more + beyond
+            # By the different words before it. All unknown words together count as one word more.
+            word = np.where(pairs > 0, (np.maximum(kinds - WORD_DISCOUNT, 0) + WORD_DISCOUNT * known / (known + 1)) / pairs, np.nan)
+            chances[half, :, start:end] = word, left, np.where(total > 0, left / total, 1.0)
+        start = end
+    return chances
+
+
+def surprises(block: Chains, pair_answer: list[list[bytes]], word_answer: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """(surprise, word_surprise) of each text: the mean negative log probability of its words, and the same if none of its pairs had been seen.
 
     This is an interpolated modified Kneser-Ney model of word pairs. A pair's probability is that of its second word
@@ -165,25 +232,26 @@ def surprises(block: Chains, found: np.ndarray, facts: np.ndarray, sizes: np.nda
     the texts that a text isn't in gives its probabilities, so no text and none of its copies vouch for themselves.
     Without any words in that half, or in the text, the result is NaN.
     """
-    lang = block.lang[block.owners[block.word_at]]
-    first, second = block.pair_words()
-    both = (found[0] > 0) & (found[1] > 0)
-    rows, texts = len(block.half), block.half[block.owners]
+    rows, judge = len(block.half), 1 - block.half
     alone, seen = np.zeros(rows), np.zeros(rows)
+    sizes = sum(unpacked(data[1]) for data in word_answer).reshape(2, 6, -1)
+    off = np.stack([discounts(size[:4]) for size in sizes])
     with np.errstate(divide="ignore", invalid="ignore"):
-        for half, (times, (once, twice, more, beyond, kinds), size) in enumerate(zip(found, facts.reshape(2, 5, -1), sizes.reshape(2, 6, -1))):
-            off, pairs, known = discounts(size[:4])[:, lang], size[4][lang], size[5][lang]
-            left, total = off[0] * once + off[1] * twice + off[2] * more, once + 2 * twice + 3 * more + beyond
-            # By the different words before it. All unknown words together count as one word more.
-            word = np.where(pairs > 0, (np.maximum(kinds - WORD_DISCOUNT, 0) + WORD_DISCOUNT * known / (known + 1)) / pairs, np.nan)
-            new_pair = np.where(total > 0, left / total, 1.0)
-            rest = times - off[np.clip(times, 1, 3) - 1, first]
-            pair = np.where(both, np.log1p(rest / (left[first] * word[second])), 0.0)
-            judged = texts != half
-            alone += np.bincount(block.owners[judged], (np.log(word) + np.log(new_pair))[block.word_number[judged]], rows)
-            judged = judged[block.inside]
-            seen += np.bincount(block.owners[block.inside[judged]], pair[block.pair_number[judged]], rows)
-        words = np.bincount(block.owners, minlength=rows)
+        chances = word_chances(block, word_answer, sizes, off)
+        for pairs in block.pairs(len(pair_answer)):
+            found, _ = by_half(block, pairs, pair_answer)
+            both = (found[0] > 0) & (found[1] > 0)
+            more = np.zeros(found.shape)
+            first, second, lang = pairs.first[both], pairs.second[both], block.word_lang[pairs.first[both]]
+            for half, times in enumerate(found[:, both]):
+                rest = times - off[half, np.clip(times, 1, 3) - 1, lang]
+                more[half, both] = np.log1p(rest / (chances[half, 1, first] * chances[half, 0, second]))
+            seen += np.bincount(pairs.owners, more[judge[pairs.owners], pairs.number], rows)
+        single = np.log(chances[:, 0]) + np.log(chances[:, 2])
+        words = np.zeros(rows)
+        for part in block.parts:
+            alone += np.bincount(part.owners, single[judge[part.owners], part.number], rows)
+            words += np.bincount(part.owners, minlength=rows)
         return -(alone + seen) / words, -alone / words
 
 
@@ -238,38 +306,30 @@ def measure(documents: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: i
     The word pairs of all texts are counted, by language, and nothing that grows with the texts is held in one place.
     Blocks of documents ask first how often others have their pairs, then what all pairs tell of their words.
     """
-    spark, rows = documents.sparkSession, rows_in_order(documents)
-    key = documents.schema["doc_id"].dataType.simpleString()
-    measured = f"doc_id {key}, lang string, {COUNTS}, surprise double, word_surprise double"
-    partitions = rows.getNumPartitions()
-    if not partitions:
-        return spark.createDataFrame([], measured)
+    rows = rows_in_order(documents)
+    measured = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, lang string, {COUNTS}, surprise double, word_surprise double"
     shards = int((documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes) + 1
 
-    def ask_pairs(part: int, rows: Iterator[Row]) -> Iterator[tuple]:
-        for number, here in enumerate(blocks(rows, block_bytes)):
-            block = chains(here)
-            yield from questions((part, number, len(here)), block.pairs, pair_counts(block), shards)
-
-    def ask_words(part: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-        for number, (here, answer) in enumerate(answered_blocks(rows)):
-            block = chains(here)
-            facts = np.concatenate([block.lang[block.owners[block.word_at]][None], word_facts(block, *by_half(block, answer))])
-            yield from questions((part, number, len(here)), block.words, facts, shards, packed(block.langs))
-
-    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for here, (pairs, words) in answered_blocks(rows):
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, here in blocks(batches, block_bytes):
             block = chains(here)
-            sizes = sum(unpacked(data[1]) for data in words)
-            unusual = surprises(block, by_half(block, pairs)[0], joined(words, 0), sizes)
-            counts = [text_counts(texts).values() for texts in block_texts(here)]
-            columns = [*(np.concatenate(column).tolist() for column in zip(*counts)), *(np.where(np.isnan(u), None, u).tolist() for u in unusual)]
-            yield from ((row.doc_id, row.lang, *values) for row, values in zip(here, zip(*columns)))
-
-    pairs = answers(spark, rows.mapPartitionsWithIndex(ask_pairs), pair_totals, partitions)
-    words = answers(spark, rows.zip(pairs).mapPartitionsWithIndex(ask_words), word_totals, partitions)
-    both = pairs.zip(words).map(lambda found: None if found[0] is None else found)
-    return spark.createDataFrame(rows.zip(both).mapPartitions(score), measured, verifySchema=False)
+            for pairs in block.pairs(shards):
+                yield questions(place, pairs.ids, pair_counts(block, pairs), pairs.run, shards)
+
+    def ask_words(place: tuple[int, int], here: pa.Table, pairs: list[list[bytes]]) -> pa.Table:
+        block = chains(here)
+        return pa.Table.from_batches([questions(place, block.words, word_facts(block, pairs), range(shards), shards, packed(block.langs))])
+
+    def score(_: tuple[int, int], here: pa.Table, pairs: list[list[bytes]], words: list[list[bytes]]) -> pa.Table:
+        unusual = surprises(chains(here), pairs, words)
+        counts = [text_counts(texts) for texts in block_texts(here)]
+        columns = {name: np.concatenate([part[name] for part in counts]).astype(np.int64) for name in counts[0]}
+        columns |= {name: pa.array(values, from_pandas=True) for name, values in zip(("surprise", "word_surprise"), unusual)}
+        return pa.table({"doc_id": here.column("doc_id"), "lang": here.column("lang"), **columns})
+
+    pairs = answers(rows.mapInArrow(ask_pairs, NOTE), pair_totals)
+    words = answers(with_answers(rows, block_bytes, [pairs], ask_words, NOTE), word_totals)
+    return with_answers(rows, block_bytes, [pairs, words], score, measured)
 
 
 def judge_quality(documents: DataFrame, width: float = WIDTH) -> DataFrame:
